@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "lexiscreen", *parts)
 
 
+def data_output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """An output folder private to one input folder, so runs over different inputs never mix."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return output_path(spark, f"input={tag}", *parts)
+
+
 def term_matcher(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> D.Matcher:
     """The expanded lexicon of a term-list version, built once per session."""
     key = (id(spark), os.path.abspath(data_dir), version)

@@ -22,6 +22,7 @@ from lexiscreen.plans import delivery as DL
 from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
+from lexiscreen.streaming import jobs as S
 
 V = C.DEFAULT_VERSION
 OLD = C.PREVIOUS_VERSION
@@ -68,7 +69,7 @@ def read_term_list(spark: SparkSession, d: str, version: str = V) -> DataFrame:
 def validate_term_list(spark: SparkSession, d: str) -> DataFrame:
     """All lines with their problem; the problem lines are also written to a quarantine table."""
     checked = LX.validate_term_list(_term_lines(spark, d))
-    out = C.output_path(spark, "term_quarantine")
+    out = C.data_output_path(spark, d, "term_quarantine")
     checked.filter(F.col("problem").isNotNull()).write.mode("overwrite").parquet(out)
     return checked
 
@@ -135,7 +136,7 @@ def expansion_counts(spark: SparkSession, d: str, version: str = V) -> DataFrame
 
 def expand_lexicon(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     """Build the expanded lexicon of a version once and store it; reuse it while it exists."""
-    path = C.output_path(spark, "expanded_lexicon", f"list_version={version}")
+    path = C.data_output_path(spark, d, "expanded_lexicon", f"list_version={version}")
     try:
         stored = spark.read.parquet(path)
         return stored.select(F.lit(version).alias("list_version"), "term", "kind", "value")
@@ -164,7 +165,7 @@ def read_records(spark: SparkSession, d: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, d: str) -> DataFrame:
     bad = R.quarantine_malformed_lines(_lines(spark, d))
-    bad.write.mode("overwrite").parquet(C.output_path(spark, "line_quarantine"))
+    bad.write.mode("overwrite").parquet(C.data_output_path(spark, d, "line_quarantine"))
     return bad
 
 
@@ -188,23 +189,23 @@ def file_integrity_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def screen_delivery(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    out = C.output_path(spark, "delivery", f"list_version={version}")
+    out = C.data_output_path(spark, d, "delivery", f"list_version={version}")
     return DL.screen_delivery_job(spark, _lines(spark, d), C.term_matcher(spark, d, version), out, version)
 
 
 def screen_to_tagged(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    out = C.output_path(spark, "tagged", f"list_version={version}")
+    out = C.data_output_path(spark, d, "tagged", f"list_version={version}")
     DL.screen_to_tagged_job(_lines(spark, d), C.term_matcher(spark, d, version), out)
     return TG.read_tagged_text(spark, out).select("tag", "payload", "code")
 
 
 def split_tagged_output(spark: SparkSession, d: str) -> DataFrame:
-    base = C.output_path(spark, "split")
+    base = C.data_output_path(spark, d, "split")
     return DL.split_tagged_job(C.table(spark, d, "tagged_lines"), f"{base}/details", f"{base}/verdicts")
 
 
 def resume_screening_after_stop(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    out = C.output_path(spark, "resumable")
+    out = C.data_output_path(spark, d, "resumable")
     return DL.resumable_screen(spark, _lines(spark, d), C.term_matcher(spark, d, version), out, version)
 
 
@@ -448,7 +449,7 @@ def merge_name_changes(spark: SparkSession, d: str, version: str = V) -> DataFra
     names = merged_names(spark, d)
     screened = D.screen_fields(names, R.NAME_FIELDS, C.term_matcher(spark, d, version))
     out = screened.select("rec_key", "first_name", "last_name", "flag", "field", "reason")
-    path = C.output_path(spark, "verdict_table", f"list_version={version}")
+    path = C.data_output_path(spark, d, "verdict_table", f"list_version={version}")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -477,10 +478,74 @@ def missed_offensive_names(spark: SparkSession, d: str, version: str = V) -> Dat
 def learn_name_classifier(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     names = _fields(spark, d).select("norm").distinct()
     scores, _ = RV.learn_name_classifier(
-        spark, _reviews(spark, d), names, C.term_matcher(spark, d, version), C.output_path(spark, "name_classifier")
+        spark, _reviews(spark, d), names, C.term_matcher(spark, d, version), C.data_output_path(spark, d, "name_classifier")
     )
     return scores
 
 
 def variant_families(spark: SparkSession, d: str) -> DataFrame:
     return FAM.variant_families(_fields(spark, d).select("norm"))
+
+
+# --- Streaming ------------------------------------------------------------------------------
+# Each job runs its stream until the source is consumed (availableNow) and
+# returns the sink table; run again, it resumes from its checkpoint.
+
+
+def _table_glob(d: str, name: str) -> str:
+    """A table file as a one-file glob, which a file stream source accepts."""
+    return f"{d}/{name}.parque[t]"
+
+
+def _stream_dir(spark: SparkSession, d: str, name: str, version: str | None = None) -> str:
+    parts = [name] + ([f"list_version={version}"] if version else [])
+    return C.data_output_path(spark, d, "stream", *parts)
+
+
+def _screened_stream_table(spark: SparkSession, d: str, version: str) -> str:
+    base = _stream_dir(spark, d, "screen_lines", version)
+    S.screen_lines_stream(
+        spark, _table_glob(d, "person_lines"), C.term_matcher(spark, d, version), f"{base}/table", f"{base}/checkpoint"
+    )
+    return f"{base}/table"
+
+
+def stream_screen_lines(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    return S.read_screened_table(spark, _screened_stream_table(spark, d, version))
+
+
+def stream_reason_counts(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    table = _screened_stream_table(spark, d, version)
+    base = _stream_dir(spark, d, "reason_counts", version)
+    S.reason_counts_stream(spark, table, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_flags_by_landing_hour(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    table = _screened_stream_table(spark, d, version)
+    base = _stream_dir(spark, d, "flags_by_hour", version)
+    S.flags_by_landing_hour_stream(spark, table, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_dedup_lines(spark: SparkSession, d: str) -> DataFrame:
+    base = _stream_dir(spark, d, "dedup_lines")
+    S.dedup_lines_stream(spark, _table_glob(d, "person_lines"), f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table").select("src_file", "line_no", "landed_at", "line")
+
+
+def stream_alert_on_changes(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    base = _stream_dir(spark, d, "alerts", version)
+    S.alert_on_changes_stream(
+        spark, _table_glob(d, "name_changes"), C.term_matcher(spark, d, version), f"{base}/table", f"{base}/checkpoint"
+    )
+    return spark.read.parquet(f"{base}/table").select("change_id", "rec_key", "field", "new_value", "reason", "landed_at")
+
+
+def stream_merge_name_changes(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    base = _stream_dir(spark, d, "merge_changes", version)
+    start = CH.start_state(_lines(spark, d))
+    S.merge_changes_stream(
+        spark, _table_glob(d, "name_changes"), start, C.term_matcher(spark, d, version), f"{base}/state", f"{base}/checkpoint"
+    )
+    return S.current_verdict_table(spark, f"{base}/state")
