@@ -40,9 +40,9 @@ def screen_lines(lines: DataFrame, m: D.Matcher, keep: list[str] | None = None)
 
 def details(screened: DataFrame) -> DataFrame:
     """One explanation per flagged row."""
-    keep = [c for c in ("src_file", "line_no") if c in screened.columns]
+    keep = [c for c in ("src_file", "line_no", "rec_key") if c in screened.columns]
     return screened.filter(F.col("flag") == 1).select(
-        *keep, "rec_key", "field", "value", "reason", "pattern",
+        *keep, "field", "value", "reason", "pattern",
         D.message(F.col("value"), F.col("reason"), F.col("pattern")).alias("message"),
     )
 

@@ -549,3 +549,91 @@ def stream_merge_name_changes(spark: SparkSession, d: str, version: str = V) ->
         spark, _table_glob(d, "name_changes"), start, C.term_matcher(spark, d, version), f"{base}/state", f"{base}/checkpoint"
     )
     return S.current_verdict_table(spark, f"{base}/state")
+
+
+# --- Reference SQL (DuckDB, tables as views) for queries that SQL states directly ----------
+
+READ_RECORDS_SQL = """
+SELECT src_file, line_no,
+       coalesce(parts[1], '') AS rec_key,
+       coalesce(parts[6], '') AS first_name,
+       coalesce(parts[8], '') AS last_name,
+       len(parts)::INTEGER AS n_fields
+FROM (SELECT *, string_split(line, ',') AS parts FROM person_lines)
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = """
+SELECT src_file, line_no, len(parts)::INTEGER AS n_fields,
+       CASE WHEN len(parts) <> 81 THEN 'field_count' ELSE 'bad_key' END AS problem, line
+FROM (SELECT *, string_split(line, ',') AS parts FROM person_lines)
+WHERE len(parts) <> 81 OR NOT regexp_full_match(parts[1], '[0-9]{10}')
+"""
+
+FILE_INTEGRITY_CHECK_SQL = """
+WITH pos AS (
+  SELECT src_file, line_no, count(*) AS c,
+         max(CASE WHEN len(string_split(line, ',')) <> 81 THEN 1 ELSE 0 END) AS bad,
+         min(landed_at) AS lo, max(landed_at) AS hi
+  FROM person_lines GROUP BY src_file, line_no)
+SELECT src_file, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_positions,
+       (sum(c) - count(*))::BIGINT AS n_repeated, max(line_no) AS max_line_no,
+       (greatest(max(line_no), 0) - count(*) FILTER (WHERE line_no >= 1))::BIGINT AS n_gaps,
+       sum(bad)::BIGINT AS n_malformed, min(lo) AS first_landed, max(hi) AS last_landed
+FROM pos GROUP BY src_file
+"""
+
+CURRENT_RECORDS_SQL = """
+WITH r AS (
+  SELECT src_file, line_no, landed_at, coalesce(p[1], '') AS rec_key,
+         coalesce(p[6], '') AS first_name, coalesce(p[8], '') AS last_name
+  FROM (SELECT *, string_split(line, ',') AS p FROM person_lines)),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY landed_at DESC, src_file DESC, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY rec_key) AS n_lines
+  FROM r WHERE rec_key <> '')
+SELECT rec_key, first_name, last_name, src_file, line_no, n_lines FROM k WHERE rn = 1
+"""
+
+LATEST_NAME_CHANGES_SQL = """
+SELECT rec_key, field, new_value, changed_at, change_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY rec_key, field ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM name_changes WHERE op = 'U') WHERE rn = 1
+"""
+
+RESENT_CHANGE_EVENTS_SQL = """
+SELECT change_id, original_id, landed_at FROM (
+  SELECT change_id, landed_at,
+         min(change_id) OVER (PARTITION BY rec_key, field, op, new_value, changed_at) AS original_id
+  FROM name_changes) WHERE change_id <> original_id
+"""
+
+REVIEW_LABEL_CONSENSUS_SQL = """
+SELECT lower(name_value) AS norm, count(label) AS n_reviews,
+       count(*) FILTER (WHERE label = 1) AS n_offensive,
+       (CASE WHEN count(label) = 0 THEN NULL
+             WHEN 2 * count(*) FILTER (WHERE label = 1) > count(label) THEN 1
+             WHEN 2 * count(*) FILTER (WHERE label = 1) < count(label) THEN 0 END)::INTEGER AS label
+FROM name_reviews GROUP BY lower(name_value)
+"""
+
+READ_TAGGED_SQL = """
+SELECT src_file, line_no,
+       CASE WHEN n = 0 THEN line ELSE substr(line, 1, first_c - 1) END AS tag,
+       CASE WHEN n >= 2 THEN substr(line, first_c + 1, last_c - first_c - 1)
+            WHEN n = 1 THEN substr(line, first_c + 1) END AS payload,
+       CASE WHEN n >= 2 THEN substr(line, last_c + 1) END AS code
+FROM (SELECT *, length(line) - length(replace(line, ',', '')) AS n, strpos(line, ',') AS first_c,
+             length(line) - strpos(reverse(line), ',') + 1 AS last_c
+      FROM tagged_lines)
+"""
+
+SQL_BY_QUERY = {
+    "read_records": READ_RECORDS_SQL,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
+    "file_integrity_check": FILE_INTEGRITY_CHECK_SQL,
+    "current_records": CURRENT_RECORDS_SQL,
+    "latest_name_changes": LATEST_NAME_CHANGES_SQL,
+    "resent_change_events": RESENT_CHANGE_EVENTS_SQL,
+    "review_label_consensus": REVIEW_LABEL_CONSENSUS_SQL,
+    "read_tagged": READ_TAGGED_SQL,
+}
