@@ -163,19 +163,17 @@ def _edit_eligible(lexicon: DataFrame) -> DataFrame:
 
 
 def _swaps(variants: DataFrame, last_offset: int) -> DataFrame:
-    """swap(v, i) for i = 1 .. len(v) - last_offset."""
+    """swap(v, i) for i = 1 .. len(v) - last_offset (duplicates kept)."""
     n = F.length(F.col("v"))
     upper = n - F.lit(last_offset)
     return (
         variants.filter(upper >= 1)
         .select("term", "v", F.explode(F.sequence(F.lit(1), upper)).alias("i"))
         .select("term", T.swap(F.col("v"), F.col("i")).alias("variant"))
-        .distinct()
     )
 
 
-def symbol_variants(lexicon: DataFrame) -> DataFrame:
-    """The stem with the first occurrence of one letter masked by one symbol."""
+def _symbol_raw(lexicon: DataFrame) -> DataFrame:
     letters = F.array_distinct(F.split(F.col("stem"), ""))
     symbols = F.array(*[F.lit(s) for s in T.SYMBOLS])
     return (
@@ -183,22 +181,10 @@ def symbol_variants(lexicon: DataFrame) -> DataFrame:
         .select("term", "stem", F.explode(letters).alias("c"))
         .select("term", "stem", "c", F.explode(symbols).alias("s"))
         .select("term", T.replace_first(F.col("stem"), F.col("c"), F.col("s")).alias("variant"))
-        .distinct()
     )
 
 
-def symbol_swap_variants(lexicon: DataFrame) -> DataFrame:
-    """Symbol-masked spellings with two neighbouring characters swapped."""
-    return _swaps(symbol_variants(lexicon).withColumnRenamed("variant", "v"), 2)
-
-
-def swap_variants(lexicon: DataFrame) -> DataFrame:
-    """Two inner neighbouring characters swapped; the first and last two stay."""
-    return _swaps(_edit_eligible(lexicon).select("term", F.col("term").alias("v")), 4)
-
-
-def mask_variants(lexicon: DataFrame) -> DataFrame:
-    """Two neighbouring characters overwritten by a doubled mask symbol."""
+def _mask_raw(lexicon: DataFrame) -> DataFrame:
     n = F.length(F.col("term"))
     masks = F.array(*[F.lit(m) for m in T.MASKS])
     return (
@@ -206,12 +192,10 @@ def mask_variants(lexicon: DataFrame) -> DataFrame:
         .select("term", F.explode(F.sequence(F.lit(1), n - 2)).alias("i"))
         .select("term", "i", F.explode(masks).alias("m"))
         .select("term", F.overlay(F.col("term"), F.col("m"), F.col("i") + 1, F.lit(2)).alias("variant"))
-        .distinct()
     )
 
 
-def lookalike_variants(lexicon: DataFrame) -> DataFrame:
-    """One look-alike letter replaced everywhere by its symbol."""
+def _lookalike_raw(lexicon: DataFrame) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(k).alias("letter"), F.lit(v).alias("symbol")) for k, v in T.LOOKALIKE]
     )
@@ -220,25 +204,56 @@ def lookalike_variants(lexicon: DataFrame) -> DataFrame:
         .select("term", F.explode(pairs).alias("p"))
         .filter(F.col("term").contains(F.col("p.letter")))
         .select("term", F.replace(F.col("term"), F.col("p.letter"), F.col("p.symbol")).alias("variant"))
-        .distinct()
     )
 
 
+def _obfuscation_parts(lexicon: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Each disguise operator's rows, duplicates kept, with its count column name."""
+    symbol = _symbol_raw(lexicon)
+    look = _lookalike_raw(lexicon)
+    return [
+        ("n_symbol", symbol),
+        ("n_symbol_swap", _swaps(symbol.withColumnRenamed("variant", "v"), 2)),
+        ("n_swap", _swaps(_edit_eligible(lexicon).select("term", F.col("term").alias("v")), 4)),
+        ("n_mask", _mask_raw(lexicon)),
+        ("n_lookalike", look),
+        ("n_lookalike_swap", _swaps(look.withColumnRenamed("variant", "v"), 2)),
+    ]
+
+
+def symbol_variants(lexicon: DataFrame) -> DataFrame:
+    """The stem with the first occurrence of one letter masked by one symbol."""
+    return _symbol_raw(lexicon).distinct()
+
+
+def symbol_swap_variants(lexicon: DataFrame) -> DataFrame:
+    """Symbol-masked spellings with two neighbouring characters swapped."""
+    return _swaps(_symbol_raw(lexicon).withColumnRenamed("variant", "v"), 2).distinct()
+
+
+def swap_variants(lexicon: DataFrame) -> DataFrame:
+    """Two inner neighbouring characters swapped; the first and last two stay."""
+    return _swaps(_edit_eligible(lexicon).select("term", F.col("term").alias("v")), 4).distinct()
+
+
+def mask_variants(lexicon: DataFrame) -> DataFrame:
+    """Two neighbouring characters overwritten by a doubled mask symbol."""
+    return _mask_raw(lexicon).distinct()
+
+
+def lookalike_variants(lexicon: DataFrame) -> DataFrame:
+    """One look-alike letter replaced everywhere by its symbol."""
+    return _lookalike_raw(lexicon).distinct()
+
+
 def lookalike_swap_variants(lexicon: DataFrame) -> DataFrame:
     """Look-alike spellings with two neighbouring characters swapped."""
-    return _swaps(lookalike_variants(lexicon).withColumnRenamed("variant", "v"), 2)
+    return _swaps(_lookalike_raw(lexicon).withColumnRenamed("variant", "v"), 2).distinct()
 
 
 def obfuscation_set(lexicon: DataFrame) -> DataFrame:
-    """Every disguised spelling of the obfuscation rule, duplicates removed."""
-    parts = [
-        symbol_variants(lexicon),
-        symbol_swap_variants(lexicon),
-        swap_variants(lexicon),
-        mask_variants(lexicon),
-        lookalike_variants(lexicon),
-        lookalike_swap_variants(lexicon),
-    ]
+    """Every disguised spelling of the obfuscation rule, duplicates removed (one shuffle)."""
+    parts = [df for _, df in _obfuscation_parts(lexicon)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -252,32 +267,36 @@ def leet_variants(lexicon: DataFrame) -> DataFrame:
     )
 
 
+COUNT_COLUMNS = [
+    "n_one_vowel", "n_all_vowels", "n_symbol", "n_symbol_swap", "n_swap", "n_mask",
+    "n_lookalike", "n_lookalike_swap", "n_obfuscation", "n_patterns",
+]
+
+
 def expansion_counts(lexicon: DataFrame) -> DataFrame:
-    """Per term, how many rows each expansion makes, and its leet spelling."""
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("term").agg(F.count(F.lit(1)).alias(name))
-
-    parts = [
-        count(drop_one_vowel(lexicon), "n_one_vowel"),
-        count(drop_all_vowels(lexicon), "n_all_vowels"),
-        count(symbol_variants(lexicon), "n_symbol"),
-        count(symbol_swap_variants(lexicon), "n_symbol_swap"),
-        count(swap_variants(lexicon), "n_swap"),
-        count(mask_variants(lexicon), "n_mask"),
-        count(lookalike_variants(lexicon), "n_lookalike"),
-        count(lookalike_swap_variants(lexicon), "n_lookalike_swap"),
-        count(obfuscation_set(lexicon), "n_obfuscation"),
-        count(pattern_set(lexicon), "n_patterns"),
+    """Per term, how many distinct rows each expansion makes, and its leet spelling.
+
+    All expansions are tagged and unioned, so the distinct counts of every
+    operator come from one aggregation.
+    """
+    tagged = [
+        drop_one_vowel(lexicon).select("term", F.lit("n_one_vowel").alias("op"), F.col("body").alias("value")),
+        drop_all_vowels(lexicon).select("term", F.lit("n_all_vowels").alias("op"), F.col("body").alias("value")),
+        pattern_rows(lexicon).select("term", F.lit("n_patterns").alias("op"), F.col("pattern").alias("value")),
     ]
-    out = lexicon.select("term", "term_class")
-    names = []
-    for p in parts:
-        name = p.columns[1]
-        names.append(name)
-        out = out.join(p, "term", "left")
+    for name, df in _obfuscation_parts(lexicon):
+        tagged.append(df.select("term", F.lit(name).alias("op"), F.col("variant").alias("value")))
+        tagged.append(df.select("term", F.lit("n_obfuscation").alias("op"), F.col("variant").alias("value")))
+    rows = tagged[0]
+    for t in tagged[1:]:
+        rows = rows.unionByName(t)
+    per_op = rows.groupBy("term").agg(
+        *[F.count_distinct(F.when(F.col("op") == c, F.col("value"))).alias(c) for c in COUNT_COLUMNS]
+    )
+    out = lexicon.select("term", "term_class").join(per_op, "term", "left")
     out = out.join(leet_variants(lexicon).withColumnRenamed("variant", "leet"), "term", "left")
     return out.select(
-        "term", "term_class", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names], "leet"
+        "term", "term_class", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS], "leet"
     )
 
 
