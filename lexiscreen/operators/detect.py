@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from lexiscreen.operators import expand as X
 
 RULE_NO = {T.ONLY_SYMBOLS: 1, T.REGEXP: 2, T.OBFUSCATION: 3, T.LEET: 4}
 
-# Lexicon-derived tables at or under this many rows are broadcast.
+# Tables are broadcast only when measured at or under both bounds.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _rule_label(no: Column) -> Column:
@@ -39,12 +41,33 @@ def _rule_label(no: Column) -> Column:
     return expr
 
 
-def _sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a cached lexicon-derived table only when its row count is within bounds.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
 
-    Beyond the bound the join is left to the planner (shuffle join).
+    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
+    there, so a lost executor does not force the upstream work again;
+    otherwise they are persisted to memory and disk.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
+def _approx_bytes(df: DataFrame) -> Column:
+    sizes = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    fixed = F.lit(16 * len(df.columns))
+    return F.sum(sum(sizes, fixed) if sizes else fixed)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast an already computed table only when its measured size is within bounds.
+
+    Beyond the bounds the join is left to the planner, which shuffles both sides.
+    """
+    rows, size = df.agg(F.count(F.lit(1)), _approx_bytes(df)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 @dataclass
@@ -108,7 +131,7 @@ def build_matcher(terms: DataFrame) -> Matcher:
         .distinct()
         .cache()
     )
-    return Matcher(_sized_broadcast(anchors), scan, _sized_broadcast(obf), _sized_broadcast(leets))
+    return Matcher(sized_broadcast(anchors), scan, sized_broadcast(obf), sized_broadcast(leets))
 
 
 # --- Field preparation ------------------------------------------------------
@@ -275,7 +298,9 @@ def screen_fields(
     """
     cols = [c for _, c in fields]
     cache = verdict_cache if verdict_cache is not None else screen_values(distinct_values(records, cols), m)
-    hits = cache.select("norm", "reason", "pattern")
+    # Only flagged distinct names: computed once, measured, and broadcast when
+    # small, so the records are joined without being shuffled.
+    hits = sized_broadcast(materialize(cache.select("norm", "reason", "pattern")))
     out = records
     for i, (_, col) in enumerate(fields):
         h = hits.select(

@@ -201,11 +201,13 @@ def screen_all_fields(lines: DataFrame, m: D.Matcher) -> DataFrame:
         F.col("value") != ""
     )
     values = fields.select(F.lower("value").alias("norm")).distinct()
-    hits = D.screen_values(values, m).select("norm", "reason", "pattern")
+    hits = D.sized_broadcast(D.materialize(D.screen_values(values, m).select("norm", "reason", "pattern")))
     hit_fields = fields.join(hits, F.lower(F.col("value")) == F.col("norm"))
     winners = hit_fields.groupBy("src_file", "line_no").agg(
         F.min(F.struct("idx", "reason", "pattern")).alias("w")
     )
+    # Flagged positions only; broadcast back to the lines when measured small.
+    winners = D.sized_broadcast(D.materialize(winners))
     base = lines.select("src_file", "line_no", R.field_at(parts, R.KEY_FIELD).alias("rec_key"))
     out = base.join(winners, ["src_file", "line_no"], "left")
     return out.select(
