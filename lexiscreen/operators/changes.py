@@ -59,35 +59,60 @@ def resent_change_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def name_history_intervals(changes: DataFrame) -> DataFrame:
+def name_history_intervals(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     """Validity intervals of every name version per key and field.
 
     Per key, events run in (changed_at, change_id) order. A set opens a version
     when none is open or the open one differs (NULL equals NULL); it closes the
     open one at its time. A delete closes every open version of the key.
+
+    The state before an event depends only on the event before it, so no
+    window spans a whole key: events are ordered within (key, field, time
+    bucket), and each bucket's first event looks up the last event of the
+    previous bucket from a table of one row per bucket. A key holding a large
+    share of the feed is thereby spread over as many tasks as it has buckets.
     """
     ev = changes.select("rec_key", "field", "op", "new_value", "changed_at", "change_id")
     fields = ev.filter(F.col("op") == "U").select("rec_key", "field").distinct()
-    deletes = ev.filter(F.col("op") == "D").select("rec_key", "changed_at", "change_id", "op")
+    deletes = ev.filter(F.col("op") == "D").select("rec_key", "op", "changed_at", "change_id")
     # Every delete applies to each field of its key.
-    deletes_per_field = deletes.join(fields, "rec_key").select(
-        "rec_key", "field", "op", F.lit(None).cast("string").alias("new_value"), "changed_at", "change_id"
+    per_field = ev.filter(F.col("op") == "U").unionByName(
+        deletes.join(fields, "rec_key").select(
+            "rec_key", "field", "op", F.lit(None).cast("string").alias("new_value"), "changed_at", "change_id"
+        )
+    ).withColumn("bucket", F.date_trunc(bucket, F.col("changed_at")))
+    order = _order(F.col("changed_at"), F.col("change_id"))
+    group = ["rec_key", "field", "bucket"]
+    in_bucket = Window.partitionBy(*group).orderBy("changed_at", "change_id")
+    across = Window.partitionBy("rec_key", "field").orderBy("bucket")
+
+    # The previous event: inside the bucket, else the last one of the previous bucket.
+    tails = per_field.groupBy(*group).agg(F.max_by(F.struct("op", "new_value"), order).alias("tail"))
+    tails = tails.select(*group, F.lag("tail").over(across).alias("before"))
+    local = per_field.select(
+        "*",
+        F.lag("op").over(in_bucket).alias("l_op"),
+        F.lag("new_value").over(in_bucket).alias("l_val"),
+        (F.row_number().over(in_bucket) == 1).alias("first_in_bucket"),
+    ).join(tails, group)
+    prev_op = F.when(F.col("first_in_bucket"), F.col("before.op")).otherwise(F.col("l_op"))
+    prev_val = F.when(F.col("first_in_bucket"), F.col("before.new_value")).otherwise(F.col("l_val"))
+    opens = (F.col("op") == "U") & (
+        prev_op.isNull() | (prev_op == "D") | ~prev_val.eqNullSafe(F.col("new_value"))
     )
-    per_field = ev.filter(F.col("op") == "U").unionByName(deletes_per_field)
-    w = Window.partitionBy("rec_key", "field").orderBy("changed_at", "change_id")
-    # The state before each event: the previous event's op and value.
-    prev_op = F.lag("op").over(w)
-    prev_val = F.lag("new_value").over(w)
-    opens = (F.col("op") == "U") & (prev_op.isNull() | (prev_op == "D") | ~prev_val.eqNullSafe(F.col("new_value")))
-    changed = per_field.withColumn("opens", opens)
-    # Events that change the state: openings and closings of an open version.
-    w2 = Window.partitionBy("rec_key", "field").orderBy("changed_at", "change_id")
-    marked = changed.withColumn("is_open_before", F.lag(F.when(F.col("op") == "U", F.lit(True)).otherwise(F.lit(False))).over(w2))
-    boundaries = marked.filter(F.col("opens") | ((F.col("op") == "D") & F.coalesce(F.col("is_open_before"), F.lit(False))))
-    w3 = Window.partitionBy("rec_key", "field").orderBy("changed_at", "change_id")
-    nxt = boundaries.withColumn("valid_to", F.lead("changed_at").over(w3))
+    closes = (F.col("op") == "D") & (prev_op == "U")
+    marked = local.select(*group, "op", "new_value", "changed_at", "change_id", opens.alias("opens"), closes.alias("closes"))
+    boundaries = marked.filter(F.col("opens") | F.coalesce(F.col("closes"), F.lit(False)))
+
+    # The next boundary: inside the bucket, else the first one of a later bucket.
+    heads = boundaries.groupBy(*group).agg(F.min(order).alias("head"))
+    heads = heads.select(*group, F.lead("head.changed_at").over(across).alias("next_head"))
+    nxt = boundaries.select(
+        "*", F.lead("changed_at").over(in_bucket).alias("l_next")
+    ).join(heads, group)
     return nxt.filter(F.col("opens")).select(
-        "rec_key", "field", F.col("new_value").alias("value"), F.col("changed_at").alias("valid_from"), "valid_to"
+        "rec_key", "field", F.col("new_value").alias("value"), F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.col("l_next"), F.col("next_head")).alias("valid_to"),
     )
 
 

@@ -61,3 +61,37 @@ def test_resent_events(spark):
     ])
     got = [(r.change_id, r.original_id) for r in CH.resent_change_events(ev).collect()]
     assert got == [(9, 1)]
+
+
+def _direct_intervals(rows):
+    """The interval rules applied event by event, per key and field."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.rec_key, []).append(r)
+    out = []
+    for key, evs in by_key.items():
+        evs.sort(key=lambda e: (e.changed_at, e.change_id))
+        fields = {e.field for e in evs if e.op == "U"}
+        for f in fields:
+            open_v = None
+            for e in evs:
+                if e.op == "D":
+                    if open_v is not None:
+                        open_v[2] = e.changed_at
+                        out.append(tuple(open_v[:1]) + (key, f, open_v[1], e.changed_at))
+                        open_v = None
+                elif e.field == f:
+                    if open_v is None or open_v[0] != e.new_value:
+                        if open_v is not None:
+                            out.append((open_v[0], key, f, open_v[1], e.changed_at))
+                        open_v = [e.new_value, e.changed_at, None]
+            if open_v is not None:
+                out.append((open_v[0], key, f, open_v[1], None))
+    return sorted(((k, f, v, a, b) for v, k, f, a, b in out), key=repr)
+
+
+def test_history_intervals_match_direct_reading(spark, sf01):
+    import os
+    changes = spark.read.parquet(os.path.join(sf01, "name_changes.parquet"))
+    got = sorted((tuple(r) for r in CH.name_history_intervals(changes).collect()), key=repr)
+    assert got == _direct_intervals(changes.collect())
