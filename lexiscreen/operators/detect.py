@@ -84,9 +84,12 @@ class Matcher:
             df.unpersist()
 
 
-def build_matcher(terms: DataFrame) -> Matcher:
-    """Expand ``terms`` (column ``term``) into the tables the rules join with."""
-    lexicon = X.classify_terms(terms)
+def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher:
+    """Expand ``terms`` (column ``term``) into the tables the rules join with.
+
+    ``lexicon`` may pass the already classified terms to reuse.
+    """
+    lexicon = lexicon if lexicon is not None else X.classify_terms(terms)
     rows = X.pattern_rows(lexicon).withColumn("java", T.java_regex(F.col("pattern")))
     rows = rows.filter(T.regex_is_valid(F.col("java")))
 
@@ -238,6 +241,16 @@ def leet_hits(values: DataFrame, m: Matcher) -> DataFrame:
     )
 
 
+def spread_values(values: DataFrame) -> DataFrame:
+    """Hash-partition distinct values over every core before the per-value rule work.
+
+    The rules are CPU work on a table that is small in bytes; left alone,
+    adaptive execution would coalesce it into a handful of tasks.
+    """
+    n = max(values.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    return values.repartition(n, "norm")
+
+
 def symbols_only_hits(values: DataFrame) -> DataFrame:
     return values.filter(T.symbols_only(F.col("norm"))).select("norm")
 
@@ -263,7 +276,7 @@ def screen_values(values: DataFrame, m: Matcher) -> DataFrame:
     Columns: norm, reason, pattern, matched_on, matched, rules (sorted rule numbers).
     Values no rule hits are absent.
     """
-    hits = rule_hits(values, m)
+    hits = rule_hits(spread_values(values), m)
     agg = hits.groupBy("norm").agg(
         F.min(F.struct("rule_no", "src", "detail")).alias("w"),
         F.array_sort(F.collect_set("rule_no")).alias("rules"),

@@ -33,7 +33,10 @@ def classify_terms(terms: DataFrame) -> DataFrame:
         .when(~T.has_ascii_punct(term), F.lit("plain"))
         .otherwise(F.lit("punctuated"))
     )
-    return terms.select(
+    # Hash-partitioning by term once lets every later per-term de-duplication
+    # and count reuse this partitioning instead of shuffling again.
+    n = max(terms.sparkSession.sparkContext.defaultParallelism, 1)
+    return terms.repartition(n, "term").select(
         *_keep_version(terms), "term", T.strip_wildcards(term).alias("stem"), term_class.alias("term_class")
     )
 
@@ -277,7 +280,7 @@ def expansion_counts(lexicon: DataFrame) -> DataFrame:
     """Per term, how many distinct rows each expansion makes, and its leet spelling.
 
     All expansions are tagged and unioned, so the distinct counts of every
-    operator come from one aggregation.
+    operator come from one de-duplication and one aggregation.
     """
     tagged = [
         drop_one_vowel(lexicon).select("term", F.lit("n_one_vowel").alias("op"), F.col("body").alias("value")),
@@ -290,8 +293,10 @@ def expansion_counts(lexicon: DataFrame) -> DataFrame:
     rows = tagged[0]
     for t in tagged[1:]:
         rows = rows.unionByName(t)
-    per_op = rows.groupBy("term").agg(
-        *[F.count_distinct(F.when(F.col("op") == c, F.col("value"))).alias(c) for c in COUNT_COLUMNS]
+    # De-duplicate once, then count each operator with a conditional sum; this
+    # avoids the row expansion that several distinct aggregates would need.
+    per_op = rows.distinct().groupBy("term").agg(
+        *[F.sum(F.when(F.col("op") == c, 1).otherwise(0)).alias(c) for c in COUNT_COLUMNS]
     )
     out = lexicon.select("term", "term_class").join(per_op, "term", "left")
     out = out.join(leet_variants(lexicon).withColumnRenamed("variant", "leet"), "term", "left")

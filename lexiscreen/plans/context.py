@@ -8,12 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscreen.operators import detect as D
+from lexiscreen.operators import expand as X
 from lexiscreen.sources import lexicon as LX
 
 DEFAULT_VERSION = "2025-04"
 PREVIOUS_VERSION = "2025-03"
 
 _MATCHERS: dict[tuple, D.Matcher] = {}
+_LEXICONS: dict[tuple, DataFrame] = {}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,12 +48,26 @@ def data_output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return output_path(spark, f"input={tag}", *parts)
 
 
+def classified_terms(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """The classified term list of a version, read, checked and cached once per session.
+
+    It is a few hundred rows, partitioned by term, and every expansion starts from it.
+    """
+    key = (id(spark), os.path.abspath(data_dir), version)
+    if key not in _LEXICONS:
+        terms = LX.read_term_list(table(spark, data_dir, "term_lines"), version)
+        lexicon = X.classify_terms(terms).cache()
+        lexicon.count()
+        _LEXICONS[key] = lexicon
+    return _LEXICONS[key]
+
+
 def term_matcher(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> D.Matcher:
     """The expanded lexicon of a term-list version, built once per session."""
     key = (id(spark), os.path.abspath(data_dir), version)
     if key not in _MATCHERS:
-        terms = LX.read_term_list(table(spark, data_dir, "term_lines"), version)
-        _MATCHERS[key] = D.build_matcher(terms)
+        lexicon = classified_terms(spark, data_dir, version)
+        _MATCHERS[key] = D.build_matcher(lexicon.select("term"), lexicon)
     return _MATCHERS[key]
 
 

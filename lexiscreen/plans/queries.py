@@ -40,11 +40,11 @@ def _term_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _terms(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    return LX.read_term_list(_term_lines(spark, d), version)
+    return _lexicon(spark, d, version).select("list_version", "term")
 
 
 def _lexicon(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    return X.classify_terms(_terms(spark, d, version))
+    return C.classified_terms(spark, d, version)
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
