@@ -68,12 +68,13 @@ def approx_heavy_flagged_values(screened: DataFrame, share: float = 0.01) -> Dat
 
     Counting is a hash aggregation with map-side partial counts, which spills
     instead of growing without bound, so no task ever holds all values; the
-    total is one scalar aggregate. The counts returned are exact, which keeps
-    them inside any estimate tolerance.
+    total is one scalar aggregate over the stored counts. The counts returned
+    are exact, which keeps them inside any estimate tolerance.
     """
     flagged = screened.filter(F.col("flag") == 1).select("value")
-    total = flagged.count()
-    counts = flagged.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    # Counted once and kept, so the total comes from the counts, not a second screening.
+    counts = D.materialize(flagged.groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") >= F.lit(share * total)).select(
         "value", F.col("n").cast("double").alias("n_estimate")
     )
@@ -161,7 +162,9 @@ def term_hit_counts(fields: DataFrame, values: DataFrame, m: D.Matcher, terms: D
     p = D.pattern_hits(values, m).select("norm", "term")
     o = D.obfuscation_hits(values, m).select("norm", "term")
     lt = D.leet_hits(values, m).select("norm", "term")
-    pairs = p.unionByName(o).unionByName(lt).distinct()
+    # The (value, term) hits are few next to the fields: stored, measured and
+    # broadcast when small, so the fields are not shuffled for the join.
+    pairs = D.sized_broadcast(D.materialize(p.unionByName(o).unionByName(lt).distinct()))
     hit_fields = fields.select("src_file", "line_no", "norm").join(pairs, "norm")
     per_line = hit_fields.groupBy("term", "src_file", "line_no").agg(F.count(F.lit(1)).alias("c"))
     per_term = per_line.groupBy("term").agg(

@@ -71,6 +71,8 @@ def validate_term_list(spark: SparkSession, d: str) -> DataFrame:
     checked = LX.validate_term_list(_term_lines(spark, d))
     out = C.data_output_path(spark, d, "term_quarantine")
     checked.filter(F.col("problem").isNotNull()).write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    LX.write_quarantine_report(stored, C.data_output_path(spark, d, "term_report"))
     return checked
 
 

@@ -60,6 +60,17 @@ def quarantined_terms(term_lines: DataFrame) -> DataFrame:
     return validate_term_list(term_lines).filter(F.col("problem").isNotNull())
 
 
+def write_quarantine_report(quarantine: DataFrame, path: str) -> None:
+    """A one-line JSON report per version naming every invalid pattern term and counting each problem."""
+    per_version = quarantine.groupBy("list_version").agg(
+        F.sort_array(F.collect_set(F.when(F.col("problem") == "invalid_pattern", F.col("term")))).alias("invalid_patterns"),
+        F.count(F.when(F.col("problem") == "empty_stem", 1)).alias("empty_stem"),
+        F.count(F.when(F.col("problem") == "invalid_pattern", 1)).alias("invalid_pattern"),
+        F.count(F.when(F.col("problem") == "repeated", 1)).alias("repeated"),
+    )
+    per_version.coalesce(1).write.mode("overwrite").json(path)
+
+
 def read_term_list(term_lines: DataFrame, version: str, check: bool = True) -> DataFrame:
     """The distinct usable lower-cased terms of one version.
 
