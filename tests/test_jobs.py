@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
 from lexiscreen.plans import queries as Q
+from lexiscreen.plans import reference_sql as RS
 from lexiscreen.streaming import jobs as S
 
 
@@ -76,14 +77,18 @@ def test_stream_counts_and_dedup(spark, sf001):
     assert dedup.count() == C.table(spark, sf001, "person_lines").select("src_file", "line_no").distinct().count()
 
 
-@pytest.mark.parametrize("name", sorted(Q.SQL_BY_QUERY))
+ALL_SQL = {**Q.SQL_BY_QUERY, **RS.SQL_BY_QUERY}
+
+
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_reference_sql(spark, sf01, name):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for table in ("person_lines", "name_changes", "name_reviews", "tagged_lines"):
+    for table in ("person_lines", "name_changes", "name_reviews", "tagged_lines", "term_lines"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf01, table + '.parquet')}')")
-    expected = sorted(tuple(_norm(v) for v in row) for row in con.sql(Q.SQL_BY_QUERY[name]).fetchall())
-    got = sorted(tuple(_norm(v) for v in row) for row in getattr(Q, name)(spark, sf01).collect())
+    expected = sorted((tuple(_norm(v) for v in row) for row in con.sql(ALL_SQL[name]).fetchall()), key=repr)
+    got = sorted((tuple(_norm(v) for v in row) for row in getattr(Q, name)(spark, sf01).collect()), key=repr)
+    assert len(got) == len(expected)
     assert got == expected
 
 
