@@ -182,19 +182,20 @@ EXPANSION_COUNTS_SQL = _with(
 )
 
 # Screening of the delivered lines (first name, then last name).
-SCREEN_FIELDS_SQL = _with(
-    f""",
+SCREEN_CTES = f""",
 records AS (
   SELECT src_file, line_no, coalesce(p[1], '') AS rec_key, coalesce(p[6], '') AS first_name,
          coalesce(p[8], '') AS last_name
   FROM (SELECT src_file, line_no, string_split(line, ',') AS p FROM person_lines)),
-vals AS (
-  SELECT DISTINCT lower(v) AS norm FROM (
-    SELECT first_name AS v FROM records UNION ALL SELECT last_name AS v FROM records) WHERE v <> ''),
-forms AS (
-  SELECT norm, regexp_replace(norm, '{_PUNCT[:-1]}\\t\\n\\x0B\\f\\r ]', '', 'g') AS squashed,
-         regexp_extract_all(norm, '[^\\t\\n\\x0B\\f\\r ]+') AS tokens
-  FROM vals),
+pf AS (
+  SELECT src_file, line_no, rec_key, field, field_pos, value, lower(value) AS norm,
+         regexp_replace(lower(value), '{_PUNCT[:-1]}\\t\\n\\x0B\\f\\r ]', '', 'g') AS squashed,
+         regexp_extract_all(lower(value), '[^\\t\\n\\x0B\\f\\r ]+') AS tokens
+  FROM (SELECT src_file, line_no, rec_key, 'first' AS field, 1 AS field_pos, first_name AS value FROM records
+        UNION ALL
+        SELECT src_file, line_no, rec_key, 'last' AS field, 2 AS field_pos, last_name AS value FROM records)
+  WHERE value <> ''),
+forms AS (SELECT DISTINCT norm, squashed, tokens FROM pf),
 rx AS (
   SELECT DISTINCT pattern, lit, '(?i)' || replace(pattern, '\\s', '{_WS}') AS re2 FROM pattern_set
   WHERE try(regexp_matches('', '(?i)' || replace(pattern, '\\s', '{_WS}'))) IS NOT NULL),
@@ -202,45 +203,153 @@ rx AS (
 cand AS (
   SELECT f.norm, f.squashed, rx.pattern, rx.re2 FROM forms f JOIN rx
   ON rx.lit IS NULL OR contains(f.norm, rx.lit) OR contains(f.squashed, rx.lit)),
-d2 AS (
-  SELECT norm, coalesce(min(CASE WHEN regexp_matches(norm, re2) THEN pattern END),
-                        min(CASE WHEN regexp_matches(squashed, re2) THEN pattern END)) AS pattern
+d2m AS (
+  SELECT norm, min(CASE WHEN regexp_matches(norm, re2) THEN pattern END) AS pn,
+         min(CASE WHEN regexp_matches(squashed, re2) THEN pattern END) AS ps
   FROM cand GROUP BY norm),
+d2 AS (SELECT norm, coalesce(pn, ps) AS pattern FROM d2m WHERE coalesce(pn, ps) IS NOT NULL),
 obf AS (SELECT DISTINCT variant FROM obfuscation_v),
 lt AS (SELECT DISTINCT variant FROM leet_v),
 d3 AS (
-  SELECT DISTINCT norm FROM (SELECT norm, unnest(list_append(tokens, squashed)) AS w FROM forms
-                             WHERE length(norm) >= 3) JOIN obf ON w = variant),
+  SELECT norm, min(w) AS matched FROM (SELECT norm, unnest(list_append(tokens, squashed)) AS w FROM forms
+                                       WHERE length(norm) >= 3) JOIN obf ON w = variant GROUP BY norm),
 d4 AS (
-  SELECT DISTINCT norm FROM (SELECT norm, unnest(tokens) AS w FROM forms WHERE length(norm) >= 5)
-  JOIN lt ON w = variant),
+  SELECT norm, min(w) AS matched FROM (SELECT norm, unnest(tokens) AS w FROM forms WHERE length(norm) >= 5)
+  JOIN lt ON w = variant GROUP BY norm),
+d1 AS (
+  SELECT norm FROM forms
+  WHERE NOT regexp_matches(norm, '\\pL') AND length(norm) >= 5 AND NOT regexp_full_match(norm, '[0-9]+')),
 verdict AS (
   SELECT f.norm,
-         CASE WHEN NOT regexp_matches(f.norm, '\\pL') AND length(f.norm) >= 5
-                   AND NOT regexp_full_match(f.norm, '[0-9]+') THEN 'ONLY SYMBOLS'
+         CASE WHEN d1.norm IS NOT NULL THEN 'ONLY SYMBOLS'
               WHEN d2.pattern IS NOT NULL THEN 'REGEXP'
               WHEN d3.norm IS NOT NULL THEN 'TRANSPOSITION/SYMBOLS/VOWELS'
               WHEN d4.norm IS NOT NULL THEN 'LEET SPEAK' END AS reason,
-         d2.pattern AS pattern
-  FROM forms f LEFT JOIN d2 USING (norm) LEFT JOIN d3 USING (norm) LEFT JOIN d4 USING (norm)),
+         CASE WHEN d1.norm IS NULL THEN d2.pattern END AS pattern,
+         concat_ws('+', CASE WHEN d1.norm IS NOT NULL THEN 'ONLY SYMBOLS' END,
+                   CASE WHEN d2.norm IS NOT NULL THEN 'REGEXP' END,
+                   CASE WHEN d3.norm IS NOT NULL THEN 'TRANSPOSITION/SYMBOLS/VOWELS' END,
+                   CASE WHEN d4.norm IS NOT NULL THEN 'LEET SPEAK' END) AS rules
+  FROM forms f LEFT JOIN d1 USING (norm) LEFT JOIN d2 USING (norm) LEFT JOIN d3 USING (norm)
+  LEFT JOIN d4 USING (norm)),
 joined AS (
   SELECT r.src_file, r.line_no, r.rec_key,
          CASE WHEN r.first_name <> '' THEN lower(r.first_name) END AS n1, v1.reason AS r1, v1.pattern AS p1,
          CASE WHEN r.last_name <> '' THEN lower(r.last_name) END AS n2, v2.reason AS r2, v2.pattern AS p2
   FROM records r
   LEFT JOIN verdict v1 ON v1.norm = CASE WHEN r.first_name <> '' THEN lower(r.first_name) END
-  LEFT JOIN verdict v2 ON v2.norm = CASE WHEN r.last_name <> '' THEN lower(r.last_name) END)
-SELECT src_file, line_no, rec_key,
-       (coalesce(r1, r2) IS NOT NULL)::INTEGER AS flag,
-       CASE WHEN r1 IS NOT NULL THEN 'first' WHEN r2 IS NOT NULL THEN 'last' END AS field,
-       CASE WHEN r1 IS NOT NULL THEN n1 WHEN r2 IS NOT NULL THEN n2 END AS value,
-       coalesce(r1, r2) AS reason,
-       CASE WHEN r1 IS NOT NULL THEN (CASE WHEN r1 = 'REGEXP' THEN p1 END)
-            WHEN r2 = 'REGEXP' THEN p2 END AS pattern
-FROM joined"""
+  LEFT JOIN verdict v2 ON v2.norm = CASE WHEN r.last_name <> '' THEN lower(r.last_name) END),
+screened AS (
+  SELECT src_file, line_no, rec_key,
+         (coalesce(r1, r2) IS NOT NULL)::INTEGER AS flag,
+         CASE WHEN r1 IS NOT NULL THEN 'first' WHEN r2 IS NOT NULL THEN 'last' END AS field,
+         CASE WHEN r1 IS NOT NULL THEN n1 WHEN r2 IS NOT NULL THEN n2 END AS value,
+         coalesce(r1, r2) AS reason,
+         CASE WHEN r1 IS NOT NULL THEN (CASE WHEN r1 = 'REGEXP' THEN p1 END)
+              WHEN r2 = 'REGEXP' THEN p2 END AS pattern
+  FROM joined)
+"""
+
+
+def _screen(body: str) -> str:
+    return _with(SCREEN_CTES + body)
+
+
+SCREEN_FIELDS_SQL = _screen("SELECT src_file, line_no, rec_key, flag, field, value, reason, pattern FROM screened")
+PREPARE_FIELDS_SQL = _screen(
+    "SELECT src_file, line_no, rec_key, field, field_pos, value, norm, squashed, tokens FROM pf"
+)
+DETECT_SYMBOLS_ONLY_SQL = _screen(
+    "SELECT src_file, line_no, rec_key, field, norm FROM pf JOIN d1 USING (norm)"
+)
+DETECT_PATTERNS_SQL = _screen(
+    "SELECT src_file, line_no, rec_key, field, norm, coalesce(pn, ps) AS pattern, "
+    "CASE WHEN pn IS NOT NULL THEN 'norm' ELSE 'squashed' END AS matched_on "
+    "FROM pf JOIN d2m USING (norm) WHERE coalesce(pn, ps) IS NOT NULL"
+)
+DETECT_OBFUSCATIONS_SQL = _screen("SELECT src_file, line_no, rec_key, field, norm, matched FROM pf JOIN d3 USING (norm)")
+DETECT_LEET_SQL = _screen("SELECT src_file, line_no, rec_key, field, norm, matched FROM pf JOIN d4 USING (norm)")
+SCREEN_DISTINCT_VALUES_SQL = _screen(
+    "SELECT c.norm, v.reason, CASE WHEN v.reason = 'REGEXP' THEN v.pattern END AS pattern, c.n_fields "
+    "FROM (SELECT norm, count(*) AS n_fields FROM pf GROUP BY norm) c JOIN verdict v USING (norm)"
+)
+RULE_OVERLAP_COUNTS_SQL = _screen(
+    "SELECT v.rules, count(*) AS n FROM pf JOIN verdict v USING (norm) WHERE v.rules <> '' GROUP BY v.rules"
+)
+TOP_FLAGGED_VALUES_SQL = _screen(
+    "SELECT (row_number() OVER (ORDER BY n DESC, value ASC))::INTEGER AS rank, value, reason, n FROM ("
+    "SELECT value, min(reason) AS reason, count(*) AS n FROM screened WHERE flag = 1 GROUP BY value "
+    "ORDER BY n DESC, value ASC LIMIT 100)"
+)
+DUPLICATE_KEY_REPORT_SQL = _screen(
+    """SELECT p.rec_key, p.n_positions, p.n_name_pairs,
+       coalesce(f.has0 AND f.has1, false) AS conflicting
+FROM (SELECT rec_key, count(*) AS n_positions, count(DISTINCT (first_name, last_name)) AS n_name_pairs
+      FROM (SELECT DISTINCT rec_key, src_file, line_no, first_name, last_name FROM records) GROUP BY rec_key
+      HAVING count(*) > 1) p
+LEFT JOIN (SELECT rec_key, min(flag) = 0 AS has0, max(flag) = 1 AS has1 FROM screened GROUP BY rec_key) f
+USING (rec_key)"""
+)
+
+TAGGED_CTE = """tagged AS (
+  SELECT src_file, line_no,
+         CASE WHEN n = 0 THEN line ELSE substr(line, 1, first_c - 1) END AS tag,
+         CASE WHEN n >= 2 THEN substr(line, first_c + 1, last_c - first_c - 1)
+              WHEN n = 1 THEN substr(line, first_c + 1) END AS payload,
+         CASE WHEN n >= 2 THEN substr(line, last_c + 1) END AS code
+  FROM (SELECT *, length(line) - length(replace(line, ',', '')) AS n, strpos(line, ',') AS first_c,
+               length(line) - strpos(reverse(line), ',') + 1 AS last_c
+        FROM tagged_lines)),
+nxt AS (SELECT DISTINCT src_file, line_no - 1 AS line_no, tag AS next_tag, payload AS next_payload,
+               code AS next_code FROM tagged),
+prev_verdicts AS (
+  SELECT payload AS rec_key,
+         CASE WHEN regexp_full_match(code, '[+-]?[0-9]+') THEN TRY_CAST(code AS INTEGER) END AS flag
+  FROM tagged WHERE tag = 'output'),
+parsed AS (
+  SELECT src_file, line_no, payload, strpos(payload, ' contains profanity ( ') AS pos,
+         substr(payload, strpos(payload, ' contains profanity ( ') + 22) AS after
+  FROM tagged WHERE tag = 'detail'),
+attached AS (
+  SELECT p.src_file, p.line_no,
+         CASE WHEN ok THEN left(payload, pos - 1) END AS value,
+         CASE WHEN ok THEN left(after, strpos(after, ' )') - 1) END AS reason,
+         CASE WHEN ok AND left(after, strpos(after, ' )') - 1) = 'REGEXP'
+              THEN regexp_replace(substr(after, strpos(after, ' )') + 2), '^:', '') END AS pattern,
+         coalesce(ok, false) AS parsed,
+         CASE WHEN n.next_tag = 'output' THEN n.next_payload END AS rec_key
+  FROM (SELECT *, pos > 0 AND strpos(after, ' )') > 0 AS ok FROM parsed) p
+  LEFT JOIN nxt n ON n.src_file = p.src_file AND n.line_no = p.line_no)"""
+
+SPLIT_TAGGED_OUTPUT_SQL = "WITH " + TAGGED_CTE + "\nSELECT rec_key, flag FROM prev_verdicts"
+ATTACH_KEYS_TO_DETAILS_SQL = (
+    "WITH " + TAGGED_CTE + "\nSELECT src_file, line_no, value, reason, pattern, parsed, rec_key FROM attached"
+)
+TAGGED_REASON_COUNTS_SQL = "WITH " + TAGGED_CTE + "\nSELECT reason, count(*) AS n FROM attached GROUP BY reason"
+TAGGED_CONSISTENCY_CHECK_SQL = "WITH " + TAGGED_CTE + """
+SELECT src_file, n_output, n_flagged, n_detail, n_other, n_orphan_detail,
+       n_detail = n_flagged AND n_orphan_detail = 0 AS consistent
+FROM (
+  SELECT t.src_file,
+         count(*) FILTER (WHERE tag = 'output') AS n_output,
+         count(*) FILTER (WHERE tag = 'output' AND code = '1') AS n_flagged,
+         count(*) FILTER (WHERE tag = 'detail') AS n_detail,
+         count(*) FILTER (WHERE tag IS NULL OR tag NOT IN ('output', 'detail')) AS n_other,
+         count(*) FILTER (WHERE tag = 'detail' AND NOT coalesce(n.next_tag = 'output' AND n.next_code = '1', false))
+           AS n_orphan_detail
+  FROM tagged t LEFT JOIN nxt n ON n.src_file = t.src_file AND n.line_no = t.line_no
+  GROUP BY t.src_file)"""
+VERDICT_FLIPS_SINCE_LAST_RUN_SQL = _screen(
+    ", " + TAGGED_CTE + """
+SELECT p.rec_key, p.prev_flag, c.cur_flag, c.cur_reason
+FROM (SELECT rec_key, max(flag) AS prev_flag FROM prev_verdicts WHERE rec_key <> '' AND flag IS NOT NULL
+      GROUP BY rec_key) p
+JOIN (SELECT rec_key, max(flag) AS cur_flag, min(reason) AS cur_reason FROM screened WHERE rec_key <> ''
+      GROUP BY rec_key) c USING (rec_key)
+WHERE p.prev_flag <> c.cur_flag"""
 )
 
-VERDICTS_SQL = f"SELECT rec_key, flag FROM ({SCREEN_FIELDS_SQL})"
+VERDICTS_SQL = _screen("SELECT rec_key, flag FROM screened")
 REASON_COUNTS_SQL = f"SELECT reason, count(*) AS n FROM ({SCREEN_FIELDS_SQL}) WHERE flag = 1 GROUP BY reason"
 REASON_COUNTS_BY_FIELD_SQL = (
     f"SELECT field, reason, count(*) AS n FROM ({SCREEN_FIELDS_SQL}) WHERE flag = 1 GROUP BY field, reason"
@@ -279,6 +388,20 @@ SQL_BY_QUERY = {
     "expansion_counts": EXPANSION_COUNTS_SQL,
     "lexicon_version_diff": LEXICON_VERSION_DIFF_SQL,
     "screen_fields": SCREEN_FIELDS_SQL,
+    "prepare_fields": PREPARE_FIELDS_SQL,
+    "detect_symbols_only": DETECT_SYMBOLS_ONLY_SQL,
+    "detect_patterns": DETECT_PATTERNS_SQL,
+    "detect_obfuscations": DETECT_OBFUSCATIONS_SQL,
+    "detect_leet": DETECT_LEET_SQL,
+    "screen_distinct_values": SCREEN_DISTINCT_VALUES_SQL,
+    "rule_overlap_counts": RULE_OVERLAP_COUNTS_SQL,
+    "top_flagged_values": TOP_FLAGGED_VALUES_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "split_tagged_output": SPLIT_TAGGED_OUTPUT_SQL,
+    "attach_keys_to_details": ATTACH_KEYS_TO_DETAILS_SQL,
+    "tagged_reason_counts": TAGGED_REASON_COUNTS_SQL,
+    "tagged_consistency_check": TAGGED_CONSISTENCY_CHECK_SQL,
+    "verdict_flips_since_last_run": VERDICT_FLIPS_SINCE_LAST_RUN_SQL,
     "verdicts": VERDICTS_SQL,
     "reason_counts": REASON_COUNTS_SQL,
     "reason_counts_by_field": REASON_COUNTS_BY_FIELD_SQL,
