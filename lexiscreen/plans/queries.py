@@ -234,7 +234,9 @@ def details(spark: SparkSession, d: str, version: str = V) -> DataFrame:
 
 
 def _field_hits(spark: SparkSession, d: str, hits: DataFrame, cols: list[str]) -> DataFrame:
+    """Name fields whose value is in ``hits``; the per-value hits are stored, measured and broadcast when small."""
     fields = _fields(spark, d)
+    hits = D.sized_broadcast(D.materialize(hits))
     return fields.join(hits, "norm").select("src_file", "line_no", "rec_key", "field", "norm", *cols)
 
 

@@ -40,9 +40,7 @@ checked AS (
               WHEN {_WILD.format(x='term')} AND try(regexp_matches('', term)) IS NULL THEN 'invalid_pattern'
               WHEN line_no > min(line_no) OVER (PARTITION BY list_version, term) THEN 'repeated' END AS problem
   FROM lines),
-terms AS (
-  SELECT DISTINCT term FROM checked
-  WHERE list_version = '{VERSION}' AND (problem IS NULL OR problem = 'repeated')),
+terms AS ({{terms}}),
 lexicon AS (
   SELECT term, replace(term, '.*', '') AS stem,
          CASE WHEN {_WILD.format(x='term')} THEN 'wildcard'
@@ -122,8 +120,18 @@ leet_v AS (
 """
 
 
-def _with(body: str) -> str:
-    return "WITH " + TERM_LIST_CTES.strip() + "\n" + body
+VERSION_TERMS = (
+    f"SELECT DISTINCT term FROM checked WHERE list_version = '{VERSION}' "
+    "AND (problem IS NULL OR problem = 'repeated')"
+)
+PART_WORD_TERMS = (
+    "SELECT DISTINCT w AS term FROM (SELECT unnest(regexp_split_to_array(lower(p_name), '\\s+')) AS w FROM part) "
+    "WHERE w <> ''"
+)
+
+
+def _with(body: str, terms: str = VERSION_TERMS) -> str:
+    return "WITH " + TERM_LIST_CTES.strip().replace("{terms}", terms) + "\n" + body
 
 
 VALIDATE_TERM_LIST_SQL = _with("SELECT list_version, line_no, raw, term, problem FROM checked")
@@ -159,26 +167,40 @@ SELECT term, 'removed' AS change FROM (SELECT term FROM o EXCEPT SELECT term FRO
 """
 
 _COUNT = "(SELECT term, count(*) AS c FROM {t} GROUP BY term)"
-EXPANSION_COUNTS_SQL = _with(
-    "SELECT l.term, l.term_class, "
-    + ", ".join(
-        f"coalesce({a}.c, 0)::BIGINT AS {name}"
-        for a, name in [
-            ("c1", "n_one_vowel"), ("c2", "n_all_vowels"), ("c3", "n_symbol"), ("c4", "n_symbol_swap"),
-            ("c5", "n_swap"), ("c6", "n_mask"), ("c7", "n_lookalike"), ("c8", "n_lookalike_swap"),
-            ("c9", "n_obfuscation"), ("c10", "n_patterns"),
-        ]
-    )
-    + ", lv.variant AS leet FROM lexicon l "
-    + " ".join(
-        f"LEFT JOIN {_COUNT.format(t=t)} {a} ON {a}.term = l.term"
-        for a, t in [
-            ("c1", "one_vowel"), ("c2", "all_vowels"), ("c3", "symbol_v"), ("c4", "symbol_swap_v"),
-            ("c5", "swap_v"), ("c6", "mask_v"), ("c7", "lookalike_v"), ("c8", "lookalike_swap_v"),
-            ("c9", "obfuscation_v"), ("c10", "pattern_set"),
-        ]
+
+
+def _expansion_counts(terms: str) -> str:
+    return _with(
+        "SELECT l.term, l.term_class, "
+        + ", ".join(
+            f"coalesce({a}.c, 0)::BIGINT AS {name}"
+            for a, name in [
+                ("c1", "n_one_vowel"), ("c2", "n_all_vowels"), ("c3", "n_symbol"), ("c4", "n_symbol_swap"),
+                ("c5", "n_swap"), ("c6", "n_mask"), ("c7", "n_lookalike"), ("c8", "n_lookalike_swap"),
+                ("c9", "n_obfuscation"), ("c10", "n_patterns"),
+            ]
+        )
+        + ", lv.variant AS leet FROM lexicon l "
+        + " ".join(
+            f"LEFT JOIN {_COUNT.format(t=t)} {a} ON {a}.term = l.term"
+            for a, t in [
+                ("c1", "one_vowel"), ("c2", "all_vowels"), ("c3", "symbol_v"), ("c4", "symbol_swap_v"),
+                ("c5", "swap_v"), ("c6", "mask_v"), ("c7", "lookalike_v"), ("c8", "lookalike_swap_v"),
+                ("c9", "obfuscation_v"), ("c10", "pattern_set"),
+            ]
+        )
+        + " LEFT JOIN leet_v lv ON lv.term = l.term",
+        terms,
     )
-    + " LEFT JOIN leet_v lv ON lv.term = l.term"
+
+
+EXPANSION_COUNTS_SQL = _expansion_counts(VERSION_TERMS)
+PART_WORD_EXPANSION_SQL = _expansion_counts(PART_WORD_TERMS)
+EXPAND_LEXICON_SQL = _with(
+    f"""SELECT '{VERSION}' AS list_version, term, kind, value FROM (
+  SELECT term, 'pattern' AS kind, pattern AS value FROM pattern_set
+  UNION SELECT term, 'obfuscation' AS kind, variant AS value FROM obfuscation_v
+  UNION SELECT term, 'leet' AS kind, variant AS value FROM leet_v)"""
 )
 
 # Screening of the delivered lines (first name, then last name).
@@ -195,7 +217,10 @@ pf AS (
         UNION ALL
         SELECT src_file, line_no, rec_key, 'last' AS field, 2 AS field_pos, last_name AS value FROM records)
   WHERE value <> ''),
-forms AS (SELECT DISTINCT norm, squashed, tokens FROM pf),
+forms AS (
+  SELECT norm, regexp_replace(norm, '{_PUNCT[:-1]}\\t\\n\\x0B\\f\\r ]', '', 'g') AS squashed,
+         regexp_extract_all(norm, '[^\\t\\n\\x0B\\f\\r ]+') AS tokens
+  FROM ({{values}})),
 rx AS (
   SELECT DISTINCT pattern, lit, '(?i)' || replace(pattern, '\\s', '{_WS}') AS re2 FROM pattern_set
   WHERE try(regexp_matches('', '(?i)' || replace(pattern, '\\s', '{_WS}'))) IS NOT NULL),
@@ -251,8 +276,11 @@ screened AS (
 """
 
 
-def _screen(body: str) -> str:
-    return _with(SCREEN_CTES + body)
+NAME_VALUES = "SELECT DISTINCT norm FROM pf"
+
+
+def _screen(body: str, values: str = NAME_VALUES) -> str:
+    return _with(SCREEN_CTES.replace("{values}", values) + body)
 
 
 SCREEN_FIELDS_SQL = _screen("SELECT src_file, line_no, rec_key, flag, field, value, reason, pattern FROM screened")
@@ -291,6 +319,74 @@ LEFT JOIN (SELECT rec_key, min(flag) = 0 AS has0, max(flag) = 1 AS has1 FROM scr
 USING (rec_key)"""
 )
 
+ALL_FIELD_VALUES = (
+    "SELECT DISTINCT lower(v) AS norm FROM (SELECT unnest(string_split(line, ',')) AS v FROM person_lines) "
+    "WHERE v <> ''"
+)
+SCREEN_ALL_FIELDS_SQL = _screen(
+    """,
+allf AS (
+  SELECT DISTINCT src_file, line_no, value, idx FROM (
+    SELECT src_file, line_no, unnest(p) AS value, unnest(range(len(p))) AS idx
+    FROM (SELECT src_file, line_no, string_split(line, ',') AS p FROM person_lines))
+  WHERE value <> ''),
+win AS (
+  SELECT src_file, line_no, min(idx) AS idx, arg_min_null(reason, idx) AS reason, arg_min_null(pattern, idx) AS pattern
+  FROM (SELECT a.src_file, a.line_no, a.idx, v.reason, v.pattern FROM allf a
+        JOIN verdict v ON v.norm = lower(a.value) WHERE v.reason IS NOT NULL)
+  GROUP BY src_file, line_no)
+SELECT r.src_file, r.line_no, r.rec_key, (w.idx IS NOT NULL)::INTEGER AS flag, w.idx::INTEGER AS field_index,
+       w.reason, w.pattern
+FROM records r LEFT JOIN win w USING (src_file, line_no)""",
+    ALL_FIELD_VALUES,
+)
+
+REVIEW_VALUES = "SELECT DISTINCT lower(name_value) AS norm FROM name_reviews"
+_CONSENSUS = """,
+cons AS (
+  SELECT lower(name_value) AS norm, count(label) AS n_reviews, count(*) FILTER (WHERE label = 1) AS n_offensive,
+         (CASE WHEN count(label) = 0 THEN NULL
+               WHEN 2 * count(*) FILTER (WHERE label = 1) > count(label) THEN 1
+               WHEN 2 * count(*) FILTER (WHERE label = 1) < count(label) THEN 0 END)::INTEGER AS label
+  FROM name_reviews GROUP BY lower(name_value))
+"""
+REVIEW_PRECISION_SQL = _screen(
+    _CONSENSUS
+    + """SELECT coalesce(v.reason, 'CLEAN') AS reason, count(*) AS n_names,
+       count(*) FILTER (WHERE c.label = 1) AS n_offensive,
+       count(*) FILTER (WHERE c.label = 1) / count(*) AS share
+FROM cons c JOIN verdict v USING (norm) WHERE c.label IS NOT NULL GROUP BY 1""",
+    REVIEW_VALUES,
+)
+MISSED_OFFENSIVE_NAMES_SQL = _screen(
+    _CONSENSUS
+    + """SELECT c.norm, c.n_reviews, c.n_offensive, coalesce(d.n, 0)::BIGINT AS n_in_delivery
+FROM cons c JOIN verdict v USING (norm)
+LEFT JOIN (SELECT norm, count(*) AS n FROM pf GROUP BY norm) d USING (norm)
+WHERE c.label = 1 AND v.reason IS NULL""",
+    REVIEW_VALUES,
+)
+_TERM_HITS = """,
+th AS (
+  SELECT DISTINCT c.norm, ps.term FROM cand c JOIN pattern_set ps USING (pattern)
+  WHERE regexp_matches(c.norm, c.re2) OR regexp_matches(c.squashed, c.re2)
+  UNION
+  SELECT f.norm, o.term FROM (SELECT norm, unnest(list_append(tokens, squashed)) AS w FROM forms
+                              WHERE length(norm) >= 3) f JOIN obfuscation_v o ON f.w = o.variant
+  UNION
+  SELECT f.norm, l.term FROM (SELECT norm, unnest(tokens) AS w FROM forms WHERE length(norm) >= 5) f
+  JOIN leet_v l ON f.w = l.variant),
+per_term AS (
+  SELECT t.term, coalesce(x.n_fields, 0)::BIGINT AS n_fields, coalesce(x.n_lines, 0)::BIGINT AS n_lines
+  FROM terms t LEFT JOIN (
+    SELECT term, count(*) AS n_fields, count(DISTINCT (src_file, line_no)) AS n_lines
+    FROM pf JOIN th USING (norm) GROUP BY term) x USING (term))
+"""
+TERM_HIT_COUNTS_SQL = _screen(_TERM_HITS + "SELECT term, n_fields, n_lines FROM per_term")
+UNUSED_TERMS_SQL = _screen(
+    _TERM_HITS + "SELECT p.term, l.term_class FROM per_term p JOIN lexicon l USING (term) WHERE p.n_fields = 0"
+)
+
 TAGGED_CTE = """tagged AS (
   SELECT src_file, line_no,
          CASE WHEN n = 0 THEN line ELSE substr(line, 1, first_c - 1) END AS tag,
@@ -386,6 +482,13 @@ SQL_BY_QUERY = {
     "obfuscation_set": OBFUSCATION_SET_SQL,
     "leet_variants": LEET_VARIANTS_SQL,
     "expansion_counts": EXPANSION_COUNTS_SQL,
+    "part_word_expansion": PART_WORD_EXPANSION_SQL,
+    "expand_lexicon": EXPAND_LEXICON_SQL,
+    "screen_all_fields": SCREEN_ALL_FIELDS_SQL,
+    "review_precision": REVIEW_PRECISION_SQL,
+    "missed_offensive_names": MISSED_OFFENSIVE_NAMES_SQL,
+    "term_hit_counts": TERM_HIT_COUNTS_SQL,
+    "unused_terms": UNUSED_TERMS_SQL,
     "lexicon_version_diff": LEXICON_VERSION_DIFF_SQL,
     "screen_fields": SCREEN_FIELDS_SQL,
     "prepare_fields": PREPARE_FIELDS_SQL,

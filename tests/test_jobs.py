@@ -84,7 +84,7 @@ ALL_SQL = {**Q.SQL_BY_QUERY, **RS.SQL_BY_QUERY}
 def test_reference_sql(spark, sf01, name):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for table in ("person_lines", "name_changes", "name_reviews", "tagged_lines", "term_lines"):
+    for table in ("person_lines", "name_changes", "name_reviews", "tagged_lines", "term_lines", "part"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf01, table + '.parquet')}')")
     expected = sorted((tuple(_norm(v) for v in row) for row in con.sql(ALL_SQL[name]).fetchall()), key=repr)
     got = sorted((tuple(_norm(v) for v in row) for row in getattr(Q, name)(spark, sf01).collect()), key=repr)
