@@ -95,3 +95,32 @@ def test_history_intervals_match_direct_reading(spark, sf01):
     changes = spark.read.parquet(os.path.join(sf01, "name_changes.parquet"))
     got = sorted((tuple(r) for r in CH.name_history_intervals(changes).collect()), key=repr)
     assert got == _direct_intervals(changes.collect())
+
+
+def test_merge_matches_sequential_application(spark, sf01):
+    import os
+
+    from lexiscreen.plans import queries as Q
+    from lexiscreen.sources import records as R
+
+    lines = spark.read.parquet(os.path.join(sf01, "person_lines.parquet"))
+    recs = R.read_records(lines, keep=["src_file", "line_no", "landed_at"]).collect()
+    state = {}
+    best = {}
+    for r in recs:
+        if r.rec_key == "":
+            continue
+        order = (r.landed_at, r.src_file, r.line_no)
+        if r.rec_key not in best or order > best[r.rec_key]:
+            best[r.rec_key] = order
+            state[r.rec_key] = [r.first_name, r.last_name]
+    events = spark.read.parquet(os.path.join(sf01, "name_changes.parquet")).collect()
+    for e in sorted(events, key=lambda e: (e.changed_at, e.change_id)):
+        if e.op == "D":
+            state.pop(e.rec_key, None)
+        else:
+            rec = state.setdefault(e.rec_key, ["", ""])
+            rec[0 if e.field == "first" else 1] = e.new_value if e.new_value is not None else ""
+    expected = sorted((k, v[0], v[1]) for k, v in state.items())
+    got = sorted((r.rec_key, r.first_name, r.last_name) for r in Q.merged_names(spark, sf01).collect())
+    assert got == expected
