@@ -72,16 +72,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes
 
 @dataclass
 class Matcher:
-    """The expanded lexicon of one term list, ready for joins."""
+    """The expanded lexicon of one term list, ready for joins.
 
-    anchors: DataFrame        # anchor, exact, term, pattern, java
+    ``index`` maps a probe kind and a key to what a value holding that key
+    may hit: 'A' keys are pattern anchors (matched against word runs), 'O'
+    keys are disguised spellings (matched against tokens and the squashed
+    form) and 'L' keys are leet spellings (matched against tokens).
+    """
+
+    index: DataFrame          # probe, key, rule_no, term, pattern, java, exact
     scan: list[tuple]         # (term, pattern, form, literal, java) tried on every value
-    obfuscations: DataFrame   # variant, term
-    leets: DataFrame          # variant, term
 
     def unpersist(self) -> None:
-        for df in (self.anchors, self.obfuscations, self.leets):
-            df.unpersist()
+        self.index.unpersist()
 
 
 def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher:
@@ -115,26 +118,29 @@ def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher
         .select("term", "pattern", "java", F.inline(anchor_list))
         .groupBy("anchor", "term", "pattern", "java")
         .agg(F.max("exact").alias("exact"))
-        .cache()
+        .select(
+            F.lit("A").alias("probe"), F.col("anchor").alias("key"), F.lit(2).alias("rule_no"),
+            "term", "pattern", "java", "exact",
+        )
     )
     scan_rows = rows.filter(~indexed).select("term", "pattern", "form", "literal", "java")
     scan = [tuple(r) for r in scan_rows.orderBy("pattern", "term").collect()]
 
-    obf = (
-        X.obfuscation_set(lexicon)
-        .filter(~F.col("variant").rlike(r"\s"))
-        .select("variant", "term")
-        .distinct()
-        .cache()
-    )
-    leets = (
-        X.leet_variants(lexicon)
-        .filter(~F.col("variant").rlike(r"\s"))
-        .select("variant", "term")
+    def spellings(df: DataFrame, probe: str, rule_no: int) -> DataFrame:
+        # A spelling holding whitespace can never equal a token or a squashed value.
+        return df.filter(~F.col("variant").rlike(r"\s")).select(
+            F.lit(probe).alias("probe"), F.col("variant").alias("key"), F.lit(rule_no).alias("rule_no"), "term",
+            F.lit(None).cast("string").alias("pattern"), F.lit(None).cast("string").alias("java"),
+            F.lit(True).alias("exact"),
+        )
+
+    index = (
+        anchors.unionByName(spellings(X.obfuscation_set(lexicon), "O", 3))
+        .unionByName(spellings(X.leet_variants(lexicon), "L", 4))
         .distinct()
         .cache()
     )
-    return Matcher(sized_broadcast(anchors), scan, sized_broadcast(obf), sized_broadcast(leets))
+    return Matcher(sized_broadcast(index), scan)
 
 
 # --- Field preparation ------------------------------------------------------
@@ -187,87 +193,139 @@ def _scan_expr(scan: list[tuple], text: Column) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def pattern_hits(values: DataFrame, m: Matcher) -> DataFrame:
-    """Every (norm, src, term, pattern) where a pattern matches the norm or squashed form.
+def spread_values(values: DataFrame) -> DataFrame:
+    """Hash-partition distinct values over every core before the per-value rule work.
 
-    ``src`` is 0 for the lower-cased value and 1 for the squashed one.
+    The rules are CPU work on a table that is small in bytes; left alone,
+    adaptive execution would coalesce it into a handful of tasks.
     """
-    v = values.select("norm", T.squash(F.col("norm")).alias("squashed"))
-    runs = v.select(
-        "norm",
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("src"), F.col("norm").alias("text"), T.word_runs(F.col("norm")).alias("runs")),
-                F.struct(F.lit(1).alias("src"), F.col("squashed").alias("text"), T.word_runs(F.col("squashed")).alias("runs")),
-            )
-        ),
-    ).select("norm", "src", "text", F.explode(F.array_distinct("runs")).alias("anchor"))
-    cand = runs.join(m.anchors, "anchor")
-    confirmed = cand.filter(F.col("exact") | F.expr("regexp_like(text, java)")).select(
-        "norm", "src", "term", "pattern"
-    )
-    scanned = v.select(
-        "norm",
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("src"), _scan_expr(m.scan, F.col("norm")).alias("hits")),
-                F.struct(F.lit(1).alias("src"), _scan_expr(m.scan, F.col("squashed")).alias("hits")),
-            )
-        ),
-    ).select("norm", "src", F.explode("hits").alias("h")).select(
-        "norm", "src", F.col("h.term").alias("term"), F.col("h.pattern").alias("pattern")
-    )
-    return confirmed.unionByName(scanned).distinct()
+    n = max(values.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    return values.repartition(n, "norm")
 
 
-def obfuscation_hits(values: DataFrame, m: Matcher) -> DataFrame:
-    """(norm, term, matched): a token or the squashed form equals a disguised spelling."""
+def value_ids(values: DataFrame) -> DataFrame:
+    """Distinct values (column ``norm``) with a compact id ``vid``, stored so the ids stay fixed.
+
+    Exploded words and lexicon joins carry only the id, never the value: a
+    long text exploded into thousands of words would otherwise be copied into
+    every one of those rows.
+    """
+    return materialize(spread_values(values.select("norm")).withColumn("vid", F.monotonically_increasing_id()))
+
+
+_PROBE = "array<struct<probe:string,src:int,key:string>>"
+
+
+def _probes(vals: DataFrame) -> DataFrame:
+    """(vid, probe, src, key): the words of each value that the lexicon index is probed with.
+
+    'A': ASCII word runs of the lower-cased value (src 0) and of its squashed
+    form (src 1); 'O': tokens and the squashed form, for values of three or
+    more characters; 'L': tokens, for values of five or more characters.
+    """
     norm = F.col("norm")
-    words = F.array_distinct(F.array_append(T.tokens(norm), T.squash(norm)))
-    cand = values.filter(F.length(norm) >= T.OBFUSCATION_MIN_LEN).select("norm", F.explode(words).alias("variant"))
-    return cand.join(m.obfuscations, "variant").select(
-        "norm", "term", F.col("variant").alias("matched")
+    squashed = T.squash(norm)
+    toks = T.tokens(norm)
+
+    def tag(arr: Column, probe: str, src: int) -> Column:
+        return F.transform(
+            F.array_distinct(arr),
+            lambda k: F.struct(F.lit(probe).alias("probe"), F.lit(src).alias("src"), k.alias("key")),
+        )
+
+    empty = F.array().cast(_PROBE)
+    probes = F.concat(
+        tag(T.word_runs(norm), "A", 0),
+        tag(T.word_runs(squashed), "A", 1),
+        F.when(F.length(norm) >= T.OBFUSCATION_MIN_LEN, tag(F.array_append(toks, squashed), "O", 0)).otherwise(empty),
+        F.when(F.length(norm) >= T.LEET_MIN_FIELD, tag(toks, "L", 0)).otherwise(empty),
     )
+    return vals.select("vid", F.inline(probes))
 
 
-def leet_hits(values: DataFrame, m: Matcher) -> DataFrame:
-    """(norm, term, matched): a token equals a leet spelling; the field has five or more characters."""
-    norm = F.col("norm")
-    cand = values.filter(F.length(norm) >= T.LEET_MIN_FIELD).select(
-        "norm", F.explode(F.array_distinct(T.tokens(norm))).alias("variant")
+def value_hits(vals: DataFrame, m: Matcher) -> DataFrame:
+    """Every hit of every rule on ``vals`` (from :func:`value_ids`): (vid, rule_no, src, term, detail).
+
+    ``detail`` is the pattern for the pattern rule and the equal word for the
+    spelling rules; ``src`` is 0 for the lower-cased value, 1 for the squashed
+    form. Index candidates that are not exact are confirmed with their regular
+    expression against the value's text, fetched by id for those few only.
+    """
+    # One probe pass; its candidates are stored and both uses below read them.
+    cand = materialize(
+        _probes(vals).join(m.index, ["probe", "key"]).select(
+            "vid", "rule_no", "src", "term", "exact", "java",
+            F.when(F.col("rule_no") == 2, F.col("pattern")).otherwise(F.col("key")).alias("detail"),
+        )
+    )
+    direct = cand.filter(F.col("exact")).select("vid", "rule_no", "src", "term", "detail")
+    pending = sized_broadcast(
+        cand.filter(~F.col("exact")).select("vid", "src", "term", F.col("detail").alias("pattern"), "java").distinct()
+    )
+    text = F.when(F.col("src") == 0, F.col("norm")).otherwise(T.squash(F.col("norm")))
+    confirmed = (
+        vals.join(pending, "vid")
+        .withColumn("text", text)
+        .filter(F.expr("regexp_like(text, java)"))
+        .select("vid", F.lit(2).alias("rule_no"), "src", "term", F.col("pattern").alias("detail"))
     )
-    return cand.join(m.leets, "variant").select(
-        "norm", "term", F.col("variant").alias("matched")
+    scanned = (
+        vals.select(
+            "vid",
+            F.inline(
+                F.array(
+                    F.struct(F.lit(0).alias("src"), _scan_expr(m.scan, F.col("norm")).alias("hits")),
+                    F.struct(F.lit(1).alias("src"), _scan_expr(m.scan, T.squash(F.col("norm"))).alias("hits")),
+                )
+            ),
+        )
+        .select("vid", "src", F.explode("hits").alias("h"))
+        .select("vid", F.lit(2).alias("rule_no"), "src", F.col("h.term").alias("term"), F.col("h.pattern").alias("detail"))
+    )
+    symbols = vals.filter(T.symbols_only(F.col("norm"))).select(
+        "vid", F.lit(1).alias("rule_no"), F.lit(0).alias("src"),
+        F.lit(None).cast("string").alias("term"), F.lit(None).cast("string").alias("detail"),
     )
+    return direct.unionByName(confirmed).unionByName(scanned).unionByName(symbols)
 
 
-def spread_values(values: DataFrame) -> DataFrame:
-    """Hash-partition distinct values over every core before the per-value rule work.
+def _with_norm(vals: DataFrame, per_vid: DataFrame) -> DataFrame:
+    """Attach the value to per-id rows; the rows are stored, measured and broadcast when small."""
+    return vals.select("vid", "norm").join(sized_broadcast(materialize(per_vid)), "vid").drop("vid")
 
-    The rules are CPU work on a table that is small in bytes; left alone,
-    adaptive execution would coalesce it into a handful of tasks.
-    """
-    n = max(values.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    return values.repartition(n, "norm")
 
+def pattern_hits(values: DataFrame, m: Matcher) -> DataFrame:
+    """Every (norm, src, term, pattern) where a pattern matches the value or its squashed form."""
+    vals = value_ids(values)
+    hits = value_hits(vals, m).filter(F.col("rule_no") == 2).select(
+        "vid", "src", "term", F.col("detail").alias("pattern")
+    ).distinct()
+    return _with_norm(vals, hits)
 
-def symbols_only_hits(values: DataFrame) -> DataFrame:
-    return values.filter(T.symbols_only(F.col("norm"))).select("norm")
 
+def obfuscation_hits(values: DataFrame, m: Matcher) -> DataFrame:
+    """(norm, term, matched): a token or the squashed form equals a disguised spelling."""
+    vals = value_ids(values)
+    hits = value_hits(vals, m).filter(F.col("rule_no") == 3).select("vid", "term", F.col("detail").alias("matched"))
+    return _with_norm(vals, hits.distinct())
 
-def rule_hits(values: DataFrame, m: Matcher) -> DataFrame:
-    """All hits of all four rules: (norm, rule_no, src, detail).
 
-    ``detail`` is the pattern for the pattern rule and the matched word for the
-    two lookup rules; ``src`` orders the pattern rule's lower-cased form first.
-    """
-    d1 = symbols_only_hits(values).select(
-        "norm", F.lit(1).alias("rule_no"), F.lit(0).alias("src"), F.lit(None).cast("string").alias("detail")
-    )
-    d2 = pattern_hits(values, m).select("norm", F.lit(2).alias("rule_no"), "src", F.col("pattern").alias("detail"))
-    d3 = obfuscation_hits(values, m).select("norm", F.lit(3).alias("rule_no"), F.lit(0).alias("src"), F.col("matched").alias("detail"))
-    d4 = leet_hits(values, m).select("norm", F.lit(4).alias("rule_no"), F.lit(0).alias("src"), F.col("matched").alias("detail"))
-    return d1.unionByName(d2).unionByName(d3).unionByName(d4)
+def leet_hits(values: DataFrame, m: Matcher) -> DataFrame:
+    """(norm, term, matched): a token equals a leet spelling; the value has five or more characters."""
+    vals = value_ids(values)
+    hits = value_hits(vals, m).filter(F.col("rule_no") == 4).select("vid", "term", F.col("detail").alias("matched"))
+    return _with_norm(vals, hits.distinct())
+
+
+def term_hits(values: DataFrame, m: Matcher) -> DataFrame:
+    """(norm, term) for every term one of whose expansions hits the value (spelling rules and patterns)."""
+    vals = value_ids(values)
+    hits = value_hits(vals, m).filter(F.col("rule_no") >= 2).select("vid", "term").distinct()
+    return _with_norm(vals, hits)
+
+
+def symbols_only_hits(values: DataFrame) -> DataFrame:
+    return values.filter(T.symbols_only(F.col("norm"))).select("norm")
 
 
 def screen_values(values: DataFrame, m: Matcher) -> DataFrame:
@@ -276,13 +334,13 @@ def screen_values(values: DataFrame, m: Matcher) -> DataFrame:
     Columns: norm, reason, pattern, matched_on, matched, rules (sorted rule numbers).
     Values no rule hits are absent.
     """
-    hits = rule_hits(spread_values(values), m)
-    agg = hits.groupBy("norm").agg(
+    vals = value_ids(values)
+    agg = value_hits(vals, m).groupBy("vid").agg(
         F.min(F.struct("rule_no", "src", "detail")).alias("w"),
         F.array_sort(F.collect_set("rule_no")).alias("rules"),
     )
     rule_no = F.col("w.rule_no")
-    return agg.select(
+    return _with_norm(vals, agg).select(
         "norm",
         _rule_label(rule_no).alias("reason"),
         F.when(rule_no == 2, F.col("w.detail")).alias("pattern"),

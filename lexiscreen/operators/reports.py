@@ -159,12 +159,9 @@ def rule_overlap_counts(fields: DataFrame, hits: DataFrame) -> DataFrame:
 
 def term_hit_counts(fields: DataFrame, values: DataFrame, m: D.Matcher, terms: DataFrame) -> DataFrame:
     """Per term, how many name fields and distinct lines any of its expansions catches."""
-    p = D.pattern_hits(values, m).select("norm", "term")
-    o = D.obfuscation_hits(values, m).select("norm", "term")
-    lt = D.leet_hits(values, m).select("norm", "term")
     # The (value, term) hits are few next to the fields: stored, measured and
     # broadcast when small, so the fields are not shuffled for the join.
-    pairs = D.sized_broadcast(D.materialize(p.unionByName(o).unionByName(lt).distinct()))
+    pairs = D.sized_broadcast(D.materialize(D.term_hits(values, m)))
     hit_fields = fields.select("src_file", "line_no", "norm").join(pairs, "norm")
     per_line = hit_fields.groupBy("term", "src_file", "line_no").agg(F.count(F.lit(1)).alias("c"))
     per_term = per_line.groupBy("term").agg(
