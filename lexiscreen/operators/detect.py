@@ -1,19 +1,24 @@
 """The four screening rules and record-level screening.
 
 Names repeat heavily, so the rules run once per distinct lower-cased value
-(``norm``) and the hits are joined back to the records. The expanded lexicon
-reaches the executors as small join tables:
-
-* The pattern rule is indexed by *anchors*. In a whole-word pattern every ASCII
-  word run of its literal text is a maximal word run of any text it matches,
-  so exploding a value's word runs and equi-joining them with the anchors finds
-  every candidate (value, pattern) pair; a regular expression then confirms the
-  candidates that need it. Wildcards around literal text become substring tests
-  and the few remaining live regular expressions are tried on every value.
-* The obfuscation and leet rules are equality lookups of tokens.
+(``norm``) and the hits are joined back to the records.
+
+* Each distinct value gets a compact id in a stored table. Its words are
+  exploded carrying only that id, so a long text is never copied into every
+  one of its words' rows.
+* All word lookups go through one broadcast join with a lexicon index. Pattern
+  anchors are probed with ASCII word runs: in a whole-word pattern every word
+  run of its literal text is a maximal word run of any text it matches, so
+  this finds every candidate pattern. Disguised and leet spellings are probed
+  with tokens (and the squashed form). Candidates whose anchor does not settle
+  the match are confirmed with their regular expression, fetching the text by
+  id for those few only.
+* Wildcards around literal text are substring tests, and the few live regular
+  expressions that cannot be indexed are tried on every value.
 
 Nothing here collects records; only the short list of patterns that cannot be
-indexed is turned into a literal expression.
+indexed is turned into a literal expression. Tables that are joined back to
+larger ones are stored, measured and broadcast only within fixed bounds.
 """
 
 from __future__ import annotations
