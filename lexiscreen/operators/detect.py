@@ -23,6 +23,7 @@ larger ones are stored, measured and broadcast only within fixed bounds.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -50,11 +51,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
-    there, so a lost executor does not force the upstream work again;
-    otherwise they are persisted to memory and disk.
+    there as a Parquet table in one job and read back, so a lost executor
+    does not force the upstream work again. Without one they are persisted
+    to memory and disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        path = f"{folder}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
