@@ -4,7 +4,8 @@ Links are found with equi-joins on edit keys instead of comparing pairs: each
 value emits every one-deletion and every neighbour-swap spelling of itself,
 and a link exists where such a spelling equals another value. Families are the
 connected components of the links, found by iterated minimum-label
-propagation; the lineage is cut every round with a reliable checkpoint.
+propagation; the lineage is cut every round by writing the labels to the
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
+from lexiscreen.operators.detect import materialize
 
 def edit_links(values: DataFrame) -> DataFrame:
     """Undirected links (a, b), a < b, between distinct values one deletion or one swap apart."""
@@ -37,17 +39,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rounds run until no label changes, which takes at most the component
     diameter; each round is one join and one aggregation over the links.
     """
-    edges = links.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-        links.select(F.col("b").alias("x"), F.col("a").alias("y"))
-    ).checkpoint()
-    labels = edges.groupBy("x").agg(F.least(F.min("y"), F.first("x")).alias("label")).withColumnRenamed("x", "node")
-    labels = labels.select("node", F.least(F.col("label"), F.col("node")).alias("label")).checkpoint()
+    edges = materialize(
+        links.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
+            links.select(F.col("b").alias("x"), F.col("a").alias("y"))
+        )
+    )
+    labels = edges.groupBy("x").agg(F.min("y").alias("label")).withColumnRenamed("x", "node")
+    labels = materialize(labels.select("node", F.least(F.col("label"), F.col("node")).alias("label")))
     while True:
         spread = edges.join(labels.withColumnRenamed("node", "y"), "y").groupBy("x").agg(F.min("label").alias("nl"))
-        new = labels.join(spread.withColumnRenamed("x", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint()
+        new = materialize(
+            labels.join(spread.withColumnRenamed("x", "node"), "node", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+                (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
+            )
+        )
         labels = new.select("node", "label")
         if new.filter(F.col("changed")).limit(1).count() == 0:
             break
