@@ -135,55 +135,97 @@ def alert_on_changes_stream(
     return _run(writer, available_now)
 
 
+STATE_BUCKETS = 64
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace only the buckets present in ``rows`` (dynamic partition overwrite)."""
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def merge_changes_stream(
     spark: SparkSession, source: str, start: DataFrame, m: D.Matcher, state_dir: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, buckets: int = STATE_BUCKETS,
 ):
     """Upsert each batch of name changes into the verdict table keyed by rec_key.
 
-    ``state_dir`` holds versions of the per-key summary (latest delete, latest
-    set per field) and of the verdict table, one version per batch id, plus a
-    log of finished versions. A batch reads the last finished version, folds in
-    its events for the keys it touches, re-screens those keys and writes the
-    next version; untouched keys are carried over unchanged.
+    ``state_dir`` holds two tables bucketed by a hash of the key: the per-key
+    summary (latest delete, latest set per field, with its change time) and
+    the verdict table. A batch reads only the buckets its keys fall in, folds
+    its events into their summaries, re-screens those keys and stages the new
+    content of just those buckets under its batch id, marked complete; then it
+    overwrites those buckets from the stage. Other buckets are not touched.
+    The fold is a maximum over events, so late events never undo later ones,
+    and a replayed batch republishes its complete stage.
     """
-    summary_root = f"{state_dir}/summary"
-    verdict_root = f"{state_dir}/verdicts"
-    log = f"{state_dir}/versions"
+    summary_path = f"{state_dir}/summary"
+    verdict_path = f"{state_dir}/verdicts"
+    ready = f"{state_dir}/initialized"
+
+    def screen(summary: DataFrame) -> DataFrame:
+        names = CH.current_names(summary)
+        return D.screen_fields(names, R.NAME_FIELDS, m).select(
+            "rec_key", "first_name", "last_name", "flag", "field", "reason", _bucket("rec_key", buckets).alias("bucket")
+        )
 
-    def last_version(before: int) -> int | None:
+    def initialized() -> bool:
         try:
-            done = spark.read.parquet(log).filter(F.col("version") < before)
+            spark.read.parquet(ready)
+            return True
         except Exception:
-            return None
-        row = done.agg(F.max("version")).first()
-        return row[0] if row else None
+            return False
+
+    if not initialized():
+        first = D.materialize(CH.change_summary(start, start.limit(0).select(
+            F.lit(None).cast("bigint").alias("change_id"), "rec_key", F.lit(None).cast("string").alias("field"),
+            F.lit(None).cast("string").alias("new_value"), F.lit(None).cast("string").alias("op"),
+            F.lit(None).cast("timestamp").alias("changed_at"),
+        )).withColumn("bucket", _bucket("rec_key", buckets)))
+        first.write.mode("overwrite").partitionBy("bucket").parquet(summary_path)
+        screen(spark.read.parquet(summary_path)).write.mode("overwrite").partitionBy("bucket").parquet(verdict_path)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(ready)
+
+    def exists(path: str) -> bool:
+        try:
+            spark.read.parquet(path)
+            return True
+        except Exception:
+            return False
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = last_version(batch_id)
-        if prev is None:
-            base_summary = CH.as_summary_rows(CH.change_summary(start, batch.limit(0)))
-            base_verdicts = None
-        else:
-            base_summary = CH.as_summary_rows(spark.read.parquet(f"{summary_root}/version={prev}"))
-            base_verdicts = spark.read.parquet(f"{verdict_root}/version={prev}")
-        events = CH.change_summary(None, batch)
-        touched = events.select("rec_key").distinct()
-        merged = CH.summarize(base_summary.unionByName(CH.as_summary_rows(events)))
-        merged.write.mode("overwrite").parquet(f"{summary_root}/version={batch_id}")
-        summary = spark.read.parquet(f"{summary_root}/version={batch_id}")
-        if base_verdicts is None:
-            changed_names = CH.current_names(summary)
-            kept = None
-        else:
-            changed_names = CH.current_names(summary.join(touched, "rec_key", "left_semi"))
-            kept = base_verdicts.join(touched, "rec_key", "left_anti")
-        screened = D.screen_fields(changed_names, R.NAME_FIELDS, m).select(
-            "rec_key", "first_name", "last_name", "flag", "field", "reason"
-        )
-        table = screened if kept is None else kept.unionByName(screened)
-        table.write.mode("overwrite").parquet(f"{verdict_root}/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(log)
+        stage = f"{state_dir}/staging/batch_id={batch_id}"
+        if not exists(f"{stage}/complete"):
+            events = D.materialize(CH.change_summary(None, batch).withColumn("bucket", _bucket("rec_key", buckets)))
+            touched = events.select("bucket").distinct()
+            keys = events.select("rec_key")
+            current = spark.read.parquet(summary_path).join(F.broadcast(touched), "bucket", "left_semi")
+            merged = CH.summarize(
+                CH.as_summary_rows(current.drop("bucket")).unionByName(CH.as_summary_rows(events.drop("bucket")))
+            ).withColumn("bucket", _bucket("rec_key", buckets))
+            merged.write.mode("overwrite").parquet(f"{stage}/summary")
+            staged = spark.read.parquet(f"{stage}/summary")
+            # Verdicts of untouched keys in these buckets are kept; touched keys are screened again.
+            kept = (
+                spark.read.parquet(verdict_path)
+                .join(F.broadcast(touched), "bucket", "left_semi")
+                .join(keys, "rec_key", "left_anti")
+            )
+            fresh = screen(staged.join(keys, "rec_key", "left_semi").drop("bucket"))
+            kept.unionByName(fresh).write.mode("overwrite").parquet(f"{stage}/verdicts")
+            spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{stage}/complete")
+        # Publishing replaces whole buckets from a complete stage, so a replay
+        # after a failure part-way through publishing simply publishes again.
+        _overwrite_buckets(spark, spark.read.parquet(f"{stage}/summary"), summary_path)
+        _overwrite_buckets(spark, spark.read.parquet(f"{stage}/verdicts"), verdict_path)
 
     changes = _source(spark, source, CHANGE_SCHEMA, max_files)
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -191,6 +233,5 @@ def merge_changes_stream(
 
 
 def current_verdict_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The latest finished version of the streamed verdict table."""
-    v = spark.read.parquet(f"{state_dir}/versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{state_dir}/verdicts/version={v}")
+    """The streamed verdict table as it stands."""
+    return spark.read.parquet(f"{state_dir}/verdicts").drop("bucket")

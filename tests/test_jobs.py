@@ -96,3 +96,20 @@ def _norm(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
+
+
+def test_stream_merge_across_restarts_equals_batch(spark, sf01, scratch):
+    from lexiscreen.operators import changes as CH
+
+    changes = C.table(spark, sf01, "name_changes")
+    cut = changes.approxQuantile("change_id", [0.5], 0.0)[0]
+    src = f"{scratch}/changes"
+    changes.filter(F.col("change_id") <= cut).write.parquet(f"{src}/part=a")
+    start = CH.start_state(C.table(spark, sf01, "person_lines"))
+    m = C.term_matcher(spark, sf01)
+    S.merge_changes_stream(spark, src, start, m, f"{scratch}/state", f"{scratch}/cp")
+    changes.filter(F.col("change_id") > cut).write.parquet(f"{src}/part=b")
+    S.merge_changes_stream(spark, src, start, m, f"{scratch}/state", f"{scratch}/cp")
+    S.merge_changes_stream(spark, src, start, m, f"{scratch}/state", f"{scratch}/cp")
+    streamed = S.current_verdict_table(spark, f"{scratch}/state")
+    assert _rows(streamed) == _rows(Q.merge_name_changes(spark, sf01))
