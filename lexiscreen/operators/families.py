@@ -3,8 +3,8 @@
 Links are found with equi-joins on edit keys instead of comparing pairs: each
 value emits every one-deletion and every neighbour-swap spelling of itself,
 and a link exists where such a spelling equals another value. Families are the
-connected components of the links, found by iterated minimum-label
-propagation; the lineage is cut every round by writing the labels to the
+connected components of the links, found by minimum-label propagation with
+pointer jumping; the lineage is cut every round by writing the labels to the
 checkpoint folder.
 """
 
@@ -36,8 +36,12 @@ def edit_links(values: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, family) with family the smallest node of its component.
 
-    Rounds run until no label changes, which takes at most the component
-    diameter; each round is one join and one aggregation over the links.
+    Each round spreads the smallest label over every link, then lets every
+    node take its label's own label (pointer jumping), which shortens label
+    chains geometrically. A label is always a node of the same component and
+    never larger than the node, so at the fixed point every component carries
+    its smallest node. Each round is two joins and one aggregation, written to
+    the checkpoint folder.
     """
     edges = materialize(
         links.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
@@ -48,14 +52,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = materialize(labels.select("node", F.least(F.col("label"), F.col("node")).alias("label")))
     while True:
         spread = edges.join(labels.withColumnRenamed("node", "y"), "y").groupBy("x").agg(F.min("label").alias("nl"))
+        stepped = labels.join(spread.withColumnRenamed("x", "node"), "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("step")
+        )
+        parent = stepped.select(F.col("node").alias("step"), F.col("step").alias("parent_step"))
         new = materialize(
-            labels.join(spread.withColumnRenamed("x", "node"), "node", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
+            stepped.join(parent, "step", "left").select(
+                "node", "label",
+                F.least(F.col("step"), F.coalesce(F.col("parent_step"), F.col("step"))).alias("next"),
             )
         )
-        labels = new.select("node", "label")
-        if new.filter(F.col("changed")).limit(1).count() == 0:
+        labels = new.select("node", F.col("next").alias("label"))
+        if new.filter(F.col("next") < F.col("label")).limit(1).count() == 0:
             break
     return labels.select(F.col("node"), F.col("label").alias("family"))
 

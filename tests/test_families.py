@@ -48,3 +48,12 @@ def test_families_match_direct_reading(spark, sf01):
     values = [r.norm for r in Q.prepare_fields(spark, sf01).select("norm").distinct().collect()]
     got = sorted(tuple(r) for r in Q.variant_families(spark, sf01).collect())
     assert got == _direct(values)
+
+
+def test_long_chain(spark):
+    # Made-up spellings: every prefix of one word, a chain of single deletions, plus a separate pair.
+    word = "abcdefghijklmnopqrstuvwxyzabcd"
+    vals = [word[:i] for i in range(1, len(word) + 1)] + ["zzq", "zq"]
+    df = spark.createDataFrame([(v,) for v in vals], "norm string")
+    got = sorted(tuple(r) for r in FAM.variant_families(df).collect())
+    assert got == _direct(vals)
