@@ -113,3 +113,16 @@ def test_stream_merge_across_restarts_equals_batch(spark, sf01, scratch):
     S.merge_changes_stream(spark, src, start, m, f"{scratch}/state", f"{scratch}/cp")
     streamed = S.current_verdict_table(spark, f"{scratch}/state")
     assert _rows(streamed) == _rows(Q.merge_name_changes(spark, sf01))
+
+
+def test_failed_run_reports_its_step(spark, sf001, scratch):
+    import json
+
+    m = C.term_matcher(spark, sf001)
+    # Lines without a text column: the screening step cannot run.
+    broken = spark.createDataFrame([("f", 1)], "src_file string, line_no bigint")
+    with pytest.raises(Exception):
+        DL.screen_delivery_job(spark, broken, m, scratch, "2025-04")
+    report = json.loads(spark.read.text(f"{scratch}/report").first()[0])
+    assert report["outcome"] == "failed"
+    assert report["failed_step"] == "screen"
