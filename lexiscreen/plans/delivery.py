@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscreen.operators import detect as D
-from lexiscreen.plans import context as C
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
 

@@ -1,4 +1,3 @@
-import os
 
 from lexiscreen.operators import families as FAM
 
