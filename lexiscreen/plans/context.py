@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexiscreen import __version__
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.sources import lexicon as LX
@@ -39,7 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(shared_dir(spark), "lexiscreen", *parts)
+    """A folder under the shared folder, per library version, so outputs of different versions never mix."""
+    return os.path.join(shared_dir(spark), "lexiscreen", f"v{__version__}", *parts)
 
 
 def data_output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
