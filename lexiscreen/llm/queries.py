@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lexiscreen.llm.bpe import decode_ids, encode_texts
 from lexiscreen.llm.packing import pack
+from lexiscreen.llm.quality import quality_report
+from lexiscreen.llm.sharding import shard_documents
 from lexiscreen.llm.token_files import read_ids, write_ids
 from lexiscreen.storage import new_folder, table
 
@@ -17,6 +19,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 equal shards, and its shard if there were 25."""
+    return shard_documents(table(spark, data_dir, "documents"), shards=24).withColumn("law", F.lit("key"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and the verdict of the quality rules."""
+    return quality_report(table(spark, data_dir, "documents"))
+
+
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in windows of 1024, with the checksum of each piece's ids."""
     return pack(table(spark, data_dir, "documents"), tokenizer_file(), capacity=1024, end_id=0).drop("ids")
