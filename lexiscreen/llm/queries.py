@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscreen.llm.bpe import decode_ids, encode_texts
+from lexiscreen.llm.near_copies import near_copy_groups
 from lexiscreen.llm.packing import pack
 from lexiscreen.llm.quality import quality_report
 from lexiscreen.llm.sharding import shard_documents
@@ -19,6 +20,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the smallest id among its near copies."""
+    groups = near_copy_groups(table(spark, data_dir, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 equal shards, and its shard if there were 25."""
     return shard_documents(table(spark, data_dir, "documents"), shards=24).withColumn("law", F.lit("key"))
