@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscreen.llm.bpe import decode_ids, encode_texts
+from lexiscreen.llm.language import language_of, train_language_model
 from lexiscreen.llm.near_copies import near_copy_groups
 from lexiscreen.llm.packing import pack
 from lexiscreen.llm.quality import quality_report
@@ -20,6 +21,15 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of the documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_language_model(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near copies."""
     groups = near_copy_groups(table(spark, data_dir, "documents"), shingle=4, distance=4)
