@@ -11,6 +11,7 @@ from lexiscreen.llm.bpe import decode_ids, encode_texts
 from lexiscreen.llm.language import language_of, train_language_model
 from lexiscreen.llm.near_copies import near_copy_groups
 from lexiscreen.llm.packing import pack
+from lexiscreen.llm.phrases import compare_with_edits
 from lexiscreen.llm.quality import quality_report
 from lexiscreen.llm.sharding import shard_documents
 from lexiscreen.llm.token_files import read_ids, write_ids
@@ -41,6 +42,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(table(spark, data_dir, "documents"), shards=24).withColumn("law", F.lit("key"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's phrase fingerprint, compared with that of an edited form and of the next document."""
+    found = compare_with_edits(table(spark, data_dir, "documents"))
+    digests = ["edited_sha256", "fingerprint", "edited_fingerprint"]
+    return found.withColumns({c: F.lower(F.hex(c)) for c in digests})
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and the verdict of the quality rules."""
     return quality_report(table(spark, data_dir, "documents"))
