@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lexiscreen.storage import store
 
 MINIMA = 128
-_MIX = np.random.default_rng(17).integers(1, 1 << 63, (2, MINIMA, 1), np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+#: Odd factors, one for each hash function.
+_FACTORS = np.random.default_rng(17).integers(0, 1 << 31, (MINIMA, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 MASK = (1 << 61) - 1
 
 
@@ -45,15 +46,13 @@ class Phrases:
         return Phrases(set(self.seen), self.current)
 
     def fingerprint(self) -> bytes:
-        """The low byte of the least phrase hash under each hash function."""
-        least = np.full(MINIMA, np.iinfo(np.uint64).max, np.uint64)
-        hashes = np.fromiter(self.seen, np.uint64, len(self.seen))
-        hashes ^= hashes >> np.uint64(29)
-        for a in range(0, len(hashes), 4096):
-            mixed = hashes[a : a + 4096] * _MIX[0]
-            mixed ^= mixed >> np.uint64(32)
-            least = np.minimum(least, (mixed * _MIX[1]).min(1))
-        return (least >> np.uint64(7)).astype(np.uint8).tobytes()
+        """One byte of the least phrase hash under each hash function."""
+        least = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+        hashes = np.fromiter(self.seen, np.uint64, len(self.seen)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+        for a in range(0, len(hashes), 2048):
+            least = np.minimum(least, (hashes[a : a + 2048] * _FACTORS).min(1))
+        return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
