@@ -12,7 +12,8 @@ from lexiscreen.llm.language import language_of, train_language_model
 from lexiscreen.llm.near_copies import near_copy_groups
 from lexiscreen.llm.packing import pack
 from lexiscreen.llm.phrases import compare_with_edits
-from lexiscreen.llm.quality import quality_report
+from lexiscreen.llm.quality import quality_report, split_words
+from lexiscreen.llm.repeats import remove_repeats
 from lexiscreen.llm.sharding import shard_documents
 from lexiscreen.llm.token_files import read_ids, write_ids
 from lexiscreen.storage import new_folder, table
@@ -37,6 +38,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur elsewhere, as a digest of the words left."""
+    cleaned = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), min_words=35)
+    words = F.array_join(split_words(F.coalesce("text", F.lit(""))), " ")
+    return cleaned.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 equal shards, and its shard if there were 25."""
     return shard_documents(table(spark, data_dir, "documents"), shards=24).withColumn("law", F.lit("key"))
