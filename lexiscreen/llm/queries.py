@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexiscreen.llm.bpe import decode_ids, encode_texts
 from lexiscreen.llm.language import language_of, train_language_model
 from lexiscreen.llm.near_copies import near_copy_groups
+from lexiscreen.llm.ngrams import score_texts, train
 from lexiscreen.llm.packing import pack
 from lexiscreen.llm.phrases import compare_with_edits
 from lexiscreen.llm.quality import quality_report, split_words
@@ -57,6 +58,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({c: F.lower(F.hex(c)) for c in digests})
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a bigram model of nine tenths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = train(docs.filter("not held_out"), order=2)
+    return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and the verdict of the quality rules."""
     return quality_report(table(spark, data_dir, "documents"))
