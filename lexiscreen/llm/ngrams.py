@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,17 @@ def share(steps: np.ndarray) -> np.ndarray:
 
 def shares(table: KeyTable, keys: np.ndarray, absent: float) -> np.ndarray:
     """The share that the table holds for each key."""
-    distinct, which = np.unique(keys, return_inverse=True)
+    which, distinct = pd.factorize(keys)
     number = table.find(distinct)
     return np.where(number >= 0, share(table.values(number, "<i8", 0)), absent)[which]
 
 
+def numbers(table: KeyTable, keys: np.ndarray) -> np.ndarray:
+    """The number of each key in the table, or -1; every distinct key is looked up once."""
+    which, distinct = pd.factorize(keys)
+    return table.find(distinct)[which]
+
+
 def write_table(rows: DataFrame, folder: str, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> KeyTable:
     """Write distinct ``key`` and ``count`` rows to files of rising keys, with ``value(keys, counts)`` beside each."""
 
@@ -88,30 +95,31 @@ class NgramModel:
     levels: list[KeyTable]
     left: list[KeyTable]
 
-    def nodes(self, hashes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level after the first, every token's context node and key (-1 where there is none)."""
-        first = np.zeros(len(hashes), bool)
+    def nodes(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level after the first and one more, the context node and the key of every token (-1: none).
+
+        ``words`` are the tokens' numbers in ``self.words``.
+        """
+        first = np.zeros(len(words), bool)
         first[np.cumsum(lengths)[:-1]] = True
         first[:1] = True
-        distinct, which = np.unique(hashes, return_inverse=True)
-        words = node = self.words.find(distinct)[which]
+        node = words
         for level in [*self.levels, None]:
             context = np.concatenate([[-1], node[:-1]])
             context[first] = -1
             key = np.where((context >= 0) & (words >= 0), context * len(self.words) + words, -1)
             yield context, key
             if level is not None:
-                distinct, which = np.unique(key, return_inverse=True)
-                node = level.find(distinct)[which]
+                node = numbers(level, key)
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and the log10 probability by word counts alone and by the whole model, of each text."""
         hashes, lengths = token_hashes(texts)
         text = np.repeat(np.arange(len(texts)), lengths)
-        distinct, which = np.unique(hashes, return_inverse=True)
-        count = self.words.values(self.words.find(distinct), "<i8", 0)[which]
+        words = numbers(self.words, hashes)
+        count = self.words.values(words, "<i8", 0)
         base = chance = (count + ADDED) / (self.tokens + ADDED * (len(self.words) + 1))
-        for (context, key), level, left in zip(self.nodes(hashes, lengths), self.levels, self.left):
+        for level, left, (context, key) in zip(self.levels, self.left, self.nodes(words, lengths)):
             chance = chance * shares(left, context, absent=1.0) + shares(level, key, absent=0.0)
         total = lambda x: np.bincount(text, x, len(texts))
         return {"n_tokens": lengths, "n_known": total(count > 0).astype(np.int64), "base_score": total(np.log10(base)), "score": total(np.log10(np.minimum(chance, 1.0)))}
@@ -140,7 +148,8 @@ def train(docs: DataFrame, order: int = 2) -> NgramModel:
     for _ in range(order - 1):
 
         def keys(texts: list[str], model: NgramModel = model, contexts: KeyTable = contexts) -> np.ndarray:
-            *_, (context, key) = model.nodes(*token_hashes(texts))
+            hashes, lengths = token_hashes(texts)
+            *_, (context, key) = model.nodes(numbers(model.words, hashes), lengths)
             key = key[key >= 0]
             context, word = np.divmod(key, max(1, len(model.words)))
             # An n-gram can't come more often than its context or its last word.
