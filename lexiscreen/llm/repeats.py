@@ -20,6 +20,7 @@ segment with a count of a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,15 @@ from lexiscreen.storage import store
 #: Windows that may share an anchor at most, so that a bit for each fits beside a position.
 REACH = 28
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 SHIFT = np.uint64(31)
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
+@lru_cache(maxsize=64)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base``, modulo 2 ** 64."""
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
@@ -46,14 +50,15 @@ class Segments:
     """The anchors of one text and the runs of windows that share them."""
 
     def __init__(self, text: str | None, min_words: int):
-        words = [xxh64_intdigest(w) for w in (text or "").encode().split()]  # for bytes, split knows ASCII spaces only
+        words = list(map(xxh64_intdigest, (text or "").encode().split()))  # for bytes, split knows ASCII spaces only
         self.min_words, count = min_words, len(words) - min_words + 1
         if count < 1:
             self.anchors = self.hashes = np.zeros(0, np.int64)
             self.starts = self.sizes = np.zeros(0, np.int64)
             return
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array(words, np.uint64) * powers(FACTOR, len(words)))])
-        self.back = powers(pow(FACTOR, -1, 1 << 64), len(words) + 1)
+        bits = len(words).bit_length()
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array(words, np.uint64) * powers(FACTOR, bits)[: len(words)])])
+        self.back = powers(INVERSE, bits)
         gram = max(1, min_words - REACH + 1)
         reach = min_words - gram + 1
         at = np.arange(len(words) - gram + 1)
