@@ -23,15 +23,14 @@ larger ones are stored, measured and broadcast only within fixed bounds.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
 from lexiscreen.operators import expand as X
+from lexiscreen.storage import store
 
 RULE_NO = {T.ONLY_SYMBOLS: 1, T.REGEXP: 2, T.OBFUSCATION: 3, T.LEET: 4}
 
@@ -47,29 +46,18 @@ def _rule_label(no: Column) -> Column:
     return expr
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
-    there as a Parquet table in one job and read back, so a lost executor
-    does not force the upstream work again. Without one they are persisted
-    to memory and disk.
-    """
-    spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        path = f"{folder}/tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+materialize = store
 
 
 def _approx_bytes(df: DataFrame) -> Column:
-    sizes = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    fixed = F.lit(16 * len(df.columns))
-    return F.sum(sum(sizes, fixed) if sizes else fixed)
+    """Bytes of all rows: 16 for each column, and what texts and nested values hold."""
+    size = F.lit(16 * len(df.columns))
+    for field in df.schema.fields:
+        if field.dataType.simpleString() == "string":
+            size += F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        elif field.dataType.simpleString().startswith(("struct", "array", "map")):
+            size += F.octet_length(F.to_json(F.struct(field.name)))
+    return F.sum(size)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:

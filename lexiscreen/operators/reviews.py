@@ -55,8 +55,8 @@ HOLDOUT_MOD = 5
 NUM_FEATURES = 1 << 16
 
 
-def _features(df: DataFrame, m: D.Matcher) -> DataFrame:
-    """Character 1- to 3-grams of the padded name, plus the four rule outcomes."""
+def _features(df: DataFrame) -> DataFrame:
+    """Character 1- to 3-grams of the padded name, and its length."""
     from pyspark.ml.feature import HashingTF
 
     padded = F.concat(F.lit("^"), F.col("norm"), F.lit("$"))
@@ -68,20 +68,15 @@ def _features(df: DataFrame, m: D.Matcher) -> DataFrame:
             F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - 2, F.lit(1))), lambda i: F.concat(F.element_at(chars, i), F.coalesce(F.element_at(chars, i + 1), F.lit("")), F.coalesce(F.element_at(chars, i + 2), F.lit("")))),
         )
     )
-    values = df.select("norm").distinct()
-    rules = D.screen_values(values, m).select("norm", "rules")
-    with_rules = df.join(rules, "norm", "left")
-    rule_tokens = F.transform(F.coalesce(F.col("rules"), F.array().cast("array<int>")), lambda r: F.concat(F.lit("#rule"), r.cast("string")))
-    tokens = F.concat(grams, rule_tokens, F.array(F.concat(F.lit("#len"), F.least(F.length("norm"), F.lit(20)).cast("string"))))
+    tokens = F.concat(grams, F.array(F.concat(F.lit("#len"), F.length("norm").cast("string"))))
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    return tf.transform(with_rules.withColumn("tokens", tokens))
+    return tf.transform(df.withColumn("tokens", tokens))
 
 
 def learn_name_classifier(
     spark: SparkSession,
     reviews: DataFrame,
     names: DataFrame,
-    m: D.Matcher,
     model_path: str | None = None,
 ) -> tuple[DataFrame, dict]:
     """Train on reviews with review_id % 5 != 0, evaluate on the rest, score every name.
@@ -97,8 +92,8 @@ def learn_name_classifier(
     labelled = reviews.filter(F.col("label").isNotNull()).select(
         "review_id", T.lower(F.col("name_value")).alias("norm"), F.col("label").cast("double").alias("label")
     )
-    train = _features(labelled.filter(F.col("review_id") % HOLDOUT_MOD != 0), m)
-    held = _features(labelled.filter(F.col("review_id") % HOLDOUT_MOD == 0), m)
+    train = _features(labelled.filter(F.col("review_id") % HOLDOUT_MOD != 0))
+    held = _features(labelled.filter(F.col("review_id") % HOLDOUT_MOD == 0))
     lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
     model = lr.fit(train)
 
@@ -115,6 +110,6 @@ def learn_name_classifier(
             "overwrite"
         ).parquet(f"{model_path}/report")
 
-    scored = model.transform(_features(names.select("norm").distinct(), m))
+    scored = model.transform(_features(names.select("norm").distinct()))
     p = vector_to_array(F.col("probability")).getItem(1)
     return scored.select("norm", p.alias("p_offensive"), (p >= 0.5).cast("int").alias("predicted")), report

@@ -11,6 +11,7 @@ from lexiscreen import __version__
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.sources import lexicon as LX
+from lexiscreen.storage import shared_dir, table
 
 DEFAULT_VERSION = "2025-04"
 PREVIOUS_VERSION = "2025-03"
@@ -19,26 +20,6 @@ _MATCHERS: dict[tuple, D.Matcher] = {}
 _LEXICONS: dict[tuple, DataFrame] = {}
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Outputs, logs and lineage cuts live there so that every executor, and a
-    restarted application, sees them.
-    """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-
-
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, per library version, so outputs of different versions never mix."""
     return os.path.join(shared_dir(spark), "lexiscreen", f"v{__version__}", *parts)

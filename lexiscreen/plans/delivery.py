@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,15 @@ def _write_report(spark: SparkSession, path: str, report: dict) -> None:
 def screen_delivery_job(
     spark: SparkSession,
     lines: DataFrame,
-    m: D.Matcher,
+    load_terms: Callable[[], D.Matcher],
     out_dir: str,
     version: str,
 ) -> DataFrame:
     """Screen a delivery and publish verdicts, details, rule counts and a run report.
 
+    ``load_terms`` gives the expanded term list; as the first step of the run,
+    its failure is reported like any other.
+
     The screened rows are written once as a Parquet table, which cuts the
     lineage, and every published folder is derived from it, so the three
     outputs agree with each other. Each output replaces the previous one.
@@ -74,6 +78,10 @@ def screen_delivery_job(
     report: dict = {"list_version": version, "started": dt.datetime.now(dt.UTC).isoformat(), "steps": []}
     step = "start"
     try:
+        step = "load_terms"
+        m = load_terms()
+        report["steps"].append(step)
+
         step = "screen"
         screened = screen_lines(lines, m)
         table_path = f"{out_dir}/screened"
@@ -98,7 +106,7 @@ def screen_delivery_job(
     except Exception as exc:
         report["outcome"] = "failed"
         report["failed_step"] = step
-        report["error"] = str(exc)[:2000]
+        report["error"] = str(exc)
         _write_report(spark, f"{out_dir}/report", report)
         raise
     _write_report(spark, f"{out_dir}/report", report)
@@ -128,36 +136,42 @@ def split_tagged_job(tagged_lines: DataFrame, details_path: str, verdicts_path:
 # --- Resumable screening ------------------------------------------------------
 
 
+#: Source files screened and published together.
+FILES_PER_STEP = 50
+
+
 def resumable_screen(
     spark: SparkSession,
     lines: DataFrame,
     m: D.Matcher,
     out_dir: str,
     version: str,
+    files_per_step: int = FILES_PER_STEP,
 ) -> DataFrame:
-    """Screen only the source files not yet published for this term-list version.
+    """Screen only the source files not yet published for this term-list version, some files at a time.
 
-    Publication is the log: the outputs of the pending files are written in one
-    job into per-file partitions (dynamic partition overwrite, so a redone file
-    replaces any partial output of a stopped run), and only then are the files
-    appended to the log of published files. Readers take only logged files, so
-    a file is visible all or nothing, and a restart never redoes a logged file.
+    A step writes the screened rows, verdicts and details of its files into
+    partitions of their own, replacing what a stopped run may have left there,
+    and then adds the files to the log. Readers take logged files only, so a
+    file is visible all or nothing, and a restarted run goes on with the first
+    step that was not logged.
     """
     log_path = f"{out_dir}/published"
-    data_path = f"{out_dir}/screened/list_version={version}"
-    published = _published(spark, log_path, version)
-    pending_lines = lines.join(published, "src_file", "left_anti") if published is not None else lines
-
-    screened = screen_lines(pending_lines, m)
-    pending_files = pending_lines.select("src_file").distinct()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        withmsg = screened.withColumn("message", F.when(F.col("flag") == 1, D.message(F.col("value"), F.col("reason"), F.col("pattern"))))
-        withmsg.write.mode("overwrite").partitionBy("src_file").parquet(data_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    pending_files.select(F.lit(version).alias("list_version"), "src_file").write.mode("append").parquet(log_path)
+    done = _published(spark, log_path, version)
+    files = lines.select("src_file").distinct()
+    pending = [r.src_file for r in (files.join(done, "src_file", "left_anti") if done is not None else files).sort("src_file").collect()]
+
+    def publish(rows: DataFrame, kind: str, form: str, **options: str) -> None:
+        writer = rows.write.mode("overwrite").partitionBy("src_file").options(partitionOverwriteMode="dynamic", **options)
+        writer.format(form).save(f"{out_dir}/{kind}/list_version={version}")
+
+    for start in range(0, len(pending), files_per_step):
+        step = pending[start : start + files_per_step]
+        screened = D.materialize(screen_lines(lines.filter(F.col("src_file").isin(step)), m))
+        publish(screened, "screened", "parquet")
+        publish(TG.verdict_lines(screened, ["src_file"]), "verdicts", "text", compression="gzip")
+        publish(TG.detail_lines(details(screened), ["src_file"]), "details", "text", compression="gzip")
+        spark.createDataFrame([(version, f) for f in step], "list_version string, src_file string").write.mode("append").parquet(log_path)
     return read_published(spark, out_dir, version)
 
 
@@ -178,11 +192,10 @@ def read_published(spark: SparkSession, out_dir: str, version: str) -> DataFrame
     return data.join(published, "src_file", "left_semi").select(*SCREEN_COLUMNS)
 
 
-def published_folders(spark: SparkSession, out_dir: str, version: str) -> tuple[DataFrame, DataFrame]:
-    """Verdict and detail lines of the published files, as in one uninterrupted run."""
-    published = _published(spark, f"{out_dir}/published", version)
-    data = spark.read.parquet(f"{out_dir}/screened/list_version={version}").join(published, "src_file", "left_semi")
-    return TG.verdict_lines(data), TG.detail_lines(data.filter(F.col("flag") == 1))
+def published_lines(spark: SparkSession, out_dir: str, version: str, kind: str) -> DataFrame:
+    """src_file and value of the 'verdicts' or 'details' lines of every published file."""
+    written = spark.read.schema("value string, src_file string").option("lineSep", "\n").text(f"{out_dir}/{kind}/list_version={version}")
+    return written.join(_published(spark, f"{out_dir}/published", version), "src_file", "left_semi")
 
 
 # --- Screening every field ------------------------------------------------------

@@ -192,7 +192,7 @@ def file_integrity_check(spark: SparkSession, d: str) -> DataFrame:
 
 def screen_delivery(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     out = C.data_output_path(spark, d, "delivery", f"list_version={version}")
-    return DL.screen_delivery_job(spark, _lines(spark, d), C.term_matcher(spark, d, version), out, version)
+    return DL.screen_delivery_job(spark, _lines(spark, d), lambda: C.term_matcher(spark, d, version), out, version)
 
 
 def screen_to_tagged(spark: SparkSession, d: str, version: str = V) -> DataFrame:
@@ -479,10 +479,10 @@ def missed_offensive_names(spark: SparkSession, d: str, version: str = V) -> Dat
     )
 
 
-def learn_name_classifier(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+def learn_name_classifier(spark: SparkSession, d: str) -> DataFrame:
     names = _fields(spark, d).select("norm").distinct()
     scores, _ = RV.learn_name_classifier(
-        spark, _reviews(spark, d), names, C.term_matcher(spark, d, version), C.data_output_path(spark, d, "name_classifier")
+        spark, _reviews(spark, d), names, C.data_output_path(spark, d, "name_classifier")
     )
     return scores
 

@@ -8,6 +8,8 @@ and last comma. All sinks write gzip text, replacing the previous output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def read_tagged(lines: DataFrame, line_col: str = "line", keep: list[str] | None
 def read_tagged_text(spark: SparkSession, path: str) -> DataFrame:
     """All part files of a tagged text dataset (compressed or not)."""
     return read_tagged(
-        spark.read.text(path).select(F.input_file_name().alias("src_file"), F.col("value").alias("line"))
+        spark.read.option("lineSep", "\n").text(path).select(F.input_file_name().alias("src_file"), F.col("value").alias("line"))
     )
 
 
@@ -63,16 +65,17 @@ def write_text(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").option("compression", "gzip").text(path)
 
 
-def verdict_lines(verdicts: DataFrame) -> DataFrame:
-    """'<key>,<flag>' lines."""
+def verdict_lines(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """'<key>,<flag>' lines, after the columns to ``keep``."""
     return verdicts.select(
+        *keep,
         F.concat(F.col("rec_key"), F.lit(","), F.coalesce(F.col("flag").cast("string"), F.lit(""))).alias("value")
     )
 
 
-def detail_lines(details: DataFrame) -> DataFrame:
-    """'detail,<message>,1' lines."""
-    return details.select(F.concat(F.lit("detail,"), F.col("message"), F.lit(",1")).alias("value"))
+def detail_lines(details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """'detail,<message>,1' lines, after the columns to ``keep``."""
+    return details.select(*keep, F.concat(F.lit("detail,"), F.col("message"), F.lit(",1")).alias("value"))
 
 
 def whole_integer(c: Column) -> Column:
@@ -81,9 +84,9 @@ def whole_integer(c: Column) -> Column:
 
 
 def split_verdicts(tagged: DataFrame) -> DataFrame:
-    """Rows tagged exactly 'output' as rec_key and integer flag."""
+    """Rows tagged exactly 'output' as rec_key and integer flag; a line without a comma has no key and gives none."""
     keep = [c for c in ("src_file", "line_no") if c in tagged.columns]
-    return tagged.filter(F.col("tag") == "output").select(
+    return tagged.filter((F.col("tag") == "output") & F.col("payload").isNotNull()).select(
         *keep, F.col("payload").alias("rec_key"), whole_integer(F.col("code")).alias("flag"), "code"
     )
 

@@ -8,8 +8,8 @@ left off.
   names of the batch and joins with the lexicon tables). Each batch writes its
   own partition ``batch_id=<id>`` with overwrite, so a batch replayed after a
   restart replaces its partial output instead of adding to it.
-* Running counts and hourly windows are native streaming aggregations over the
-  screened table, with their state in the checkpoint.
+* Running counts and hourly windows follow the screened table batch by batch.
+  Each batch has counts of its own, so one that is written again is not counted twice.
 * De-duplication of re-sent lines keeps the emitted positions as streaming
   state (``dropDuplicates``).
 * The change merge folds each batch into a per-key summary whose merge is a
@@ -18,6 +18,8 @@ left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,36 +74,55 @@ def read_screened_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*DL.SCREEN_COLUMNS)
 
 
-def reason_counts_stream(spark: SparkSession, screened_table: str, out: str, checkpoint: str, available_now: bool = True):
-    """Running flagged-line counts per winning rule over the screened table."""
-    schema = "src_file string, line_no bigint, landed_at timestamp, rec_key string, first_name string, last_name string, n_fields int, flag int, field string, value string, reason string, pattern string"
-    screened = spark.readStream.schema(schema).parquet(screened_table)
-    counts = screened.filter(F.col("flag") == 1).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+SCREENED_SCHEMA = (
+    "src_file string, line_no bigint, landed_at timestamp, rec_key string, first_name string, last_name string, "
+    "n_fields int, flag int, field string, value string, reason string, pattern string, batch_id bigint"
+)
 
+
+def _totals_stream(
+    spark: SparkSession, screened_table: str, out: str, checkpoint: str, available_now: bool,
+    count: Callable[[DataFrame], DataFrame], total: Callable[[DataFrame], DataFrame],
+):
+    """Keep totals over the screened table, right also when one of its batches is written again.
+
+    New files only say which batches have changed. Each of those is counted
+    anew as a whole, its counts replace its earlier ones, and the totals in
+    ``out`` are the sums over all batches.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        for changed in [r.batch_id for r in batch.select("batch_id").distinct().collect()]:
+            _write_batch(count(spark.read.parquet(f"{screened_table}/batch_id={changed}")), f"{out}_by_batch", changed)
+        total(spark.read.parquet(f"{out}_by_batch")).write.mode("overwrite").parquet(out)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
+    screened = spark.readStream.schema(SCREENED_SCHEMA).parquet(screened_table)
+    writer = screened.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def reason_counts_stream(spark: SparkSession, screened_table: str, out: str, checkpoint: str, available_now: bool = True):
+    """Running flagged-line counts per winning rule over the screened table."""
+    return _totals_stream(
+        spark, screened_table, out, checkpoint, available_now,
+        DL.reason_counts, lambda counts: counts.groupBy("reason").agg(F.sum("n").alias("n")),
+    )
+
+
 def flags_by_landing_hour_stream(spark: SparkSession, screened_table: str, out: str, checkpoint: str, available_now: bool = True):
     """Lines and flagged lines per UTC hour of arrival, no row dropped as late.
 
-    There is no watermark: a line landing days after its hour still updates
-    that hour. The state holds one row per hour, which stays small.
+    A line landing days after its hour still updates that hour, which takes a
+    row per batch and hour to keep.
     """
-    schema = "src_file string, line_no bigint, landed_at timestamp, rec_key string, first_name string, last_name string, n_fields int, flag int, field string, value string, reason string, pattern string"
-    screened = spark.readStream.schema(schema).parquet(screened_table)
-    agg = screened.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("flag").cast("bigint").alias("flagged")
-    ).select(F.col("w.start").alias("window_start"), "lines", "flagged")
+    def count(screened: DataFrame) -> DataFrame:
+        hours = screened.groupBy(F.window("landed_at", "1 hour").alias("w"))
+        counts = hours.agg(F.count(F.lit(1)).alias("lines"), F.sum("flag").cast("bigint").alias("flagged"))
+        return counts.select(F.col("w.start").alias("window_start"), "lines", "flagged")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _totals_stream(
+        spark, screened_table, out, checkpoint, available_now, count,
+        lambda counts: counts.groupBy("window_start").agg(F.sum("lines").alias("lines"), F.sum("flagged").alias("flagged")),
+    )
 
 
 def dedup_lines_stream(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
@@ -142,14 +163,9 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def _overwrite_buckets(rows: DataFrame, path: str) -> None:
     """Replace only the buckets present in ``rows`` (dynamic partition overwrite)."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def merge_changes_stream(
@@ -220,12 +236,14 @@ def merge_changes_stream(
                 .join(keys, "rec_key", "left_anti")
             )
             fresh = screen(staged.join(keys, "rec_key", "left_semi").drop("bucket"))
-            kept.unionByName(fresh).write.mode("overwrite").parquet(f"{stage}/verdicts")
+            # A row without a key marks each bucket, so one whose records are all deleted is replaced too.
+            marks = touched.select("bucket")
+            kept.filter("rec_key is not null").unionByName(fresh).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(f"{stage}/verdicts")
             spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{stage}/complete")
         # Publishing replaces whole buckets from a complete stage, so a replay
         # after a failure part-way through publishing simply publishes again.
-        _overwrite_buckets(spark, spark.read.parquet(f"{stage}/summary"), summary_path)
-        _overwrite_buckets(spark, spark.read.parquet(f"{stage}/verdicts"), verdict_path)
+        _overwrite_buckets(spark.read.parquet(f"{stage}/summary"), summary_path)
+        _overwrite_buckets(spark.read.parquet(f"{stage}/verdicts"), verdict_path)
 
     changes = _source(spark, source, CHANGE_SCHEMA, max_files)
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -234,4 +252,4 @@ def merge_changes_stream(
 
 def current_verdict_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The streamed verdict table as it stands."""
-    return spark.read.parquet(f"{state_dir}/verdicts").drop("bucket")
+    return spark.read.parquet(f"{state_dir}/verdicts").filter("rec_key is not null").drop("bucket")
