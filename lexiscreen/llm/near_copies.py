@@ -76,6 +76,25 @@ def close_pairs(nodes: DataFrame, distance: int) -> DataFrame:
     return one.join(other, close).select("a", "b")
 
 
+def joined_nodes(links: DataFrame) -> DataFrame:
+    """fp and family of every node of ``links`` (a, b): nodes that links connect share a family.
+
+    A crowd of near copies has far more links than nodes. So at first each node
+    follows the link to its least neighbour only. The other links matter where
+    they lead from one of the families found so to another, and few do.
+    """
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("b"))
+    first = store(connected_components(least).withColumnRenamed("node", "fp"))
+    family = lambda column: first.select(F.col("fp").alias(column), F.col("family").alias(f"{column}_family"))
+    between = links.join(family("a"), "a").join(family("b"), "b").filter("a_family != b_family")
+    between = store(between.select(F.col("a_family").alias("a"), F.col("b_family").alias("b")).distinct())
+    if not between.limit(1).count():
+        return first
+    merged = connected_components(between).select(F.col("node").alias("family"), F.col("family").alias("whole"))
+    return first.join(merged, "family", "left").select("fp", F.coalesce("whole", "family").alias("family"))
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """doc_id, text_hash, fp, node and component_id for every document.
 
@@ -90,8 +109,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     links = store(close_pairs(nodes, distance).distinct())
     reached = nodes
     if links.limit(1).count():
-        families = connected_components(links).select(F.col("node").alias("fp"), "family")
-        reached = nodes.join(families, "fp", "left")
+        reached = nodes.join(joined_nodes(links), "fp", "left")
         node = F.coalesce("family", "fp")
     else:
         node = F.col("fp")
