@@ -139,7 +139,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0)
 
         rows: list[tuple] = []
         for b in batches:
-            for doc_id, ids in zip(b.column(0).to_pylist(), encode(b.column(1).to_pylist())):
+            for doc_id, ids in zip(b.column(0).to_pylist(), encode(t.as_py() for t in b.column(1))):
                 rows += packer.add(doc_id, ids + end)
                 if len(rows) > 5000:
                     yield batch(rows)

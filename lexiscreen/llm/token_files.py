@@ -85,7 +85,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Data
         path, out, index, where, tokens, first = f"{uuid.uuid4().hex}.ids", None, [], 0, 0, None
         frames = _compressor(dictionary)
         for b in batches:
-            for doc_id, part, ids in zip(b.column(0).to_pylist(), b.column(2).to_pylist(), encoder(tokenizer).encode(b.column(1).to_pylist())):
+            for doc_id, part, ids in zip(b.column(0).to_pylist(), b.column(2).to_pylist(), encoder(tokenizer).encode(t.as_py() for t in b.column(1))):
                 if out is None:
                     out, first = store.open_output_stream(f"{at}/{path}"), part
                 frame = frames.compress(pack_ids(ids + end))

@@ -23,10 +23,10 @@ LATIN_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?
 #: Python takes these four for white space, the tokenizer does not.
 _OTHER = re.compile("[\x1c-\x1fɐ-\U0010ffff]")
 
-#: Remembered words per worker process; the memory starts anew when it is full.
-MEMORY_WORDS = 1_000_000
+#: Remembered words per worker process; when they are more, only those in use stay.
+MEMORY_WORDS = 300_000
 #: Characters split at a time, which bounds the words held beside the memory.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def chunks(texts: Iterable[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
@@ -78,7 +78,7 @@ class TextEncoder:
             for found in split:
                 words.update(found or ())
             if len(self.known) > self.memory:
-                self.known.clear()
+                self.known = {w: self.known[w] for w in words if w in self.known}
             self.learn([w for w in words if w not in self.known])
             get = self.known.__getitem__
             for text, found in zip(chunk, split):
