@@ -145,6 +145,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0)
                     yield batch(rows)
                     rows = []
         rows += packer.flush()
+        encoder(tokenizer).rest()
         if rows:
             yield batch(rows)
 

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Letters and digits below U+0250, whose classes are the same in every Unicode version.
 _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
@@ -84,6 +85,11 @@ class TextEncoder:
             for text, found in zip(chunk, split):
                 yield self.library([text])[0] if found is None else b"".join(map(get, found))
 
+    def rest(self) -> None:
+        """Give memory back at the end of a task: worker processes outlive it and share the machine with other stages."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
