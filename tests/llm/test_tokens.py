@@ -1,6 +1,7 @@
 import zlib
 from collections import defaultdict
 
+import random
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -25,6 +26,15 @@ def documents(spark, sf001, odd_docs):
     return table(spark, sf001, "documents").select("doc_id", "text").unionByName(odd_docs.select("doc_id", "text"))
 
 
+def test_words_split_as_in_the_library(tokenizer):
+    """Texts made up at random of what decides where a word begins."""
+    pieces = ["'", " ", "  ", "\n", "s", "t", "re", "ve", "ll", "é", "×", "²", "9", "-", "\xa0", "\x85", "\x1c", "\x00", "中"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(5000)]
+    encoder = TextEncoder(tokenizer, memory=50)
+    assert list(encoder.encode(texts)) == encoder.library(texts)
+
+
 @pytest.mark.parametrize("kind", [TextEncoder, SpeculativeEncoder])
 def test_encoders_equal_the_library(kind, tokenizer, library):
     texts = TEXTS + [f"a{chr(c)}b {chr(c)}1 " for c in range(1, 0x260)]
