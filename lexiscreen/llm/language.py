@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiscreen.llm.workers import releasing
+
 #: Languages by family; one that is in none of them is a family by itself.
 FAMILIES = {
     "germanic": "af da de en is nb nl nn no sv yi",
@@ -135,7 +137,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
             x = [features(t).astype(np.float16).tobytes() for t, _ in rows]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array([r[1] for r in rows], pa.string())], ["x", "lang"])
 
-    rows = sample.mapInArrow(counted, "x binary, lang string").collect()
+    rows = sample.mapInArrow(releasing(counted), "x binary, lang string").collect()
     family_of = {lang: family for family, langs in FAMILIES.items() for lang in langs.split()}
     x = np.array([np.frombuffer(r.x, np.float16) for r in rows], np.float32).reshape(-1, FEATURES)
     langs = np.array([r.lang for r in rows], object)
@@ -148,9 +150,9 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang_pred`` and ``score`` for every text; null and letterless texts are UNKNOWN with score 0."""
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = model.predict(texts.tolist())
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        found = releasing(lambda own: (model.predict(texts.tolist()) for texts in own))
+        yield from (pd.DataFrame({"lang_pred": names, "score": scores}) for names, scores in found(batches))
 
     return predict(text)
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscreen.llm.simhash import BITS, fingerprint
+from lexiscreen.llm.workers import releasing
 from lexiscreen.operators.families import connected_components
 from lexiscreen.storage import store
 
@@ -39,7 +40,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*b.columns[:2], pa.array(found, pa.int64())], ["doc_id", "text_hash", "fp"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return keyed.mapInArrow(made, "doc_id long, text_hash long, fp long")
+    return keyed.mapInArrow(releasing(made), "doc_id long, text_hash long, fp long")
 
 
 def ring(distance: int) -> list[list[int]]:

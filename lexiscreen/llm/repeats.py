@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lexiscreen.llm.workers import releasing
 from lexiscreen.storage import store
 
 #: Windows that may share an anchor at most, so that a bit for each fits beside a position.
@@ -120,7 +121,7 @@ def occurrences(keyed: DataFrame, min_words: int) -> DataFrame:
                 columns += [np.concatenate([getattr(s, c) for s in all_of]) for c in ("starts", "sizes", "anchors", "hashes")]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["key", "start", "size", "anchor", "segment"])
 
-    return keyed.select("key", "text").mapInArrow(found, "key long, start long, size long, anchor long, segment long")
+    return keyed.select("key", "text").mapInArrow(releasing(found), "key long, start long, size long, anchor long, segment long")
 
 
 def segment_windows(keyed: DataFrame, examples: DataFrame, min_words: int) -> DataFrame:
@@ -141,7 +142,7 @@ def segment_windows(keyed: DataFrame, examples: DataFrame, min_words: int) -> Da
             names = ["anchor", "segment", "place", "window"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4, names)
 
-    return joined.mapInArrow(found, "anchor long, segment long, place long, window long")
+    return joined.mapInArrow(releasing(found), "anchor long, segment long, place long, window long")
 
 
 def find_repeats(keyed: DataFrame, min_words: int) -> DataFrame:
@@ -176,8 +177,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     found = find_repeats(keyed.select(F.col("__key").alias("key"), "text"), min_words).withColumnRenamed("key", "__key")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(t, r, min_words) for t, r in zip(texts, repeats)], columns=["text", "n_words", "n_removed"])
+    def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        names = ["text", "n_words", "n_removed"]
+        yield from releasing(lambda own: (pd.DataFrame([cut(t, r, min_words) for t, r in zip(*b)], columns=names) for b in own))(batches)
 
     other = [c for c in docs.columns if c not in ("text", "cut")]
     out = keyed.join(found, "__key", "left").select(*other, without("text", "repeats").alias("cut"))
