@@ -1,7 +1,7 @@
+import random
 import zlib
 from collections import defaultdict
 
-import random
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
