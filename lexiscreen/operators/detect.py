@@ -334,13 +334,18 @@ def screen_values(values: DataFrame, m: Matcher) -> DataFrame:
     Values no rule hits are absent.
     """
     vals = value_ids(values)
+    return _with_norm(vals, winning_hits(vals, m))
+
+
+def winning_hits(vals: DataFrame, m: Matcher) -> DataFrame:
+    """What :func:`screen_values` tells of each hit value, by ``vid``; rows of ``vals`` that share a ``vid`` hold equal values."""
     agg = value_hits(vals, m).groupBy("vid").agg(
         F.min(F.struct("rule_no", "src", "detail")).alias("w"),
         F.array_sort(F.collect_set("rule_no")).alias("rules"),
     )
     rule_no = F.col("w.rule_no")
-    return _with_norm(vals, agg).select(
-        "norm",
+    return agg.select(
+        "vid",
         _rule_label(rule_no).alias("reason"),
         F.when(rule_no == 2, F.col("w.detail")).alias("pattern"),
         F.when(rule_no == 2, F.when(F.col("w.src") == 0, F.lit("norm")).otherwise(F.lit("squashed"))).alias("matched_on"),

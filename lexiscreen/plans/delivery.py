@@ -18,10 +18,12 @@ import datetime as dt
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiscreen.functions import text as T
 from lexiscreen.operators import detect as D
+from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
 
@@ -204,24 +206,23 @@ def published_lines(spark: SparkSession, out_dir: str, version: str, kind: str)
 def screen_all_fields(lines: DataFrame, m: D.Matcher) -> DataFrame:
     """Screen every non-empty field of each line in index order; the first field with a hit wins.
 
-    Fields are exploded with their index and looked up by value in the hit
-    table; only the hit fields are grouped, by line position (rows sharing a
-    position are equal), and the winners are joined back to every line.
+    Most lines hold a symbols-only field, such as a timestamp, which is found
+    in the line itself. Only the fields before it can still win, so only those
+    are looked up in the term list, and only their hits are grouped, by line
+    position (rows sharing a position are equal), and joined back.
     """
     parts = R.split_line(F.col("line"))
-    fields = lines.select("src_file", "line_no", F.posexplode(parts).alias("idx", "value")).filter(
-        F.col("value") != ""
-    )
+    symbols = F.array_position(F.transform(parts, lambda value: T.symbols_only(T.lower(value))), True).cast("int")
+    open_fields = F.slice(parts, 1, F.when(symbols > 0, symbols - 1).otherwise(F.size(parts)))
+    fields = lines.select("src_file", "line_no", F.posexplode(open_fields).alias("idx", "value")).filter("value != ''")
     values = fields.select(F.lower("value").alias("norm")).distinct()
     hits = D.sized_broadcast(D.materialize(D.screen_values(values, m).select("norm", "reason", "pattern")))
     hit_fields = fields.join(hits, F.lower(F.col("value")) == F.col("norm"))
-    winners = hit_fields.groupBy("src_file", "line_no").agg(
-        F.min(F.struct("idx", "reason", "pattern")).alias("w")
-    )
-    # Flagged positions only; broadcast back to the lines when measured small.
+    winners = hit_fields.groupBy("src_file", "line_no").agg(F.min(F.struct("idx", "reason", "pattern")).alias("w"))
     winners = D.sized_broadcast(D.materialize(winners))
-    base = lines.select("src_file", "line_no", R.field_at(parts, R.KEY_FIELD).alias("rec_key"))
-    out = base.join(winners, ["src_file", "line_no"], "left")
+    base = lines.select("src_file", "line_no", R.field_at(parts, R.KEY_FIELD).alias("rec_key"), symbols.alias("symbols"))
+    only_symbols = F.when(F.col("symbols") > 0, F.struct((F.col("symbols") - 1).alias("idx"), F.lit(T.ONLY_SYMBOLS).alias("reason"), F.lit(None).cast("string").alias("pattern")))
+    out = base.join(winners, ["src_file", "line_no"], "left").withColumn("w", F.coalesce("w", only_symbols))
     return out.select(
         "src_file", "line_no", "rec_key",
         F.col("w").isNotNull().cast("int").alias("flag"),
@@ -229,3 +230,40 @@ def screen_all_fields(lines: DataFrame, m: D.Matcher) -> DataFrame:
         F.col("w.reason").alias("reason"),
         F.col("w.pattern").alias("pattern"),
     )
+
+
+# --- Deliveries as files, and passing them on ---------------------------------
+
+
+def screen_part_files(spark: SparkSession, delivery: str, term_list: str, out_dir: str, version: str) -> DataFrame:
+    """:func:`screen_delivery_job` on text part files, plain or gzip, and a text term list."""
+
+    def load_terms() -> D.Matcher:
+        return D.build_matcher(LX.read_term_list(LX.read_lexicon_text(spark, term_list, version), version))
+
+    return screen_delivery_job(spark, R.read_record_text(spark, delivery), load_terms, out_dir, version)
+
+
+def redact_names(lines: DataFrame, m: D.Matcher) -> DataFrame:
+    """Each line with its flagged name fields emptied, and how many those are; the rest of the line stays as it is."""
+    records = R.read_records(lines, keep=["src_file", "line_no", "line"])
+    columns = [column for _, column in R.NAME_FIELDS]
+    hits = D.sized_broadcast(D.materialize(D.screen_values(D.distinct_values(records, columns), m).select("norm")))
+    for column in columns:
+        hit = hits.select(F.col("norm").alias(f"{column}_hit"))
+        records = records.join(hit, D.norm_of(F.col(column)) == F.col(f"{column}_hit"), "left")
+    first, last = (F.col(f"{column}_hit").isNotNull() for column in columns)
+
+    def kept(value: Column, i: Column) -> Column:
+        return F.when((i == R.FIRST_FIELD) & first | (i == R.LAST_FIELD) & last, F.lit("")).otherwise(value)
+
+    line = F.array_join(F.transform(R.split_line(F.col("line")), kept), ",")
+    return records.select("src_file", "line_no", line.alias("line"), (first.cast("int") + last.cast("int")).alias("n_emptied"))
+
+
+def redact_delivery(lines: DataFrame, m: D.Matcher, path: str) -> DataFrame:
+    """Write the redacted delivery as text files, a folder for each source file, in place of the previous one."""
+    redacted = D.materialize(redact_names(lines, m))
+    ordered = redacted.repartitionByRange("src_file", "line_no").sortWithinPartitions("src_file", "line_no")
+    ordered.select("src_file", "line").write.mode("overwrite").partitionBy("src_file").text(path)
+    return redacted

@@ -215,6 +215,11 @@ def screen_all_fields(spark: SparkSession, d: str, version: str = V) -> DataFram
     return DL.screen_all_fields(_lines(spark, d), C.term_matcher(spark, d, version))
 
 
+def redact_flagged_names(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    """The delivery with flagged names emptied, also written as text files for later jobs."""
+    return DL.redact_delivery(_lines(spark, d), C.term_matcher(spark, d, version), C.data_output_path(spark, d, "redacted", version))
+
+
 def screen_fields(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     return _screened(spark, d, version).select(
         "src_file", "line_no", "rec_key", "flag", "field", "value", "reason", "pattern"

@@ -25,7 +25,7 @@ def load_term_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lexicon_text(spark: SparkSession, path: str, version: str) -> DataFrame:
     """Read a plain text term list, one term per line, as term-list rows."""
     # Ids grow with the position in the file, which is all 'repeated' needs.
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.lit(version).alias("list_version"),
         (F.monotonically_increasing_id() + 1).alias("line_no"),
         F.col("value").alias("term"),

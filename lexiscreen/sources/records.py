@@ -7,9 +7,11 @@ the empty string. Field 0 is the record key, 5 the first name and 7 the last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiscreen.storage import store
+
 KEY_FIELD = 0
 FIRST_FIELD = 5
 LAST_FIELD = 7
@@ -46,16 +48,28 @@ def load_person_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_record_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw part files of a delivery as lines, with the file each came from.
+    """The lines of a delivery's text part files, plain or gzip: src_file, line_no and line.
 
-    Line numbers are not available from a plain text read; the file name and
-    a position id stand in for them.
+    Only a line feed ends a line. ``src_file`` is the name that a folder
+    ``src_file=<name>`` gives, or else the file's path, and ``line_no`` counts a
+    file's lines from 1. Large files are read in several blocks; a block's
+    lines are numbered on from the lines of the blocks before it.
     """
-    return spark.read.text(path).select(
-        F.input_file_name().alias("src_file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("src_file").cast("string") if "src_file" in text.columns else F.col("_metadata.file_path")
+    lines = store(
+        text.select(
+            name.alias("src_file"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
     )
+    blocks = lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["path", "block"]).select("src_file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
