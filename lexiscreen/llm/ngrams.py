@@ -8,7 +8,7 @@ by side, and a word is looked up among those alone.
 
 Each level keeps its discounted probabilities, rounded to 1/5000 of a power of
 ten, and each context the share left for words not seen after it, which goes to
-the shorter context. n-grams seen once are not kept; their share is left over.
+the shorter context. Every n-gram is kept, also one seen once.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from lexiscreen.llm.elias_fano import KeyFile, KeyTable
 from lexiscreen.llm.tokens import chunks
 from lexiscreen.storage import new_folder, store
 
-#: Taken off every count of an n-gram, and the least count that is kept.
-DISCOUNT, LEAST = 0.75, 2
+#: Taken off every count of an n-gram.
+DISCOUNT = 0.75
 #: Added to the count of every word, unknown ones included.
 ADDED = 0.1
 STEPS = 5000
@@ -147,14 +147,10 @@ def train(docs: DataFrame, order: int = 2) -> NgramModel:
     model, contexts = NgramModel(words, found.agg(F.sum("count")).first()[0] or 0, [], []), words
     for _ in range(order - 1):
 
-        def keys(texts: list[str], model: NgramModel = model, contexts: KeyTable = contexts) -> np.ndarray:
+        def keys(texts: list[str], model: NgramModel = model) -> np.ndarray:
             hashes, lengths = token_hashes(texts)
-            *_, (context, key) = model.nodes(numbers(model.words, hashes), lengths)
-            key = key[key >= 0]
-            context, word = np.divmod(key, max(1, len(model.words)))
-            # An n-gram can't come more often than its context or its last word.
-            often = contexts.values(context, "<i8", 0) >= LEAST
-            return key[often & (model.words.values(word, "<i8", 0) >= LEAST)]
+            *_, (_, key) = model.nodes(numbers(model.words, hashes), lengths)
+            return key[key >= 0]
 
         size = max(1, len(words))
 
@@ -164,7 +160,7 @@ def train(docs: DataFrame, order: int = 2) -> NgramModel:
         def rest(context: np.ndarray, taken: np.ndarray, contexts: KeyTable = contexts) -> np.ndarray:
             return rounded(1 - taken / contexts.values(context, "<i8", 1))
 
-        kept = store(counted(docs, keys).filter(F.col("count") >= LEAST))
+        kept = store(counted(docs, keys))
         taken = kept.groupBy(F.expr(f"key div {size}").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("count"))
         left = write_table(taken, folder, rest)
         level = write_table(kept, folder, own)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiscreen.llm.elias_fano import KeyFile, KeyTable
-from lexiscreen.llm.ngrams import ADDED, DISCOUNT, LEAST, score_texts, train
+from lexiscreen.llm.ngrams import ADDED, DISCOUNT, score_texts, train
 from lexiscreen.storage import table
 
 
@@ -35,7 +35,7 @@ class DirectModel:
         split = [tokens(t) for t in texts]
         self.count = Counter(tuple(t[i : i + n]) for t in split for n in range(1, order + 1) for i in range(len(t) - n + 1))
         self.total, self.kinds = sum(map(len, split)), sum(len(k) == 1 for k in self.count)
-        self.kept = {k: c for k, c in self.count.items() if len(k) > 1 and c >= LEAST}
+        self.kept = {k: c for k, c in self.count.items() if len(k) > 1}
         self.taken = Counter()
         for k, c in self.kept.items():
             self.taken[k[:-1]] += c - DISCOUNT
@@ -71,6 +71,12 @@ def test_scores_equal_a_direct_model(spark, sf001, odd_docs, order):
         assert abs(a[3] - b[3]) < 1e-3 * a[0]
 
 
+def test_n_grams_seen_once_are_learned(spark):
+    docs = spark.createDataFrame([(1, "red green blue", True)], "doc_id long, text string, held_out boolean")
+    one, two, three = (score_texts(docs, train(docs, order)).first().score for order in (1, 2, 3))
+    assert one < two < three
+
+
 def test_chances_after_a_context_sum_to_one(sf001, spark):
     direct = DirectModel([r.text for r in table(spark, sf001, "documents").limit(20).collect()], 2)
     words = [k[0] for k in direct.count if len(k) == 1]
