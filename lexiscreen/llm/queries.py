@@ -59,10 +59,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability under a bigram model of nine tenths of the documents."""
+    """Every document's probability under a trigram model of nine tenths of the documents."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = train(docs.filter("not held_out"), order=2)
+    model = train(docs.filter("not held_out"), order=3)
     return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 

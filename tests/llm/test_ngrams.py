@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexiscreen.llm.elias_fano import KeyFile, KeyTable
 from lexiscreen.llm.ngrams import ADDED, DISCOUNT, score_texts, train
+from lexiscreen.llm.queries import document_scores
 from lexiscreen.storage import table
 
 
@@ -77,6 +78,14 @@ def test_n_grams_seen_once_are_learned(spark):
     assert one < two < three
 
 
+def test_documents_are_scored_by_the_two_words_before(spark, sf001):
+    texts = {r.doc_id: r.text for r in table(spark, sf001, "documents").collect()}
+    rows = document_scores(spark, sf001).collect()
+    direct = DirectModel([texts[r.doc_id] for r in rows if not r.held_out], 3)
+    assert len(rows) == len(texts)
+    assert all(abs(r.score - direct.score(texts[r.doc_id])) < 1e-3 * r.n_tokens for r in rows)
+
+
 def test_chances_after_a_context_sum_to_one(sf001, spark):
     direct = DirectModel([r.text for r in table(spark, sf001, "documents").limit(20).collect()], 2)
     words = [k[0] for k in direct.count if len(k) == 1]
