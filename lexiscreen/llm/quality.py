@@ -83,6 +83,11 @@ def repeated_words(words: Column) -> Column:
     return bind(F.transform(words, lambda w: F.xxhash64(w)), of_words).cast("long")
 
 
+def doubled_words(words: Column) -> Column:
+    """Words that equal the word before them."""
+    return bind(words, lambda own: F.size(F.filter(own, lambda w, i: w == F.get(own, i - 1)))).cast("long")
+
+
 def text_counts(text: Column, words: Column) -> dict[str, Column]:
     """What the rules count, by column name."""
     return {
@@ -90,22 +95,24 @@ def text_counts(text: Column, words: Column) -> dict[str, Column]:
         "n_symbols": symbol_count(text),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": repeated_words(words),
+        "n_doubled_words": doubled_words(words),
     }
 
 
 def rejection_rules(text: Column, counts: dict[str, Column] | None = None) -> dict[str, Column]:
     """What makes a text unfit for training, by name; a null text is empty.
 
-    Too few words; nearly a third of the words in repeated passages; symbols
-    that mark up tables and code in place of prose; lines repeated over and
-    over; mostly capitals. ``counts`` may hold ``text_counts`` where they are
-    known already.
+    Too few words; nearly a third of the words in repeated passages; more than
+    a fifth of the words said again at once; symbols that mark up tables and
+    code in place of prose; lines repeated over and over; mostly capitals.
+    ``counts`` may hold ``text_counts`` where they are known already.
     """
     text = F.coalesce(text, F.lit(""))
     n = counts or text_counts(text, split_words(text))
     return {
         "few_words": n["n_words"] < 20,
         "repeated_words": 100 * n["n_repeat_words"] > 30 * n["n_words"],
+        "doubled_words": 5 * n["n_doubled_words"] > n["n_words"],
         "symbols": 10 * n["n_symbols"] > n["n_words"],
         "repeated_lines": 5 * n["n_dup_lines"] > 2 * line_count(text),
         "capitals": 10 * F.regexp_count(text, F.lit(r"\p{Lu}")) > 3 * F.char_length(text),
@@ -167,4 +174,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
         *counts,
         (known["few_words"] | known["repeated_words"]).alias("base_failed"),
         cascade(known, rule_order(docs, rejection_rules(F.col("text")))).alias("rejected_by"),
-    ).withColumn("kept", F.col("rejected_by").isNull())
+    ).drop("n_doubled_words").withColumn("kept", F.col("rejected_by").isNull())

@@ -73,6 +73,15 @@ def test_good_texts_stay_and_poor_ones_go(spark, sf01):
     assert share(1) > 0.98 and share(0) < 0.2
 
 
+def test_words_said_again_and_again_are_rejected(spark):
+    # Made up for the test: the first text says each word five times, the second once.
+    texts = [(1, " ".join(f"word{i // 5}" for i in range(200))), (2, " ".join(f"word{i}" for i in range(200)))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = {r.doc_id: (r.n_repeat_words, r.base_failed, r.rejected_by) for r in quality_report(docs).collect()}
+    assert rows == {1: (0, False, "doubled_words"), 2: (0, False, None)}
+    assert [r.doc_id for r in keep_good(docs).collect()] == [2]
+
+
 def test_report_and_filter_agree(documents):
     report = {(r.doc_id, r.kept) for r in quality_report(documents.filter("doc_id < 100")).collect()}
     kept = {r.doc_id for r in keep_good(documents.filter("doc_id < 100")).collect()}
