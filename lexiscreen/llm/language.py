@@ -44,6 +44,8 @@ STEPS, PENALTY = 300, 1e-4
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+#: Bytes of letters from which on a text shows whether its language was learned.
+TELLING = 120
 
 
 def features(text: str) -> np.ndarray:
@@ -103,6 +105,14 @@ class Voters:
 class LanguageModel:
     families: Voters
     languages: list[Voters]
+    #: Perpendicular directions that span the learned languages' mean texts.
+    learned: np.ndarray
+
+    def familiarity(self, text: str | None) -> float:
+        """How much of the text the learned languages account for (0 to 1), mixed or not; 1 if it is too short to tell."""
+        if len((text or "").encode().translate(ONLY_LETTERS).replace(b" ", b"")) < TELLING:
+            return 1.0
+        return float(np.linalg.norm(features(text) @ self.learned))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
@@ -143,7 +153,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     langs = np.array([r.lang for r in rows], object)
     families = np.array([family_of.get(lang, lang) for lang in langs], object)
     voters = Voters.train(x, families)
-    return LanguageModel(voters, [Voters.train(x[families == f], langs[families == f]) for f in voters.classes])
+    means = np.array([x[langs == lang].mean(0) for lang in sorted(set(langs))], np.float32).reshape(-1, FEATURES)
+    languages = [Voters.train(x[families == f], langs[families == f]) for f in voters.classes]
+    return LanguageModel(voters, languages, np.linalg.qr(means.T)[0])
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
@@ -157,7 +169,22 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     return predict(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, every column as it is, whose language is known with at least ``min_score``."""
+def familiarity_of(model: LanguageModel, text: Column) -> Column:
+    """How much of every text the learned languages account for."""
+
+    @F.pandas_udf("double")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from releasing(lambda own: (pd.Series([model.familiarity(t) for t in texts], dtype=float) for texts in own))(batches)
+
+    return measure(text)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, min_familiarity: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, every column as it is, whose language is known with at least ``min_score``.
+
+    The score compares learned languages only. A text in another language has a
+    low familiarity instead.
+    """
     found = language_of(model, F.col("text"))
-    return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= min_score))
+    known = (found["lang_pred"] != UNKNOWN) & (found["score"] >= min_score)
+    return docs.filter(known & (familiarity_of(model, F.col("text")) >= min_familiarity))
