@@ -18,12 +18,14 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lexiscreen.llm.tokens import TextEncoder
+from lexiscreen.llm.workers import releasing
 
 NEVER = np.iinfo(np.int64).max
 
@@ -105,24 +107,29 @@ class MergeTable:
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: join the pair with the earliest merge, the leftmost of equals, until none is left."""
         tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        get, none = self.merges.get, (NEVER, -1)
-        found = [get(pair, none) for pair in zip(tokens, tokens[1:])]
-        while found:
-            best = min(found)
-            if best is none:
-                break
-            i = found.index(best)
-            tokens[i : i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = get((tokens[i - 1], tokens[i]), none)
-            if i < len(found):
-                found[i] = get((tokens[i], tokens[i + 1]), none)
-        return tokens
-
-
-#: Words longer than this many bytes, such as a line of dashes, are merged piece by piece by the tokenizer library.
-LONG_WORD = 2000
+        end = len(tokens)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting: list[tuple[int, int, int, int, int]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < end:
+                a, b = tokens[i], tokens[after[i]]
+                if (a, b) in self.merges:
+                    rank, whole = self.merges[a, b]
+                    heappush(waiting, (rank, i, a, b, whole))
+
+        for i in range(end - 1):
+            offer(i)
+        while waiting:
+            _, i, a, b, whole = heappop(waiting)
+            j = after[i]
+            if tokens[i] == a and j < end and tokens[j] == b:  # else one of them has been joined since
+                tokens[i], tokens[j], after[i] = whole, -1, after[j]
+                if after[j] < end:
+                    before[after[j]] = i
+                offer(before[i])
+                offer(i)
+        return [t for t in tokens if t >= 0]
 
 
 class SpeculativeEncoder(TextEncoder):
@@ -132,10 +139,6 @@ class SpeculativeEncoder(TextEncoder):
         super().__init__(path)
         self.table = MergeTable(path)
         self.symbols = byte_symbols()
-        self.token_bytes = list(self.table.bytes)
-        for i, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes += [b""] * (i + 1 - len(self.token_bytes))
-            self.token_bytes[i] = token.content.encode()
         self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
@@ -148,14 +151,9 @@ class SpeculativeEncoder(TextEncoder):
         pairs, which = np.unique(flat[inner] * self.table.size + flat[inner + 1], return_inverse=True)
         fits = self.table.compatible(pairs // self.table.size, pairs % self.table.size)
         for i in np.unique(word[inner[~fits[which]]]):
-            guesses[i] = self.exact(words[i])
+            guesses[i] = self.table.merge(words[i])
         return [np.array(g, "<u4").tobytes() for g in guesses]
 
-    def exact(self, word: bytes) -> list[int]:
-        if len(word) > LONG_WORD:
-            return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return self.table.merge(word)
-
     def learn(self, words: list[str]) -> None:
         self.known.update(zip(words, self.encode_words([w.encode() for w in words])))
 
@@ -173,16 +171,28 @@ class SpeculativeEncoder(TextEncoder):
             out.append(ids)
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The text of an id array; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def speculative_encoder(path: str) -> SpeculativeEncoder:
     return SpeculativeEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each token id of a tokenizer file stands for, which is all that decoding needs."""
+    with open(path, encoding="utf-8") as f:
+        tokenizer = json.load(f)
+    symbols = byte_symbols()
+    found = {i: bytes(symbols[c] for c in token) for token, i in tokenizer["model"]["vocab"].items()}
+    found |= {t["id"]: t["content"].encode() for t in tokenizer.get("added_tokens", [])}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def decode(ids: bytes, path: str) -> str:
+    """The text of an id array; bytes that form no character become U+FFFD."""
+    return b"".join(map(token_bytes(path).__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every text.
 
@@ -194,6 +204,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         for b in batches:
             ids = list(speculative_encoder(tokenizer).encode(b.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        speculative_encoder(tokenizer).rest()
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(encoded, "doc_id long, ids binary")
 
@@ -203,7 +214,7 @@ def decode_ids(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [speculative_encoder(tokenizer).decode(x or b"") for x in b.column(1).to_pylist()]
+            texts = [decode(x or b"", tokenizer) for x in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids binary, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(releasing(decoded), "doc_id long, ids binary, text string")
