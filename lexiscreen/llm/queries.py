@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscreen.llm.bpe import decode_ids, encode_texts
+from lexiscreen.llm.divergence import divergence_report
 from lexiscreen.llm.language import language_of, train_language_model
+from lexiscreen.llm.mixing import mix_sources
 from lexiscreen.llm.near_copies import near_copy_groups
 from lexiscreen.llm.ngrams import score_texts, train
 from lexiscreen.llm.packing import pack
@@ -92,3 +94,15 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-ids")
     write_ids(table(spark, data_dir, "documents"), folder, tokenizer_file(), end_id=2)
     return read_ids(spark, folder).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from those of its language's other sources."""
+    return divergence_report(table(spark, data_dir, "documents"), top=200)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix half as large again as the corpus takes of each document, at most twice its words."""
+    mixed = mix_sources(table(spark, data_dir, "documents"), weights=[3, 1, 2], share=1.5, passes=2, shards=24)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda words, draw: words + draw["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
