@@ -3,7 +3,7 @@
 Terms are counted by way of chunks, the pieces of text between blanks. Chunks
 repeat far more than they vary, so each task first counts the chunks of its
 documents. Every different chunk of the whole corpus is then taken apart into
-terms once, and its terms are joined back to its counts.
+terms once, and its terms join the counts that were brought together for it.
 
 A term counts only if enough documents of the language hold it. Several chunks
 of a document can hold the same term (``word``, ``Word,``), so their numbers of
@@ -87,20 +87,22 @@ def group_terms(docs: DataFrame, groups: DataFrame) -> DataFrame:
     numbered = docs.join(sized_broadcast(groups.select("lang", "source", "grp")), ["lang", "source"])
     texts = numbered.filter("text is not null").select("grp", F.monotonically_increasing_id().alias("doc"), "text")
     counted = texts.mapInArrow(releasing(count_chunks), COUNTS).filter("chunk != ''")
-    # One deal by chunk serves the sums, the different chunks and the join.
-    chunks = store(counted.repartition("chunk").groupBy("chunk", "grp").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high")
-    ))
-    terms = chunks.select("chunk").distinct().select("chunk", terms_of(F.col("chunk")).alias("terms")).filter("size(terms) > 0")
-    joined = chunks.join(terms, "chunk").join(sized_broadcast(groups.select("grp", "lang")), "grp")
-    occurrences = joined.select("lang", "grp", F.explode("terms").alias("term"), "n")
-    occurrences = occurrences.groupBy("lang", "grp", "term").agg(F.sum("n").alias("n"))
-
-    by_lang = joined.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high"), F.first("terms").alias("terms"))
-    holders = by_lang.select("lang", "docs", F.explode("terms").alias("term"), F.array("low", "high").alias("doc"))
-    holders = holders.select("lang", "term", "docs", F.explode("doc").alias("doc")).groupBy("lang", "term", "doc").agg(F.max("docs").alias("docs"))
-    held = holders.groupBy("lang", "term").agg(F.greatest(F.max("docs"), F.count(F.lit(1))).alias("docs"))
-    return occurrences.join(held.filter(F.col("docs") >= LEAST_DOCS).select("lang", "term"), ["lang", "term"])
+    # Dealt by chunk once, the counts come together as one row for each different chunk.
+    summed = counted.repartition("chunk").join(sized_broadcast(groups.select("grp", "lang")), "grp")
+    figures = [F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high")]
+    by_source = summed.groupBy("chunk", "lang", "grp").agg(F.sum("n").alias("n"), *figures)
+    by_lang = by_source.groupBy("chunk", "lang").agg(F.collect_list(F.struct("grp", "n")).alias("counts"), *figures)
+    chunks = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "counts", "docs", "low", "high")).alias("langs"))
+    terms = chunks.select("langs", F.explode(terms_of(F.col("chunk"))).alias("term"))
+    terms = store(terms.select("term", F.inline("langs")))
+
+    many = F.col("docs") >= LEAST_DOCS
+    named = F.when(many | (F.col("low") == F.col("high")), F.array("low")).otherwise(F.array("low", "high"))
+    holders = terms.select("lang", "term", many.alias("many"), F.explode(named).alias("doc"))
+    holders = holders.groupBy("lang", "term", "doc").agg(F.max("many").alias("many"))
+    held = holders.groupBy("lang", "term").agg(F.max("many").alias("many"), F.count(F.lit(1)).alias("docs"))
+    kept = sized_broadcast(store(held.filter(F.col("many") | (F.col("docs") >= LEAST_DOCS)).select("lang", "term")))
+    return terms.join(kept, ["lang", "term"]).select("lang", "term", F.inline("counts")).groupBy("lang", "grp", "term").agg(F.sum("n").alias("n"))
 
 
 def compare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
