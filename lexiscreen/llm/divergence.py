@@ -106,12 +106,16 @@ def group_terms(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def compare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the differences between each two sources over the terms of batches of (lang, shares)."""
+    """Sum the differences between each two sources over the terms of batches of (lang, places, shares, absent).
+
+    A term has a share at the places of the sources that hold it, and the share in ``absent`` at all others.
+    """
     for b in batches:
         langs = b.column(0).dictionary_encode()
         for i, lang in enumerate(langs.dictionary.to_pylist()):
-            rows = b.column(1).filter(pc.equal(langs.indices, i))
-            p = rows.flatten().to_numpy().reshape(len(rows), -1)
+            places, shares, absent = (b.column(c).filter(pc.equal(langs.indices, i)) for c in (1, 2, 3))
+            p = np.tile(absent[0].values.to_numpy(), (len(absent), 1))
+            p[pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()] = shares.flatten().to_numpy()
             for one in range(p.shape[1]):
                 gap = p[:, one, None] - p
                 values = (gap * gap // p).sum(axis=0)
@@ -156,11 +160,9 @@ def divergence_report(docs: DataFrame, top: int = 200) -> DataFrame:
     # A source that lacks the term has the share of no occurrence.
     absent = totals.filter("terms > 0").withColumn("p", share(F.lit(0), F.col("total"), F.col("terms")))
     absent = absent.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "p"))).alias("absent"))
-    found = F.map_from_entries(F.transform("given", lambda g: F.struct(g["place"], g["p"])))
-    dense = by_term.join(F.broadcast(absent), "lang").select(
-        "lang", F.transform("absent", lambda a: F.coalesce(F.element_at(found, a["place"]), a["p"])).alias("shares")
-    )
-    sums = dense.mapInArrow(releasing(compare_rows), "lang string, one int, other int, value long")
+    terms_shares = by_term.select("lang", F.col("given.place").alias("places"), F.col("given.p").alias("shares"))
+    terms_shares = terms_shares.join(F.broadcast(absent.select("lang", F.col("absent.p").alias("absent"))), "lang")
+    sums = terms_shares.mapInArrow(releasing(compare_rows), "lang string, one int, other int, value long")
     sums = sums.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
     names = totals.select("lang", "source", "place")
     pairs = names.withColumnRenamed("place", "one").join(names.select("lang", F.col("source").alias("item"), F.col("place").alias("other")), "lang")
