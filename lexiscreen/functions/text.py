@@ -6,48 +6,12 @@ so it stays inside the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# --- Values that define the screening rules -------------------------------
-
-# Vowels removed by the dropped-vowel spellings.
-VOWELS = ["a", "e", "i", "o", "u"]
-
-# Single symbols that mask one letter of a term.
-SYMBOLS = ["@", "#", "$", "%", "^", "&", "*", "_"]
-
-# Doubled symbols that overwrite two neighbouring characters of a term.
-MASKS = ["**", "--", "@@", "##", "$$", "%%", "^^", "&&", "__"]
-
-# Look-alike symbol for each letter, in the order the rules list them.
-LOOKALIKE = [
-    ("s", "$"),
-    ("i", "!"),
-    ("l", "1"),
-    ("a", "@"),
-    ("e", "3"),
-    ("g", "8"),
-    ("o", "0"),
-    ("h", "#"),
-    ("t", "+"),
-    ("u", "4"),
-]
-
-# Family and "holy" words that must come before a short dropped-vowel
-# spelling for it to count, in the order they are joined into the pattern.
-CONTEXT_WORDS = [
-    "mother", "mothered", "motherhood", "mothering", "motherland", "motherless",
-    "motherlike", "motherly", "mothers", "motherwort",
-    "father", "fathered", "fatherhood", "fathering", "fatherland", "fatherless",
-    "fatherlike", "fatherly", "fathers", "fathership",
-    "stepfather", "stepsister", "stepson", "stepsons",
-    "sis", "sisal", "siseraries", "siserary", "siskin", "siskins",
-    "siss", "sisses", "sissier", "sissies", "sissiest", "sissified", "sissoo",
-    "sissoos", "sissy", "sist", "sisted", "sister", "sistered", "sisterhood",
-    "sistering", "sisterless", "sisterly", "sisters", "sisting",
-    "holy", "holystone", "holystoned", "holystones",
-]
+from lexiscreen.functions.rules import DEFAULT_RULES
 
 # Rule labels, in the order the rules are tried within one field.
 ONLY_SYMBOLS = "ONLY SYMBOLS"
@@ -56,15 +20,6 @@ OBFUSCATION = "TRANSPOSITION/SYMBOLS/VOWELS"
 LEET = "LEET SPEAK"
 RULES = [ONLY_SYMBOLS, REGEXP, OBFUSCATION, LEET]
 
-# Thresholds of the rules (characters).
-GATE_MAX_LEN = 5          # dropped-vowel bodies this short need a context word
-SYMBOL_MIN_LETTERS = 4    # terms masked by one symbol need this many letters
-EDIT_MIN_LEN = 5          # swaps, masks and look-alikes need this many characters
-LEET_MIN_STEM = 3         # leet spellings need a stem this long
-SYMBOLS_ONLY_MIN_LEN = 5  # a letterless value must be this long to count
-OBFUSCATION_MIN_LEN = 3   # a field must be this long for the obfuscation rule
-LEET_MIN_FIELD = 5        # a field must be this long for the leet rule
-
 # --- Regular expressions (Java syntax) ------------------------------------
 
 WORD_CHAR = "[A-Za-z0-9_]"
@@ -140,10 +95,10 @@ def delete_first(c: Column, old: Column) -> Column:
     return F.when(pos > 0, F.overlay(c, lit_str(""), pos, F.length(old))).otherwise(c)
 
 
-def leet(c: Column) -> Column:
+def leet(c: Column, lookalikes: Sequence[tuple[str, str]]) -> Column:
     """Every look-alike letter replaced at once."""
-    src = "".join(k for k, _ in LOOKALIKE)
-    dst = "".join(v for _, v in LOOKALIKE)
+    src = "".join(k for k, _ in lookalikes)
+    dst = "".join(v for _, v in lookalikes)
     return F.translate(c, src, dst)
 
 
@@ -167,10 +122,10 @@ def regex_is_valid(c: Column) -> Column:
     return checked.isNotNull()
 
 
-def symbols_only(norm: Column) -> Column:
-    """No Unicode letter, at least five characters and not only ASCII digits."""
+def symbols_only(norm: Column, min_len: int = DEFAULT_RULES.symbols_only_min_len) -> Column:
+    """No Unicode letter, at least ``min_len`` characters and not only ASCII digits."""
     return (
         ~norm.rlike(r"\p{L}")
-        & (F.length(norm) >= SYMBOLS_ONLY_MIN_LEN)
+        & (F.length(norm) >= min_len)
         & ~norm.rlike(r"\A[0-9]+\z")
     )

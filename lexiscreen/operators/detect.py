@@ -29,16 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
+from lexiscreen.functions.rules import DEFAULT_RULES, RuleSettings
 from lexiscreen.operators import expand as X
-from lexiscreen.storage import store
+from lexiscreen.storage import sized_broadcast, store
 
 RULE_NO = {T.ONLY_SYMBOLS: 1, T.REGEXP: 2, T.OBFUSCATION: 3, T.LEET: 4}
 
-# Tables are broadcast only when measured at or under both bounds.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-
-
 def _rule_label(no: Column) -> Column:
     expr = F.when(no == 1, F.lit(T.ONLY_SYMBOLS))
     for label, n in list(RULE_NO.items())[1:]:
@@ -49,26 +45,6 @@ def _rule_label(no: Column) -> Column:
 materialize = store
 
 
-def _approx_bytes(df: DataFrame) -> Column:
-    """Bytes of all rows: 16 for each column, and what texts and nested values hold."""
-    size = F.lit(16 * len(df.columns))
-    for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
-            size += F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
-        elif field.dataType.simpleString().startswith(("struct", "array", "map")):
-            size += F.octet_length(F.to_json(F.struct(field.name)))
-    return F.sum(size)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast an already computed table only when its measured size is within bounds.
-
-    Beyond the bounds the join is left to the planner, which shuffles both sides.
-    """
-    rows, size = df.agg(F.count(F.lit(1)), _approx_bytes(df)).first()
-    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
-
-
 @dataclass
 class Matcher:
     """The expanded lexicon of one term list, ready for joins.
@@ -81,18 +57,20 @@ class Matcher:
 
     index: DataFrame          # probe, key, rule_no, term, pattern, java, exact
     scan: list[tuple]         # (term, pattern, form, literal, java) tried on every value
+    rules: RuleSettings = DEFAULT_RULES
 
     def unpersist(self) -> None:
         self.index.unpersist()
 
 
-def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher:
+def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None, rules: RuleSettings = DEFAULT_RULES) -> Matcher:
     """Expand ``terms`` (column ``term``) into the tables the rules join with.
 
-    ``lexicon`` may pass the already classified terms to reuse.
+    ``lexicon`` may pass the already classified terms to reuse; ``rules`` the
+    values to expand and screen with.
     """
     lexicon = lexicon if lexicon is not None else X.classify_terms(terms)
-    rows = X.pattern_rows(lexicon).withColumn("java", T.java_regex(F.col("pattern")))
+    rows = X.pattern_rows(lexicon, rules).withColumn("java", T.java_regex(F.col("pattern")))
     rows = rows.filter(T.regex_is_valid(F.col("java")))
 
     literal = F.col("literal")
@@ -102,7 +80,7 @@ def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher
     first, last = F.element_at(runs, 1), F.element_at(runs, -1)
     pure = literal == first
     at_start = (F.size(runs) == 1) & literal.rlike(r"\A[A-Za-z0-9_]")
-    ctx = F.array(*[F.lit(c) for c in T.CONTEXT_WORDS])
+    ctx = F.array(*[F.lit(c) for c in rules.context_words])
     with_ctx = F.concat(
         F.array(F.struct(last.alias("anchor"), F.lit(False).alias("exact"))),
         F.transform(ctx, lambda c: F.struct(F.concat(c, last).alias("anchor"), pure.alias("exact"))),
@@ -134,12 +112,12 @@ def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None) -> Matcher
         )
 
     index = (
-        anchors.unionByName(spellings(X.obfuscation_set(lexicon), "O", 3))
-        .unionByName(spellings(X.leet_variants(lexicon), "L", 4))
+        anchors.unionByName(spellings(X.obfuscation_set(lexicon, rules), "O", 3))
+        .unionByName(spellings(X.leet_variants(lexicon, rules), "L", 4))
         .distinct()
         .cache()
     )
-    return Matcher(sized_broadcast(index), scan)
+    return Matcher(sized_broadcast(index), scan, rules)
 
 
 # --- Field preparation ------------------------------------------------------
@@ -215,12 +193,12 @@ def value_ids(values: DataFrame) -> DataFrame:
 _PROBE = "array<struct<probe:string,src:int,key:string>>"
 
 
-def _probes(vals: DataFrame) -> DataFrame:
+def _probes(vals: DataFrame, rules: RuleSettings) -> DataFrame:
     """(vid, probe, src, key): the words of each value that the lexicon index is probed with.
 
     'A': ASCII word runs of the lower-cased value (src 0) and of its squashed
-    form (src 1); 'O': tokens and the squashed form, for values of three or
-    more characters; 'L': tokens, for values of five or more characters.
+    form (src 1); 'O': tokens and the squashed form; 'L': tokens. The last two
+    need values of a least length.
     """
     norm = F.col("norm")
     squashed = T.squash(norm)
@@ -236,8 +214,8 @@ def _probes(vals: DataFrame) -> DataFrame:
     probes = F.concat(
         tag(T.word_runs(norm), "A", 0),
         tag(T.word_runs(squashed), "A", 1),
-        F.when(F.length(norm) >= T.OBFUSCATION_MIN_LEN, tag(F.array_append(toks, squashed), "O", 0)).otherwise(empty),
-        F.when(F.length(norm) >= T.LEET_MIN_FIELD, tag(toks, "L", 0)).otherwise(empty),
+        F.when(F.length(norm) >= rules.obfuscation_min_len, tag(F.array_append(toks, squashed), "O", 0)).otherwise(empty),
+        F.when(F.length(norm) >= rules.leet_min_field, tag(toks, "L", 0)).otherwise(empty),
     )
     return vals.select("vid", F.inline(probes))
 
@@ -252,7 +230,7 @@ def value_hits(vals: DataFrame, m: Matcher) -> DataFrame:
     """
     # One probe pass; its candidates are stored and both uses below read them.
     cand = materialize(
-        _probes(vals).join(m.index, ["probe", "key"]).select(
+        _probes(vals, m.rules).join(m.index, ["probe", "key"]).select(
             "vid", "rule_no", "src", "term", "exact", "java",
             F.when(F.col("rule_no") == 2, F.col("pattern")).otherwise(F.col("key")).alias("detail"),
         )
@@ -281,7 +259,7 @@ def value_hits(vals: DataFrame, m: Matcher) -> DataFrame:
         .select("vid", "src", F.explode("hits").alias("h"))
         .select("vid", F.lit(2).alias("rule_no"), "src", F.col("h.term").alias("term"), F.col("h.pattern").alias("detail"))
     )
-    symbols = vals.filter(T.symbols_only(F.col("norm"))).select(
+    symbols = vals.filter(T.symbols_only(F.col("norm"), m.rules.symbols_only_min_len)).select(
         "vid", F.lit(1).alias("rule_no"), F.lit(0).alias("src"),
         F.lit(None).cast("string").alias("term"), F.lit(None).cast("string").alias("detail"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
+from lexiscreen.functions.rules import DEFAULT_RULES, RuleSettings
 
 
 def _keep_version(df: DataFrame) -> list[str]:
@@ -71,9 +72,9 @@ def _base_pattern_rows(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def drop_one_vowel(terms: DataFrame) -> DataFrame:
+def drop_one_vowel(terms: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """For each vowel a term contains, the term with that vowel's first occurrence deleted."""
-    vowels = F.array(*[F.lit(v) for v in T.VOWELS])
+    vowels = F.array(*[F.lit(v) for v in rules.vowels])
     exploded = terms.select(*_keep_version(terms), "term", F.explode(vowels).alias("vowel"))
     return (
         exploded.filter(F.instr(F.col("term"), F.col("vowel")) > 0)
@@ -84,9 +85,9 @@ def drop_one_vowel(terms: DataFrame) -> DataFrame:
     )
 
 
-def drop_all_vowels(terms: DataFrame) -> DataFrame:
+def drop_all_vowels(terms: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The term with every vowel deleted."""
-    body = F.translate(F.col("term"), "".join(T.VOWELS), "")
+    body = F.translate(F.col("term"), "".join(rules.vowels), "")
     return (
         terms.select(*_keep_version(terms), "term", body.alias("body"))
         .filter(F.col("body") != "")
@@ -94,13 +95,13 @@ def drop_all_vowels(terms: DataFrame) -> DataFrame:
     )
 
 
-def _context_alternation() -> str:
-    return "|".join(T.CONTEXT_WORDS)
+def _context_alternation(rules: RuleSettings) -> str:
+    return "|".join(rules.context_words)
 
 
-def _gate_rows(terms: DataFrame) -> DataFrame:
-    one = drop_one_vowel(terms).select("term", F.lit("drop_one").alias("source"), "body")
-    every = drop_all_vowels(terms).select("term", F.lit("drop_all").alias("source"), "body")
+def _gate_rows(terms: DataFrame, rules: RuleSettings) -> DataFrame:
+    one = drop_one_vowel(terms, rules).select("term", F.lit("drop_one").alias("source"), "body")
+    every = drop_all_vowels(terms, rules).select("term", F.lit("drop_all").alias("source"), "body")
     bodies = one.unionByName(every).distinct()
 
     body = F.col("body")
@@ -110,10 +111,10 @@ def _gate_rows(terms: DataFrame) -> DataFrame:
     w = F.when(~punct, body).when(wild, stripped).otherwise(T.esc(body))
     plain_text = F.when(punct & wild, stripped).otherwise(body)
     n = F.length(plain_text)
-    gated = n <= T.GATE_MAX_LEN
+    gated = n <= rules.gate_max_len
     pattern = F.when(
         gated,
-        F.concat(F.lit(r"\b(" + _context_alternation() + r")\s*"), w, F.lit(r"\b")),
+        F.concat(F.lit(r"\b(" + _context_alternation(rules) + r")\s*"), w, F.lit(r"\b")),
     ).otherwise(F.concat(F.lit(r"\b"), w, F.lit(r"\b")))
     # A wildcard body keeps any regular-expression syntax it had, unescaped.
     literal = F.when(~(punct & wild), body).when(~stripped.rlike(T.REGEX_META), stripped)
@@ -124,12 +125,12 @@ def _gate_rows(terms: DataFrame) -> DataFrame:
     )
 
 
-def gate_short_variants(terms: DataFrame) -> DataFrame:
+def gate_short_variants(terms: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Patterns of the dropped-vowel bodies; short bodies need a family context word first."""
-    return _gate_rows(terms).select("term", "source", "body", "gated", "pattern")
+    return _gate_rows(terms, rules).select("term", "source", "body", "gated", "pattern")
 
 
-def pattern_rows(lexicon: DataFrame) -> DataFrame:
+def pattern_rows(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Every pattern of the pattern rule with what the matcher needs to index it.
 
     ``form`` is 'word' (``\\bliteral\\b``), 'gated' (context word first),
@@ -137,7 +138,7 @@ def pattern_rows(lexicon: DataFrame) -> DataFrame:
     expression). ``literal`` is the text a match must contain, NULL for 'raw'.
     """
     base = _base_pattern_rows(lexicon).select("term", "pattern", "kind", "form", "literal")
-    vowel = _gate_rows(lexicon).select(
+    vowel = _gate_rows(lexicon, rules).select(
         "term", "pattern", F.lit("vowel").alias("kind"), "form", "literal"
     )
     both = base.unionByName(vowel)
@@ -146,22 +147,22 @@ def pattern_rows(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def pattern_set(lexicon: DataFrame) -> DataFrame:
+def pattern_set(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Distinct (term, pattern) of the pattern rule; 'base' wins over 'vowel'."""
-    return pattern_rows(lexicon).select("term", "kind", "pattern")
+    return pattern_rows(lexicon, rules).select("term", "kind", "pattern")
 
 
 # --- Disguised spellings (matched by equality) -----------------------------
 
 
-def _letters_only(lexicon: DataFrame) -> DataFrame:
+def _letters_only(lexicon: DataFrame, rules: RuleSettings) -> DataFrame:
     stem = F.col("stem")
-    return lexicon.filter(stem.rlike(r"\A[a-zA-Z]+\z") & (F.length(stem) >= T.SYMBOL_MIN_LETTERS))
+    return lexicon.filter(stem.rlike(r"\A[a-zA-Z]+\z") & (F.length(stem) >= rules.symbol_min_letters))
 
 
-def _edit_eligible(lexicon: DataFrame) -> DataFrame:
+def _edit_eligible(lexicon: DataFrame, rules: RuleSettings) -> DataFrame:
     return lexicon.filter(
-        (F.col("term_class") != "wildcard") & (F.length(F.col("term")) >= T.EDIT_MIN_LEN)
+        (F.col("term_class") != "wildcard") & (F.length(F.col("term")) >= rules.edit_min_len)
     )
 
 
@@ -176,97 +177,98 @@ def _swaps(variants: DataFrame, last_offset: int) -> DataFrame:
     )
 
 
-def _symbol_raw(lexicon: DataFrame) -> DataFrame:
+def _symbol_raw(lexicon: DataFrame, rules: RuleSettings) -> DataFrame:
     letters = F.array_distinct(F.split(F.col("stem"), ""))
-    symbols = F.array(*[F.lit(s) for s in T.SYMBOLS])
+    symbols = F.array(*[F.lit(s) for s in rules.symbols])
     return (
-        _letters_only(lexicon)
+        _letters_only(lexicon, rules)
         .select("term", "stem", F.explode(letters).alias("c"))
         .select("term", "stem", "c", F.explode(symbols).alias("s"))
         .select("term", T.replace_first(F.col("stem"), F.col("c"), F.col("s")).alias("variant"))
     )
 
 
-def _mask_raw(lexicon: DataFrame) -> DataFrame:
+def _mask_raw(lexicon: DataFrame, rules: RuleSettings) -> DataFrame:
     n = F.length(F.col("term"))
-    masks = F.array(*[F.lit(m) for m in T.MASKS])
+    masks = F.array(*[F.lit(m) for m in rules.masks])
     return (
-        _edit_eligible(lexicon)
+        _edit_eligible(lexicon, rules)
+        .filter(n >= 3)
         .select("term", F.explode(F.sequence(F.lit(1), n - 2)).alias("i"))
         .select("term", "i", F.explode(masks).alias("m"))
         .select("term", F.overlay(F.col("term"), F.col("m"), F.col("i") + 1, F.lit(2)).alias("variant"))
     )
 
 
-def _lookalike_raw(lexicon: DataFrame) -> DataFrame:
+def _lookalike_raw(lexicon: DataFrame, rules: RuleSettings) -> DataFrame:
     pairs = F.array(
-        *[F.struct(F.lit(k).alias("letter"), F.lit(v).alias("symbol")) for k, v in T.LOOKALIKE]
+        *[F.struct(F.lit(k).alias("letter"), F.lit(v).alias("symbol")) for k, v in rules.lookalikes]
     )
     return (
-        _edit_eligible(lexicon)
+        _edit_eligible(lexicon, rules)
         .select("term", F.explode(pairs).alias("p"))
         .filter(F.col("term").contains(F.col("p.letter")))
         .select("term", F.replace(F.col("term"), F.col("p.letter"), F.col("p.symbol")).alias("variant"))
     )
 
 
-def _obfuscation_parts(lexicon: DataFrame) -> list[tuple[str, DataFrame]]:
+def _obfuscation_parts(lexicon: DataFrame, rules: RuleSettings) -> list[tuple[str, DataFrame]]:
     """Each disguise operator's rows, duplicates kept, with its count column name."""
-    symbol = _symbol_raw(lexicon)
-    look = _lookalike_raw(lexicon)
+    symbol = _symbol_raw(lexicon, rules)
+    look = _lookalike_raw(lexicon, rules)
     return [
         ("n_symbol", symbol),
         ("n_symbol_swap", _swaps(symbol.withColumnRenamed("variant", "v"), 2)),
-        ("n_swap", _swaps(_edit_eligible(lexicon).select("term", F.col("term").alias("v")), 4)),
-        ("n_mask", _mask_raw(lexicon)),
+        ("n_swap", _swaps(_edit_eligible(lexicon, rules).select("term", F.col("term").alias("v")), 4)),
+        ("n_mask", _mask_raw(lexicon, rules)),
         ("n_lookalike", look),
         ("n_lookalike_swap", _swaps(look.withColumnRenamed("variant", "v"), 2)),
     ]
 
 
-def symbol_variants(lexicon: DataFrame) -> DataFrame:
+def symbol_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The stem with the first occurrence of one letter masked by one symbol."""
-    return _symbol_raw(lexicon).distinct()
+    return _symbol_raw(lexicon, rules).distinct()
 
 
-def symbol_swap_variants(lexicon: DataFrame) -> DataFrame:
+def symbol_swap_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Symbol-masked spellings with two neighbouring characters swapped."""
-    return _swaps(_symbol_raw(lexicon).withColumnRenamed("variant", "v"), 2).distinct()
+    return _swaps(_symbol_raw(lexicon, rules).withColumnRenamed("variant", "v"), 2).distinct()
 
 
-def swap_variants(lexicon: DataFrame) -> DataFrame:
+def swap_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Two inner neighbouring characters swapped; the first and last two stay."""
-    return _swaps(_edit_eligible(lexicon).select("term", F.col("term").alias("v")), 4).distinct()
+    return _swaps(_edit_eligible(lexicon, rules).select("term", F.col("term").alias("v")), 4).distinct()
 
 
-def mask_variants(lexicon: DataFrame) -> DataFrame:
+def mask_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Two neighbouring characters overwritten by a doubled mask symbol."""
-    return _mask_raw(lexicon).distinct()
+    return _mask_raw(lexicon, rules).distinct()
 
 
-def lookalike_variants(lexicon: DataFrame) -> DataFrame:
+def lookalike_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """One look-alike letter replaced everywhere by its symbol."""
-    return _lookalike_raw(lexicon).distinct()
+    return _lookalike_raw(lexicon, rules).distinct()
 
 
-def lookalike_swap_variants(lexicon: DataFrame) -> DataFrame:
+def lookalike_swap_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Look-alike spellings with two neighbouring characters swapped."""
-    return _swaps(_lookalike_raw(lexicon).withColumnRenamed("variant", "v"), 2).distinct()
+    return _swaps(_lookalike_raw(lexicon, rules).withColumnRenamed("variant", "v"), 2).distinct()
 
 
-def obfuscation_set(lexicon: DataFrame) -> DataFrame:
+def obfuscation_set(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Every disguised spelling of the obfuscation rule, duplicates removed (one shuffle)."""
-    parts = [df for _, df in _obfuscation_parts(lexicon)]
+    parts = [df for _, df in _obfuscation_parts(lexicon, rules)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
-def leet_variants(lexicon: DataFrame) -> DataFrame:
+def leet_variants(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The single leet spelling of each stem of three or more characters."""
-    return lexicon.filter(F.length(F.col("stem")) >= T.LEET_MIN_STEM).select(
-        "term", T.leet(F.col("stem")).alias("variant")
+    return lexicon.filter(F.length(F.col("stem")) >= rules.leet_min_stem).select(
+        "term", T.leet(F.col("stem"), rules.lookalikes).alias("variant")
     )
 
 
@@ -276,18 +278,18 @@ COUNT_COLUMNS = [
 ]
 
 
-def expansion_counts(lexicon: DataFrame) -> DataFrame:
+def expansion_counts(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Per term, how many distinct rows each expansion makes, and its leet spelling.
 
     All expansions are tagged and unioned, so the distinct counts of every
     operator come from one de-duplication and one aggregation.
     """
     tagged = [
-        drop_one_vowel(lexicon).select("term", F.lit("n_one_vowel").alias("op"), F.col("body").alias("value")),
-        drop_all_vowels(lexicon).select("term", F.lit("n_all_vowels").alias("op"), F.col("body").alias("value")),
-        pattern_rows(lexicon).select("term", F.lit("n_patterns").alias("op"), F.col("pattern").alias("value")),
+        drop_one_vowel(lexicon, rules).select("term", F.lit("n_one_vowel").alias("op"), F.col("body").alias("value")),
+        drop_all_vowels(lexicon, rules).select("term", F.lit("n_all_vowels").alias("op"), F.col("body").alias("value")),
+        pattern_rows(lexicon, rules).select("term", F.lit("n_patterns").alias("op"), F.col("pattern").alias("value")),
     ]
-    for name, df in _obfuscation_parts(lexicon):
+    for name, df in _obfuscation_parts(lexicon, rules):
         tagged.append(df.select("term", F.lit(name).alias("op"), F.col("variant").alias("value")))
         tagged.append(df.select("term", F.lit("n_obfuscation").alias("op"), F.col("variant").alias("value")))
     rows = tagged[0]
@@ -299,17 +301,17 @@ def expansion_counts(lexicon: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("op") == c, 1).otherwise(0)).alias(c) for c in COUNT_COLUMNS]
     )
     out = lexicon.select("term", "term_class").join(per_op, "term", "left")
-    out = out.join(leet_variants(lexicon).withColumnRenamed("variant", "leet"), "term", "left")
+    out = out.join(leet_variants(lexicon, rules).withColumnRenamed("variant", "leet"), "term", "left")
     return out.select(
         "term", "term_class", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS], "leet"
     )
 
 
-def expanded_lexicon(lexicon: DataFrame, version: str) -> DataFrame:
+def expanded_lexicon(lexicon: DataFrame, version: str, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The whole expansion of one version as (list_version, term, kind, value)."""
-    patterns = pattern_set(lexicon).select("term", F.lit("pattern").alias("kind"), F.col("pattern").alias("value"))
-    obf = obfuscation_set(lexicon).select("term", F.lit("obfuscation").alias("kind"), F.col("variant").alias("value"))
-    lt = leet_variants(lexicon).select("term", F.lit("leet").alias("kind"), F.col("variant").alias("value"))
+    patterns = pattern_set(lexicon, rules).select("term", F.lit("pattern").alias("kind"), F.col("pattern").alias("value"))
+    obf = obfuscation_set(lexicon, rules).select("term", F.lit("obfuscation").alias("kind"), F.col("variant").alias("value"))
+    lt = leet_variants(lexicon, rules).select("term", F.lit("leet").alias("kind"), F.col("variant").alias("value"))
     return (
         patterns.unionByName(obf).unionByName(lt).distinct()
         .select(F.lit(version).alias("list_version"), "term", "kind", "value")

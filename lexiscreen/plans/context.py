@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscreen import __version__
+from lexiscreen.functions.rules import DEFAULT_RULES, RuleSettings
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.sources import lexicon as LX
@@ -45,12 +46,14 @@ def classified_terms(spark: SparkSession, data_dir: str, version: str = DEFAULT_
     return _LEXICONS[key]
 
 
-def term_matcher(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> D.Matcher:
-    """The expanded lexicon of a term-list version, built once per session."""
-    key = (id(spark), os.path.abspath(data_dir), version)
+def term_matcher(
+    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, rules: RuleSettings = DEFAULT_RULES
+) -> D.Matcher:
+    """The expanded lexicon of a term-list version, built once per session and rule settings."""
+    key = (id(spark), os.path.abspath(data_dir), version, rules)
     if key not in _MATCHERS:
         lexicon = classified_terms(spark, data_dir, version)
-        _MATCHERS[key] = D.build_matcher(lexicon.select("term"), lexicon)
+        _MATCHERS[key] = D.build_matcher(lexicon.select("term"), lexicon, rules)
     return _MATCHERS[key]
 
 

@@ -7,16 +7,20 @@ publish files write under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
+from lexiscreen.functions.rules import DEFAULT_RULES, RuleSettings
 from lexiscreen.operators import changes as CH
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.operators import families as FAM
 from lexiscreen.operators import reports as RP
 from lexiscreen.operators import reviews as RV
+from lexiscreen.operators import tuning as TU
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
 from lexiscreen.sources import lexicon as LX
@@ -187,6 +191,10 @@ def file_integrity_check(spark: SparkSession, d: str) -> DataFrame:
     return RP.file_integrity_check(_lines(spark, d))
 
 
+def profile_record_fields(spark: SparkSession, d: str) -> DataFrame:
+    return R.profile_fields(_lines(spark, d))
+
+
 # --- Screening --------------------------------------------------------------------
 
 
@@ -345,6 +353,35 @@ def rescreen_on_lexicon_change(spark: SparkSession, d: str, old: str = OLD, new:
     )
 
 
+# --- Tuning the term list and the rules ----------------------------------------------
+
+#: Only dropped-vowel spellings of one or two characters need a family word before them.
+FEWER_CONTEXT_WORDS = replace(DEFAULT_RULES, gate_max_len=2)
+
+
+def near_miss_names(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    return TU.near_miss_names(screen_distinct_values(spark, d, version), _lexicon(spark, d, version))
+
+
+def term_removal_impact(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    return TU.term_removal_impact(
+        _records(spark, d), review_label_consensus(spark, d), _terms(spark, d, version), C.term_matcher(spark, d, version)
+    )
+
+
+def compare_rule_settings(
+    spark: SparkSession, d: str, version: str = V, old: RuleSettings = DEFAULT_RULES, new: RuleSettings = FEWER_CONTEXT_WORDS
+) -> DataFrame:
+    """Record lines whose verdict changes when the rules' values are edited."""
+    return TU.compare_verdicts(_records(spark, d), C.term_matcher(spark, d, version, old), C.term_matcher(spark, d, version, new))
+
+
+def propose_wildcard_terms(spark: SparkSession, d: str, version: str = V, min_names: int = 3) -> DataFrame:
+    acceptable = review_label_consensus(spark, d).filter("label = 0")
+    missed = missed_offensive_names(spark, d, version)
+    return TU.propose_wildcard_terms(_records(spark, d), missed, acceptable, C.term_matcher(spark, d, version), min_names)
+
+
 # --- Earlier run's tagged output ------------------------------------------------------
 
 
@@ -591,6 +628,16 @@ SELECT src_file, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_positions,
 FROM pos GROUP BY src_file
 """
 
+PROFILE_RECORD_FIELDS_SQL = r"""
+WITH fields AS (
+  SELECT src_file, unnest(range(len(parts)))::INTEGER AS field_index, unnest(parts) AS value
+  FROM (SELECT DISTINCT src_file, line_no, string_split(line, ',') AS parts FROM person_lines))
+SELECT src_file, field_index, count(*) AS n_lines, count(*) FILTER (value = '') AS n_empty,
+       count(*) FILTER (value = 'null') AS n_null_text, count(*) FILTER (regexp_full_match(value, '-?[0-9]+')) AS n_number,
+       count(DISTINCT value) AS n_distinct, min(length(value))::INTEGER AS min_length, max(length(value))::INTEGER AS max_length
+FROM fields GROUP BY src_file, field_index
+"""
+
 CURRENT_RECORDS_SQL = """
 WITH r AS (
   SELECT src_file, line_no, landed_at, coalesce(p[1], '') AS rec_key,
@@ -640,6 +687,7 @@ SQL_BY_QUERY = {
     "read_records": READ_RECORDS_SQL,
     "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
     "file_integrity_check": FILE_INTEGRITY_CHECK_SQL,
+    "profile_record_fields": PROFILE_RECORD_FIELDS_SQL,
     "current_records": CURRENT_RECORDS_SQL,
     "latest_name_changes": LATEST_NAME_CHANGES_SQL,
     "resent_change_events": RESENT_CHANGE_EVENTS_SQL,

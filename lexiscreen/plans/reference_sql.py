@@ -10,10 +10,11 @@ widened to include the vertical tab.
 from __future__ import annotations
 
 from lexiscreen.functions import text as T
+from lexiscreen.functions.rules import CONTEXT_WORDS
 
 VERSION = "2025-04"
 
-_CONTEXT = "|".join(T.CONTEXT_WORDS)
+_CONTEXT = "|".join(CONTEXT_WORDS)
 _PUNCT = r"[!-/:-@\[-`{-~]"
 _WS = r"[\t\n\x0B\f\r ]"
 _META = r"[\\.\[\]{}()*+?^$|]"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiscreen.storage import store
+from lexiscreen.storage import sized_broadcast, store
 
 KEY_FIELD = 0
 FIRST_FIELD = 5
@@ -42,6 +42,42 @@ def read_records(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each (src_file, line_no) once; rows equal in it are equal in every column.
+
+    Few positions repeat. Only their lines are shuffled; all others stay where they are.
+    """
+    position = ["src_file", "line_no"]
+    repeated = store(lines.groupBy(*position).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*position))
+    repeated = sized_broadcast(repeated)
+    return lines.join(repeated, position, "left_anti").unionByName(lines.join(repeated, position, "left_semi").dropDuplicates(position))
+
+
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """For each file and field position (from 0): how many lines have the field, and what it holds.
+
+    Equal values of a field are counted together first, in every task. So a
+    value that fills a whole column costs no more than a rare one, and the
+    number of different values is exact.
+    """
+    fields = distinct_lines(lines).select("src_file", F.posexplode(split_line(F.col("line"))).alias("field_index", "value"))
+    values = fields.groupBy("src_file", "field_index", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    value, length = F.col("value"), F.length("value")
+    return values.groupBy("src_file", "field_index").agg(
+        F.sum("n").alias("n_lines"),
+        lines_where(value == "").alias("n_empty"),
+        lines_where(value == "null").alias("n_null_text"),
+        lines_where(value.rlike(r"\A-?[0-9]+\z")).alias("n_number"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+    )
+
+
 def load_person_lines(spark: SparkSession, path: str) -> DataFrame:
     """The delivered record lines table (src_file, line_no, landed_at, line)."""
     return spark.read.parquet(path)
