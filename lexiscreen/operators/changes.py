@@ -172,15 +172,20 @@ def _after(at: Column, d_at: Column) -> Column:
     return (origin & d_at.isNull()) | real_after
 
 
-def current_names(summary: DataFrame) -> DataFrame:
-    """Records existing after all changes: (rec_key, first_name, last_name)."""
+def with_names(summary: DataFrame) -> DataFrame:
+    """``summary`` with first_name and last_name after all changes; both are NULL for a deleted record."""
     first_live = _after(F.col("first_at"), F.col("d_at"))
     last_live = _after(F.col("last_at"), F.col("d_at"))
-    return summary.filter(first_live | last_live).select(
-        "rec_key",
-        F.when(first_live, F.col("first_value")).otherwise(F.lit("")).alias("first_name"),
-        F.when(last_live, F.col("last_value")).otherwise(F.lit("")).alias("last_name"),
-    )
+
+    def name(live: Column, value: str) -> Column:
+        return F.when(live, F.col(value)).when(first_live | last_live, F.lit(""))
+
+    return summary.withColumns({"first_name": name(first_live, "first_value"), "last_name": name(last_live, "last_value")})
+
+
+def current_names(summary: DataFrame) -> DataFrame:
+    """Records existing after all changes: (rec_key, first_name, last_name)."""
+    return with_names(summary).filter("first_name is not null").select("rec_key", "first_name", "last_name")
 
 
 def start_state(person_lines: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from lexiscreen.operators import reviews as RV
 from lexiscreen.operators import tuning as TU
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
+from lexiscreen.plans.verdict_table import VerdictTable, content_tag
 from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
@@ -491,13 +492,15 @@ def merged_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_name_changes(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    """The current verdict table per key, written to the shared folder (rerun-stable)."""
-    names = merged_names(spark, d)
-    screened = D.screen_fields(names, R.NAME_FIELDS, C.term_matcher(spark, d, version))
-    out = screened.select("rec_key", "first_name", "last_name", "flag", "field", "reason")
-    path = C.data_output_path(spark, d, "verdict_table", f"list_version={version}")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The current verdict per key, in a stored table that takes up only changes it doesn't have yet.
+
+    Other record lines or another term list start a table of their own.
+    """
+    basis = content_tag(_lines(spark, d), _terms(spark, d, version))
+    path = C.data_output_path(spark, d, "verdict_table", f"list_version={version}", basis)
+    table = VerdictTable(spark, path, C.term_matcher(spark, d, version), lambda: CH.start_state(_lines(spark, d)))
+    table.apply(_changes(spark, d))
+    return table.read()
 
 
 # --- Reviews ------------------------------------------------------------------------------

@@ -37,9 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     return os.path.dirname(context.getCheckpointDir())
 
 
+def unused_name() -> str:
+    """A name that no other folder has."""
+    return uuid.uuid4().hex
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_dir(spark)}/lexiscreen-{kind}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/lexiscreen-{kind}/{unused_name()}"
 
 
 def store(df: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ left off.
   Each batch has counts of its own, so one that is written again is not counted twice.
 * De-duplication of re-sent lines keeps the emitted positions as streaming
   state (``dropDuplicates``).
-* The change merge folds each batch into a per-key summary whose merge is a
-  maximum, so replays and late events are harmless.
+* The change merge appends the records that a batch touches to a keyed table,
+  which knows the changes it has, so replays and late events are harmless.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscreen.operators import changes as CH
 from lexiscreen.operators import detect as D
 from lexiscreen.plans import delivery as DL
-from lexiscreen.sources import records as R
+from lexiscreen.plans.verdict_table import VerdictTable
 
 LINE_SCHEMA = "src_file string, line_no bigint, landed_at timestamp, line string"
 CHANGE_SCHEMA = (
@@ -156,100 +155,21 @@ def alert_on_changes_stream(
     return _run(writer, available_now)
 
 
-STATE_BUCKETS = 64
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _overwrite_buckets(rows: DataFrame, path: str) -> None:
-    """Replace only the buckets present in ``rows`` (dynamic partition overwrite)."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
 def merge_changes_stream(
     spark: SparkSession, source: str, start: DataFrame, m: D.Matcher, state_dir: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None, buckets: int = STATE_BUCKETS,
+    available_now: bool = True, max_files: int | None = None,
 ):
-    """Upsert each batch of name changes into the verdict table keyed by rec_key.
-
-    ``state_dir`` holds two tables bucketed by a hash of the key: the per-key
-    summary (latest delete, latest set per field, with its change time) and
-    the verdict table. A batch reads only the buckets its keys fall in, folds
-    its events into their summaries, re-screens those keys and stages the new
-    content of just those buckets under its batch id, marked complete; then it
-    overwrites those buckets from the stage. Other buckets are not touched.
-    The fold is a maximum over events, so late events never undo later ones,
-    and a replayed batch republishes its complete stage.
-    """
-    summary_path = f"{state_dir}/summary"
-    verdict_path = f"{state_dir}/verdicts"
-    ready = f"{state_dir}/initialized"
-
-    def screen(summary: DataFrame) -> DataFrame:
-        names = CH.current_names(summary)
-        return D.screen_fields(names, R.NAME_FIELDS, m).select(
-            "rec_key", "first_name", "last_name", "flag", "field", "reason", _bucket("rec_key", buckets).alias("bucket")
-        )
-
-    def initialized() -> bool:
-        try:
-            spark.read.parquet(ready)
-            return True
-        except Exception:
-            return False
-
-    if not initialized():
-        first = D.materialize(CH.change_summary(start, start.limit(0).select(
-            F.lit(None).cast("bigint").alias("change_id"), "rec_key", F.lit(None).cast("string").alias("field"),
-            F.lit(None).cast("string").alias("new_value"), F.lit(None).cast("string").alias("op"),
-            F.lit(None).cast("timestamp").alias("changed_at"),
-        )).withColumn("bucket", _bucket("rec_key", buckets)))
-        first.write.mode("overwrite").partitionBy("bucket").parquet(summary_path)
-        screen(spark.read.parquet(summary_path)).write.mode("overwrite").partitionBy("bucket").parquet(verdict_path)
-        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(ready)
-
-    def exists(path: str) -> bool:
-        try:
-            spark.read.parquet(path)
-            return True
-        except Exception:
-            return False
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{state_dir}/staging/batch_id={batch_id}"
-        if not exists(f"{stage}/complete"):
-            events = D.materialize(CH.change_summary(None, batch).withColumn("bucket", _bucket("rec_key", buckets)))
-            touched = events.select("bucket").distinct()
-            keys = events.select("rec_key")
-            current = spark.read.parquet(summary_path).join(F.broadcast(touched), "bucket", "left_semi")
-            merged = CH.summarize(
-                CH.as_summary_rows(current.drop("bucket")).unionByName(CH.as_summary_rows(events.drop("bucket")))
-            ).withColumn("bucket", _bucket("rec_key", buckets))
-            merged.write.mode("overwrite").parquet(f"{stage}/summary")
-            staged = spark.read.parquet(f"{stage}/summary")
-            # Verdicts of untouched keys in these buckets are kept; touched keys are screened again.
-            kept = (
-                spark.read.parquet(verdict_path)
-                .join(F.broadcast(touched), "bucket", "left_semi")
-                .join(keys, "rec_key", "left_anti")
-            )
-            fresh = screen(staged.join(keys, "rec_key", "left_semi").drop("bucket"))
-            # A row without a key marks each bucket, so one whose records are all deleted is replaced too.
-            marks = touched.select("bucket")
-            kept.filter("rec_key is not null").unionByName(fresh).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(f"{stage}/verdicts")
-            spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{stage}/complete")
-        # Publishing replaces whole buckets from a complete stage, so a replay
-        # after a failure part-way through publishing simply publishes again.
-        _overwrite_buckets(spark.read.parquet(f"{stage}/summary"), summary_path)
-        _overwrite_buckets(spark.read.parquet(f"{stage}/verdicts"), verdict_path)
+    """Apply each batch of name changes to the verdict table in ``state_dir``, which writes only the records touched.
 
+    The table knows the changes it has, so a batch that is replayed after a
+    stop changes nothing.
+    """
+    table = VerdictTable(spark, state_dir, m, lambda: start)
     changes = _source(spark, source, CHANGE_SCHEMA, max_files)
-    writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(lambda batch, _: table.apply(batch) and None).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def current_verdict_table(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_verdict_table(spark: SparkSession, state_dir: str, m: D.Matcher | None = None) -> DataFrame:
     """The streamed verdict table as it stands."""
-    return spark.read.parquet(f"{state_dir}/verdicts").filter("rec_key is not null").drop("bucket")
+    return VerdictTable(spark, state_dir, m, None).read()

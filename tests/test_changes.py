@@ -1,6 +1,11 @@
 import datetime as dt
 
+import pytest
+
 from lexiscreen.operators import changes as CH
+from lexiscreen.operators import detect as D
+from lexiscreen.plans.verdict_table import VerdictTable
+from lexiscreen.sources import lexicon as LX
 
 SCHEMA = "change_id bigint, rec_key string, field string, new_value string, op string, changed_at timestamp, landed_at timestamp"
 
@@ -124,3 +129,53 @@ def test_merge_matches_sequential_application(spark, sf01):
     expected = sorted((k, v[0], v[1]) for k, v in state.items())
     got = sorted((r.rec_key, r.first_name, r.last_name) for r in Q.merged_names(spark, sf01).collect())
     assert got == expected
+
+
+def _made_up_table(spark, path, compact_after=3):
+    m = D.build_matcher(LX.terms_from_values(spark, ["stupid"]))
+    start = spark.createDataFrame([(f"k{i}", "ann", "lee") for i in range(20)], "rec_key string, first_name string, last_name string")
+    return VerdictTable(spark, path, m, lambda: start, compact_after)
+
+
+def _made_up_changes(spark, rows):
+    times = [(i, key, field, value, op, dt.datetime(2025, 3, day)) for i, key, field, value, op, day in rows]
+    return spark.createDataFrame(times, "change_id long, rec_key string, field string, new_value string, op string, changed_at timestamp")
+
+
+def test_a_small_feed_writes_only_its_own_records(spark, scratch):
+    """Changes made up for the test: a set, a delete, a record that comes back, a late event and a new record."""
+    table = _made_up_table(spark, scratch)
+    feeds = [
+        [(1, "k1", "first", "Stupid", "U", 5), (2, "k2", "first", None, "D", 5)],
+        [(3, "k1", "first", "bob", "U", 4), (4, "new", "last", "stupid", "U", 6)],
+        [(5, "k2", "last", "kim", "U", 7), (6, "k3", "last", None, "U", 7)],
+        [(7, "new", "last", None, "D", 8)],
+    ]
+    expected = {f"k{i}": ("ann", "lee", 0) for i in range(20)}
+    steps = [
+        {"k1": ("Stupid", "lee", 1), "k2": None}, {"new": ("", "stupid", 1)}, {"k2": ("", "kim", 0), "k3": ("ann", "", 0)}, {"new": None},
+    ]
+    for feed, step in zip(feeds, steps):
+        changes = _made_up_changes(spark, feed)
+        assert table.apply(changes) == len({row[1] for row in feed})
+        assert table.apply(changes) == 0
+        expected = {k: v for k, v in (expected | step).items() if v}
+        assert {r.rec_key: (r.first_name, r.last_name, r.flag) for r in table.read().collect()} == expected
+    assert len(table.log()) < 4  # the latest rows were brought together
+    assert table.apply(_made_up_changes(spark, sum(feeds, []))) == 0
+
+
+def test_a_run_stopped_before_its_log_entry_changes_nothing(spark, scratch, monkeypatch):
+    table = _made_up_table(spark, scratch)
+    table.apply(_made_up_changes(spark, [(1, "k1", "first", "bob", "U", 5)]))
+    before, change = table.read().collect(), _made_up_changes(spark, [(2, "k1", "last", "stupid", "U", 6)])
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(spark, "createDataFrame", stopped)
+        table.apply(change)
+    assert sorted(table.read().collect()) == sorted(before)
+    assert table.apply(change) == 1
+    assert table.read().filter("rec_key = 'k1' and flag = 1").count() == 1
