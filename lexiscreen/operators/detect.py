@@ -63,14 +63,16 @@ class Matcher:
         self.index.unpersist()
 
 
-def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None, rules: RuleSettings = DEFAULT_RULES) -> Matcher:
+def build_matcher(terms: DataFrame, rules: RuleSettings = DEFAULT_RULES, expansion: DataFrame | None = None) -> Matcher:
     """Expand ``terms`` (column ``term``) into the tables the rules join with.
 
-    ``lexicon`` may pass the already classified terms to reuse; ``rules`` the
-    values to expand and screen with.
+    ``rules`` are the values to expand and screen with. ``expansion`` may pass
+    the stored :func:`~lexiscreen.operators.expand.expanded_lexicon` of the
+    terms under these rules, which saves expanding them again.
     """
-    lexicon = lexicon if lexicon is not None else X.classify_terms(terms)
-    rows = X.pattern_rows(lexicon, rules).withColumn("java", T.java_regex(F.col("pattern")))
+    expansion = expansion if expansion is not None else X.expanded_lexicon(X.classify_terms(terms), rules)
+    rows = expansion.filter("kind = 'pattern'").select("term", F.col("value").alias("pattern"), "form", "literal")
+    rows = rows.withColumn("java", T.java_regex(F.col("pattern")))
     rows = rows.filter(T.regex_is_valid(F.col("java")))
 
     literal = F.col("literal")
@@ -103,17 +105,17 @@ def build_matcher(terms: DataFrame, lexicon: DataFrame | None = None, rules: Rul
     scan_rows = rows.filter(~indexed).select("term", "pattern", "form", "literal", "java")
     scan = [tuple(r) for r in scan_rows.orderBy("pattern", "term").collect()]
 
-    def spellings(df: DataFrame, probe: str, rule_no: int) -> DataFrame:
+    def spellings(kind: str, probe: str, rule_no: int) -> DataFrame:
         # A spelling holding whitespace can never equal a token or a squashed value.
-        return df.filter(~F.col("variant").rlike(r"\s")).select(
-            F.lit(probe).alias("probe"), F.col("variant").alias("key"), F.lit(rule_no).alias("rule_no"), "term",
+        return expansion.filter((F.col("kind") == kind) & ~F.col("value").rlike(r"\s")).select(
+            F.lit(probe).alias("probe"), F.col("value").alias("key"), F.lit(rule_no).alias("rule_no"), "term",
             F.lit(None).cast("string").alias("pattern"), F.lit(None).cast("string").alias("java"),
             F.lit(True).alias("exact"),
         )
 
     index = (
-        anchors.unionByName(spellings(X.obfuscation_set(lexicon, rules), "O", 3))
-        .unionByName(spellings(X.leet_variants(lexicon, rules), "L", 4))
+        anchors.unionByName(spellings("obfuscation", "O", 3))
+        .unionByName(spellings("leet", "L", 4))
         .distinct()
         .cache()
     )

@@ -307,15 +307,14 @@ def expansion_counts(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) ->
     )
 
 
-def expanded_lexicon(lexicon: DataFrame, version: str, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
-    """The whole expansion of one version as (list_version, term, kind, value)."""
-    patterns = pattern_set(lexicon, rules).select("term", F.lit("pattern").alias("kind"), F.col("pattern").alias("value"))
-    obf = obfuscation_set(lexicon, rules).select("term", F.lit("obfuscation").alias("kind"), F.col("variant").alias("value"))
-    lt = leet_variants(lexicon, rules).select("term", F.lit("leet").alias("kind"), F.col("variant").alias("value"))
-    return (
-        patterns.unionByName(obf).unionByName(lt).distinct()
-        .select(F.lit(version).alias("list_version"), "term", "kind", "value")
-    )
+def expanded_lexicon(lexicon: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
+    """The whole expansion as (term, kind, value), with the form and literal text of each pattern."""
+    patterns = pattern_rows(lexicon, rules).select("term", F.lit("pattern").alias("kind"), F.col("pattern").alias("value"), "form", "literal")
+    spellings = [("obfuscation", obfuscation_set(lexicon, rules)), ("leet", leet_variants(lexicon, rules))]
+    for kind, rows in spellings:
+        rows = rows.select("term", F.lit(kind).alias("kind"), F.col("variant").alias("value")).distinct()
+        patterns = patterns.unionByName(rows, allowMissingColumns=True)
+    return patterns
 
 
 def words_as_terms(df: DataFrame, column: str) -> DataFrame:

@@ -23,10 +23,11 @@ from lexiscreen.operators import reviews as RV
 from lexiscreen.operators import tuning as TU
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
-from lexiscreen.plans.verdict_table import VerdictTable, content_tag
+from lexiscreen.plans.verdict_table import VerdictTable
 from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
+from lexiscreen.storage import content_tag
 from lexiscreen.streaming import jobs as S
 
 V = C.DEFAULT_VERSION
@@ -142,15 +143,8 @@ def expansion_counts(spark: SparkSession, d: str, version: str = V) -> DataFrame
 
 
 def expand_lexicon(spark: SparkSession, d: str, version: str = V) -> DataFrame:
-    """Build the expanded lexicon of a version once and store it; reuse it while it exists."""
-    path = C.data_output_path(spark, d, "expanded_lexicon", f"list_version={version}")
-    try:
-        stored = spark.read.parquet(path)
-        return stored.select(F.lit(version).alias("list_version"), "term", "kind", "value")
-    except Exception:
-        pass
-    X.expanded_lexicon(_lexicon(spark, d, version), version).drop("list_version").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(F.lit(version).alias("list_version"), "term", "kind", "value")
+    """The expanded lexicon of a version, stored once for as long as its terms stay the same; all screening reads it."""
+    return C.stored_expansion(spark, d, version).select(F.lit(version).alias("list_version"), "term", "kind", "value")
 
 
 def lexicon_version_diff(spark: SparkSession, d: str, old: str = OLD, new: str = V) -> DataFrame:

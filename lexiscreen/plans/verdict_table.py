@@ -100,13 +100,3 @@ class VerdictTable:
             ids = self._applied()
             self._commit(generation + 1, True, self.rows().drop("generation").unionByName(ids, allowMissingColumns=True))
         return touched
-
-
-def content_tag(*tables: DataFrame) -> str:
-    """A short text that changes when a row of these tables does, whatever their order."""
-    tag = []
-    for t in tables:
-        row = F.xxhash64(*t.columns).cast("decimal(20,0)")
-        n, total = t.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
-        tag.append(f"{n}-{int(total) % (1 << 64):x}")
-    return "_".join(tag)

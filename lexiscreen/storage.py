@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,30 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes
     """
     rows, size = df.agg(F.count(F.lit(1)), _approx_bytes(df)).first()
     return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
+
+
+def content_tag(*tables: DataFrame) -> str:
+    """A short text that changes when a row of these tables does, whatever their order."""
+    tag = []
+    for t in tables:
+        row = F.xxhash64(*t.columns).cast("decimal(20,0)")
+        n, total = t.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+        tag.append(f"{n}-{int(total) % (1 << 64):x}")
+    return "_".join(tag)
+
+
+def store_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``path``, made and written there by the first run that needs it.
+
+    It counts as written once ``ready`` names its folder, so what a stopped
+    run leaves behind is never read.
+    """
+    try:
+        folder = spark.read.schema("folder string").parquet(f"{path}/ready").first().folder
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        folder = unused_name()
+        make().write.parquet(f"{path}/{folder}")
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{path}/ready")
+    return spark.read.parquet(f"{path}/{folder}")

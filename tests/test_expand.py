@@ -1,7 +1,10 @@
 from pyspark.sql import functions as F
 
 from golden import GOLDEN_COUNTS, GOLDEN_TERMS
+from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
+from lexiscreen.plans import context as C
+from lexiscreen.plans import queries as Q
 from lexiscreen.sources import lexicon as LX
 
 
@@ -76,3 +79,24 @@ def test_missing_version_fails(spark):
         except LX.LexiconError:
             continue
         raise AssertionError("an unusable term list must fail")
+
+
+def test_an_edited_list_is_expanded_anew_under_its_old_name(spark, scratch):
+    """Term lists made up for the test: the second one changes a single term of the same version."""
+    def write(folder, terms):
+        rows = [("2025-04", i, t) for i, t in enumerate(terms, 1)]
+        spark.createDataFrame(rows, "list_version string, line_no long, term string").write.mode("overwrite").parquet(f"{scratch}/{folder}/term_lines.parquet")
+        return f"{scratch}/{folder}"
+
+    folder = write("lists", ["stupid", "worthless"])
+    first = Q.expand_lexicon(spark, folder)
+    assert first.inputFiles() == Q.expand_lexicon(spark, folder).inputFiles()
+    old = C.term_matcher(spark, folder)
+    write("lists", ["stupid", "useless"])
+    second = Q.expand_lexicon(spark, folder)
+    assert {r.term for r in second.select("term").distinct().collect()} == {"stupid", "useless"}
+    names = spark.createDataFrame([("worthless",), ("useless",)], "norm string")
+    hits = [{r.norm for r in D.screen_values(names, m).collect()} for m in (old, C.term_matcher(spark, folder))]
+    assert hits == [{"worthless"}, {"useless"}]
+    # Screening reads the stored expansion.
+    assert sorted(C.stored_expansion(spark, folder).inputFiles()) == sorted(second.inputFiles())
