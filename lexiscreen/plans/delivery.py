@@ -26,8 +26,11 @@ from lexiscreen.operators import detect as D
 from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
 from lexiscreen.sources import tagged as TG
+from lexiscreen.storage import unused_name
 
 SCREEN_COLUMNS = ["src_file", "line_no", "rec_key", "flag", "field", "reason", "pattern"]
+SCREEN_SCHEMA = "src_file string, line_no bigint, rec_key string, flag int, field string, reason string, pattern string"
+RUN_SCHEMA = "finished string, folder string"
 
 
 def screen_records(records: DataFrame, m: D.Matcher) -> DataFrame:
@@ -74,9 +77,12 @@ def screen_delivery_job(
 
     The screened rows are written once as a Parquet table, which cuts the
     lineage, and every published folder is derived from it, so the three
-    outputs agree with each other. Each output replaces the previous one.
-    Returns the screened rows read back from that table.
+    outputs agree with each other. A run writes to a folder of its own and
+    enters it in ``published`` when all is there. Until then readers, who ask
+    :func:`latest_run`, get the previous run's outputs, and so they do if a
+    run fails. Returns the screened rows read back from that table.
     """
+    run = f"{out_dir}/runs/{unused_name()}"
     report: dict = {"list_version": version, "started": dt.datetime.now(dt.UTC).isoformat(), "steps": []}
     step = "start"
     try:
@@ -86,23 +92,28 @@ def screen_delivery_job(
 
         step = "screen"
         screened = screen_lines(lines, m)
-        table_path = f"{out_dir}/screened"
-        screened.write.mode("overwrite").parquet(table_path)
+        table_path = f"{run}/screened"
+        screened.write.parquet(table_path)
         report["steps"].append(step)
         stored = spark.read.parquet(table_path)
 
         step = "write_verdicts"
-        TG.write_text(TG.verdict_lines(stored), f"{out_dir}/verdicts")
+        TG.write_text(TG.verdict_lines(stored), f"{run}/verdicts")
         report["steps"].append(step)
 
         step = "write_details"
-        TG.write_text(TG.detail_lines(details(stored)), f"{out_dir}/details")
+        TG.write_text(TG.detail_lines(details(stored)), f"{run}/details")
         report["steps"].append(step)
 
         step = "count_reasons"
         counts = reason_counts(stored)
-        counts.write.mode("overwrite").parquet(f"{out_dir}/reason_counts")
-        report["reason_counts"] = {r["reason"]: r["n"] for r in spark.read.parquet(f"{out_dir}/reason_counts").collect()}
+        counts.write.parquet(f"{run}/reason_counts")
+        report["reason_counts"] = {r["reason"]: r["n"] for r in spark.read.parquet(f"{run}/reason_counts").collect()}
+        report["steps"].append(step)
+
+        step = "publish"
+        entry = spark.createDataFrame([(dt.datetime.now(dt.UTC).isoformat(), run)], RUN_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
         report["steps"].append(step)
         report["outcome"] = "succeeded"
     except Exception as exc:
@@ -115,6 +126,11 @@ def screen_delivery_job(
     return stored.select(*SCREEN_COLUMNS)
 
 
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder with the screened, verdicts, details and reason_counts of the last run that finished."""
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{out_dir}/published").orderBy(F.desc("finished")).first().folder
+
+
 def screen_to_tagged_job(lines: DataFrame, m: D.Matcher, out_path: str | None = None) -> DataFrame:
     """Screen and produce the mixed tagged dataset; optionally write it as gzip text.
 
@@ -186,11 +202,11 @@ def _published(spark: SparkSession, log_path: str, version: str) -> DataFrame |
 
 
 def read_published(spark: SparkSession, out_dir: str, version: str) -> DataFrame:
-    """The screened rows of every published file of a version."""
+    """The screened rows of every published file of a version; none if no file is published."""
     published = _published(spark, f"{out_dir}/published", version)
+    if published is None or published.isEmpty():
+        return spark.createDataFrame([], SCREEN_SCHEMA)
     data = spark.read.parquet(f"{out_dir}/screened/list_version={version}")
-    if published is None:
-        return data.limit(0).select(*SCREEN_COLUMNS)
     return data.join(published, "src_file", "left_semi").select(*SCREEN_COLUMNS)
 
 

@@ -28,13 +28,37 @@ def test_screen_delivery_laws(spark, sf01, scratch):
     n = lines.count()
     assert out.count() == n
     flagged = out.filter(F.col("flag") == 1).count()
-    details = spark.read.text(f"{scratch}/details").count()
-    counts = spark.read.parquet(f"{scratch}/reason_counts").agg(F.sum("n")).first()[0]
+    run = DL.latest_run(spark, scratch)
+    details = spark.read.text(f"{run}/details").count()
+    counts = spark.read.parquet(f"{run}/reason_counts").agg(F.sum("n")).first()[0]
     assert flagged == details == counts
-    assert spark.read.text(f"{scratch}/verdicts").count() == n
+    assert spark.read.text(f"{run}/verdicts").count() == n
     # A rerun replaces the outputs rather than adding to them.
     DL.screen_delivery_job(spark, lines, lambda: m, scratch, "2025-04")
-    assert spark.read.text(f"{scratch}/verdicts").count() == n
+    assert DL.latest_run(spark, scratch) != run
+    assert spark.read.text(f"{DL.latest_run(spark, scratch)}/verdicts").count() == n
+
+
+def test_a_run_that_fails_leaves_the_previous_outputs(spark, sf001, scratch, monkeypatch):
+    lines, m = C.table(spark, sf001, "person_lines"), C.term_matcher(spark, sf001)
+    DL.screen_delivery_job(spark, lines, lambda: m, scratch, "2025-04")
+    run = DL.latest_run(spark, scratch)
+    before = _rows(spark.read.text(f"{run}/verdicts"))
+
+    def full_disk(rows):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(DL, "details", full_disk)
+    with pytest.raises(OSError):
+        DL.screen_delivery_job(spark, lines.limit(5), lambda: m, scratch, "2025-04")
+    assert json.loads(spark.read.text(f"{scratch}/report").first()[0])["failed_step"] == "write_details"
+    assert DL.latest_run(spark, scratch) == run and _rows(spark.read.text(f"{run}/verdicts")) == before
+
+
+def test_an_empty_delivery_has_no_verdicts(spark, sf001, scratch):
+    none = C.table(spark, sf001, "person_lines").filter("false")
+    empty = DL.resumable_screen(spark, none, C.term_matcher(spark, sf001), scratch, "2025-04")
+    assert empty.count() == 0 and empty.columns == DL.SCREEN_COLUMNS
 
 
 def test_resume_after_stop_equals_one_run(spark, sf001, scratch):
