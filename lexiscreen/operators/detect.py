@@ -195,7 +195,7 @@ def value_ids(values: DataFrame) -> DataFrame:
 _PROBE = "array<struct<probe:string,src:int,key:string>>"
 
 
-def _probes(vals: DataFrame, rules: RuleSettings) -> DataFrame:
+def _probes(vals: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """(vid, probe, src, key): the words of each value that the lexicon index is probed with.
 
     'A': ASCII word runs of the lower-cased value (src 0) and of its squashed
