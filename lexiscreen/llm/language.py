@@ -41,13 +41,18 @@ TRAIN_PER_LANGUAGE, TRAIN_ROWS = 1200, 6000
 FEATURES = 4096
 STEPS, PENALTY = 300, 1e-4
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_NUMBER_SIGN = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Bytes of letters from which on a text shows whether its language was learned.
 TELLING = 120
 
 
+def has_letter(text: str) -> bool:
+    """Number signs such as ½ or ② are no letters."""
+    return any(found[0].isalpha() for found in LETTER_OR_NUMBER_SIGN.finditer(text))
+
+
 def features(text: str) -> np.ndarray:
     """Square roots of the counts of hashed three-byte sequences, scaled to length one."""
     raw = np.frombuffer(b"  " + text.lower().encode().translate(ONLY_LETTERS) + b"  ", np.uint8).astype(np.uint32)
@@ -116,7 +121,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        rows = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        rows = [i for i, t in enumerate(texts) if t and has_letter(t)]
         for a in range(0, len(rows) if self.languages else 0, 500):
             part = np.array(rows[a : a + 500])
             x = np.array([features(texts[i]) for i in part])
@@ -143,7 +148,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(t, lang) for t, lang in zip(*(c.to_pylist() for c in b.columns)) if LETTER.search(t)]
+            rows = [(t, lang) for t, lang in zip(*(c.to_pylist() for c in b.columns)) if has_letter(t)]
             x = [features(t).astype(np.float16).tobytes() for t, _ in rows]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array([r[1] for r in rows], pa.string())], ["x", "lang"])
 

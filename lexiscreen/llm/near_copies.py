@@ -130,5 +130,5 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
         F.coalesce("stay.doc_id", F.lit(0)).alias("__id"), F.col("stay.none").alias("__none"), F.col("stay.text_hash").alias("__hash")
     )
     key = {"__id": F.coalesce(docs["doc_id"].cast("long"), F.lit(0)), "__none": docs["doc_id"].isNull(), "__hash": F.xxhash64("text")}
-    kept = docs.withColumns(key).join(stay, list(key), "left_semi")
-    return kept.dropDuplicates(list(key)).select(docs.columns)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[value.alias(name) for name, value in key.items()])
+    return rows.join(stay, list(key), "left_semi").dropDuplicates(list(key)).select("row.*")

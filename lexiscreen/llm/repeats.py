@@ -174,7 +174,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     that are equal in id and text are occurrences of their own.
     """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
-    found = find_repeats(keyed.select(F.col("__key").alias("key"), "text"), min_words).withColumnRenamed("key", "__key")
+    found = find_repeats(keyed.select(F.col("__key").alias("key"), "text"), min_words).withColumnsRenamed({"key": "__key", "repeats": "__repeats"})
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -182,5 +182,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
         yield from releasing(lambda own: (pd.DataFrame([cut(t, r, min_words) for t, r in zip(*b)], columns=names) for b in own))(batches)
 
     other = [c for c in docs.columns if c not in ("text", "cut")]
-    out = keyed.join(found, "__key", "left").select(*other, without("text", "repeats").alias("cut"))
+    out = keyed.join(found, "__key", "left").select(*other, without("text", "__repeats").alias("cut"))
     return out.withColumn("text", F.col("cut.text"))

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from lexiscreen.llm.language import UNKNOWN, keep_identified, language_of, train_language_model
+from lexiscreen.llm.language import UNKNOWN, has_letter, keep_identified, language_of, train_language_model
 from lexiscreen.storage import table
 
 
@@ -31,3 +31,7 @@ def test_without_anything_to_learn_from(odd_docs, no_docs):
     one = train_language_model(odd_docs)
     assert one.predict(["a cat"]) == (["en"], [1.0])
     assert keep_identified(no_docs, one).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert [has_letter(t) for t in ["½", "² ① 7_", "½a", "é", "字", ""]] == [False, False, True, True, True, False]

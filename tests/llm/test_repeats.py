@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lexiscreen.llm.near_copies import drop_near_copies
 from lexiscreen.llm.repeats import remove_repeats
 from lexiscreen.storage import table
 
@@ -42,3 +43,12 @@ def test_untouched_texts_keep_their_spacing(odd_docs, no_docs):
     texts = Counter(r.text for r in odd_docs.filter("doc_id in (6, 7, 11, 12)").collect())
     assert Counter(r.text for r in remove_repeats(odd_docs.filter("doc_id in (6, 7, 11, 12)")).collect()) == texts
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    """Made-up documents: two with the same passage, under columns named like those the operators use."""
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, "a", "b"), (2, passage, "c", "d")], "doc_id long, text string, repeats string, __id string")
+    cleaned = remove_repeats(docs, min_words=35).collect()
+    assert {(r.doc_id, r.repeats, r["__id"], r.text) for r in cleaned} == {(1, "a", "b", ""), (2, "c", "d", "")}
+    assert [tuple(r) for r in drop_near_copies(docs).collect()] == [(1, passage, "a", "b")]
