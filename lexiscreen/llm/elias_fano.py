@@ -4,6 +4,10 @@ A file holds its keys by Elias and Fano's method: the low bits of each key as
 they are, the high bits as a row of ones and zeros in which the number of zeros
 before a key's one is its high part. A key is found by stepping to its high
 part's group, then searching the group's low bits. All lookups take arrays.
+
+A level of a trie has the context as a key's high part and the word after it as
+the low part. The ones and zeros are then pointers from every context to its
+successors, and only those are searched.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 ONE, WORD = np.uint64(1), 64
@@ -25,7 +30,7 @@ def pack(bits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class KeyFile:
-    """Where the parts of one file of keys lie; ``first`` and ``last`` are its least and greatest key."""
+    """Where the parts of one file of keys lie; ``first`` and ``last`` are its least and greatest key, or context."""
 
     path: str
     first: int
@@ -40,13 +45,18 @@ class KeyFile:
         """Write strictly rising int64 ``keys`` with 8-byte ``values``."""
         offsets = keys.view(np.uint64) - keys[:1].view(np.uint64)
         low_bits = max(0, (int(offsets[-1]) // len(keys)).bit_length() - 1)
+        return cls.write_offsets(folder, name, int(keys[0]), int(keys[-1]), offsets, low_bits, values)
+
+    @classmethod
+    def write_offsets(cls, folder: str, name: str, first: int, last: int, offsets: np.ndarray, low_bits: int, values: np.ndarray) -> KeyFile:
+        """Write strictly rising uint64 ``offsets`` split at ``low_bits``, with the bytes of ``values`` after them."""
         high = (offsets >> np.uint64(low_bits)).astype(np.int64)
-        bits = np.zeros(len(keys) + int(high[-1]) + 1, np.uint8)
-        bits[high + np.arange(len(keys))] = 1
+        bits = np.zeros(len(offsets) + int(high[-1]) + 1, np.uint8)
+        bits[high + np.arange(len(offsets))] = 1
         high_words = pack(bits)
         zeros = np.cumsum(WORD - np.bitwise_count(high_words).astype(np.int64))
         low = [np.zeros(0, np.uint8)]
-        for a in range(0, len(keys) if low_bits else 0, 1 << 16):  # whole bytes, as 2 ** 16 keys come at a time
+        for a in range(0, len(offsets) if low_bits else 0, 1 << 16):  # whole bytes, as 2 ** 16 keys come at a time
             part = offsets[a : a + (1 << 16)].astype("<u8").view(np.uint8).reshape(-1, 8)
             low.append(np.packbits(np.unpackbits(part, axis=1, bitorder="little")[:, :low_bits], bitorder="little"))
         low = np.concatenate([*low, np.zeros(16, np.uint8)])
@@ -55,7 +65,8 @@ class KeyFile:
         with fs.open_output_stream(f"{root}/{name}") as out:
             for part in (high_words, zeros, low_words, values):
                 out.write(np.ascontiguousarray(part).tobytes())
-        return cls(name, int(keys[0]), int(keys[-1]), len(keys), low_bits, len(high_words), len(low_words))
+            out.write(bytes(-values.nbytes % 8))
+        return cls(name, first, last, len(offsets), low_bits, len(high_words), len(low_words))
 
 
 @dataclass
@@ -68,12 +79,16 @@ class OpenKeys:
     zeros: np.ndarray = field(init=False)
     low: np.ndarray = field(init=False)
     values: np.ndarray = field(init=False)
+    greatest: int = field(init=False)
 
     def __post_init__(self):
         f = self.file
         ends = np.cumsum([f.high_words, f.high_words, f.low_words])
         self.high, self.zeros, self.low, self.values = np.split(self.words, ends)
         self.zeros = self.zeros.view(np.int64)
+        ones = np.flatnonzero(self.high)[-1]  # the last word with a key's one
+        last_one = int(ones) * WORD + int(self.high[ones]).bit_length() - 1
+        self.greatest = last_one - (f.rows - 1)
 
     def before(self, high: np.ndarray) -> np.ndarray:
         """How many keys have a smaller high part than each of these."""
@@ -102,11 +117,16 @@ class OpenKeys:
         """The place of each key in the file, or -1."""
         out = np.full(len(keys), -1)
         rows = np.flatnonzero((keys >= self.file.first) & (keys <= self.file.last))
-        if not len(rows):
-            return out
-        offsets = keys[rows].view(np.uint64) - np.array([self.file.first], np.int64).view(np.uint64)
+        if len(rows):
+            out[rows] = self.place(keys[rows].view(np.uint64) - np.array([self.file.first], np.int64).view(np.uint64))
+        return out
+
+    def place(self, offsets: np.ndarray) -> np.ndarray:
+        """The place of each offset among those written, or -1."""
         bits = np.uint64(self.file.low_bits)
         high, want = (offsets >> bits).astype(np.int64), offsets & ((ONE << bits) - ONE)
+        there = high <= self.greatest
+        high = np.where(there, high, 0)
         start, end = self.before(high), self.before(high + 1)
         stop = end.copy()
         while len(open_rows := np.flatnonzero(start < end)):
@@ -114,10 +134,9 @@ class OpenKeys:
             less = self.low_part(middle) < want[open_rows]
             start[open_rows[less]] = middle[less] + 1
             end[open_rows[~less]] = middle[~less]
-        there = start < stop
+        there &= start < stop
         there[there] = self.low_part(start[there]) == want[there]
-        out[rows[there]] = start[there]
-        return out
+        return np.where(there, start, -1)
 
 
 @lru_cache(maxsize=4096)
@@ -164,5 +183,32 @@ class KeyTable:
         out, file = np.full(len(numbers), absent, kind), np.searchsorted(self.starts, numbers, "right") - 1
         for i in np.unique(file[numbers >= 0]):
             rows = np.flatnonzero((file == i) & (numbers >= 0))
-            out[rows] = self._open(i).values[numbers[rows] - self.starts[i]].view(kind)
+            out[rows] = self._open(i).values.view(kind)[numbers[rows] - self.starts[i]]
         return out
+
+
+@dataclass
+class SuccessorTable(KeyTable):
+    """A level of a trie: the words after each context, with 2-byte values for them and then for the contexts.
+
+    Each file holds the successors of the contexts numbered ``first`` to ``last``.
+    """
+
+    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each word after its context (-1: none), the word's value (-1: none) and the context's (0: none)."""
+        number, own, left = (np.full(len(contexts), absent) for absent in (-1, -1, 0))
+        file = np.searchsorted(self.firsts, contexts, "right") - 1
+        for i in np.unique(file[contexts >= 0]):
+            if i < 0:
+                continue
+            f = self._open(i)
+            rows = np.flatnonzero((file == i) & (contexts <= f.file.last))
+            context, values = contexts[rows] - f.file.first, f.values.view("<u2")
+            left[rows] = values[f.file.rows + context]
+            known = words[rows] >= 0
+            rows = rows[known]
+            which, distinct = pd.factorize(context[known] << f.file.low_bits | words[rows])
+            place = f.place(distinct.view(np.uint64))
+            number[rows] = np.where(place >= 0, place + self.starts[i], -1)[which]
+            own[rows] = np.where(place >= 0, values[place], -1)[which]
+        return number, own, left

@@ -1,20 +1,27 @@
 """An n-gram language model as a trie of memory-mapped levels, trained and applied with Spark.
 
-The first level holds every word by its hash. A node of a later level is a word
-after a node of the level before, and its key is that node's number times the
-vocabulary size plus the word's number. The keys of a level rise from node to
-node, so they serve as pointers into it: the successors of one context lie side
-by side, and a word is looked up among those alone.
+The first level holds every word by its hash. A later level holds, for every
+node of the level before, the words that follow it: a rising pointer leads from
+the node to its successors, and a word is looked up among those alone.
 
 Each level keeps its discounted probabilities, rounded to 1/5000 of a power of
-ten, and each context the share left for words not seen after it, which goes to
-the shorter context. Every n-gram is kept, also one seen once.
+ten in two bytes, and for each context the share left for words not seen after
+it, which goes to the shorter context. Every n-gram is kept, also one seen once.
+
+A level is counted in one pass over the texts and one shuffle. Contexts are dealt
+out in runs of about ``RUN_TOKENS`` occurrences, and each run becomes one file. A
+context that is more frequent than that has a file of its own, in whose task the
+counts are merged as they come, so memory follows the number of different words
+after it and not the number of occurrences.
+
+Repeated rows count as often as they occur. Without any text to learn from, all
+words have the same small chance. Ids may be null.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +32,7 @@ from pyspark.sql import functions as F
 from pyarrow.fs import FileSystem
 from xxhash import xxh64_intdigest
 
-from lexiscreen.llm.elias_fano import KeyFile, KeyTable
+from lexiscreen.llm.elias_fano import KeyFile, KeyTable, SuccessorTable
 from lexiscreen.llm.tokens import chunks
 from lexiscreen.storage import new_folder, store
 
@@ -36,7 +43,10 @@ ADDED = 0.1
 STEPS = 5000
 END = xxh64_intdigest(b"")
 
-FILES = "path string, first long, last long, rows long, low_bits long, high_words long, low_words long"
+#: Occurrences of contexts whose successors are counted and filed together.
+RUN_TOKENS = 2_000_000
+
+FILES = "path string, first long, last long, rows long, low_bits long, high_words long, low_words long, cuts array<long>"
 
 
 def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,46 +69,57 @@ def share(steps: np.ndarray) -> np.ndarray:
     return 10.0 ** (-steps / STEPS)
 
 
-def shares(table: KeyTable, keys: np.ndarray, absent: float) -> np.ndarray:
-    """The share that the table holds for each key."""
-    which, distinct = pd.factorize(keys)
-    number = table.find(distinct)
-    return np.where(number >= 0, share(table.values(number, "<i8", 0)), absent)[which]
-
-
 def numbers(table: KeyTable, keys: np.ndarray) -> np.ndarray:
     """The number of each key in the table, or -1; every distinct key is looked up once."""
     which, distinct = pd.factorize(keys)
     return table.find(distinct)[which]
 
 
-def write_table(rows: DataFrame, folder: str, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> KeyTable:
-    """Write distinct ``key`` and ``count`` rows to files of rising keys, with ``value(keys, counts)`` beside each."""
+def filed(file: KeyFile, counts: np.ndarray) -> pa.RecordBatch:
+    """A row for a new file, with the places at which its nodes are cut into runs."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // RUN_TOKENS)) + 1
+    return pa.RecordBatch.from_pylist([vars(file) | {"cuts": cuts.tolist()}])
+
+
+def runs(table: KeyTable, cuts: dict[str, list[int]]) -> np.ndarray:
+    """The first node of each run of nodes, and the number of all nodes."""
+    inner = [int(start) + cut for start, f in zip(table.starts, table.files) for cut in [0, *cuts[f.path]]]
+    return np.array([*inner, len(table)], np.int64)
+
+
+def opened(kind: type[KeyTable], folder: str, files: DataFrame) -> tuple[KeyTable, np.ndarray]:
+    """The table of newly written files, and its runs of nodes; there is one row for each file."""
+    rows = [r.asDict() for r in files.collect()]
+    cuts = {r["path"]: r.pop("cuts") for r in rows}
+    table = kind(folder, [KeyFile(**r) for r in rows])
+    return table, runs(table, cuts)
+
+
+def write_words(counts: DataFrame, folder: str) -> tuple[KeyTable, np.ndarray]:
+    """Write distinct ``key`` and ``count`` rows to files of rising keys."""
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if len(b)]
         if parts:
             keys, counts = map(np.concatenate, zip(*parts))
-            file = KeyFile.write(folder, uuid.uuid4().hex, keys, value(keys, counts))
-            yield pa.RecordBatch.from_pylist([vars(file)])
+            yield filed(KeyFile.write(folder, uuid.uuid4().hex, keys, counts), counts)
 
-    ordered = rows.select("key", "count").repartitionByRange("key").sortWithinPartitions("key")
-    return KeyTable(folder, [KeyFile(*r) for r in ordered.mapInArrow(written, FILES).collect()])
+    ordered = counts.select("key", "count").repartitionByRange("key").sortWithinPartitions("key")
+    return opened(KeyTable, folder, ordered.mapInArrow(written, FILES))
 
 
 @dataclass
 class NgramModel:
-    """``words`` maps hashes to counts; each later level and the ``left`` table of its contexts hold rounded shares."""
+    """``words`` maps hashes to counts; each later level holds rounded shares of words and of what contexts leave."""
 
     words: KeyTable
     tokens: int
-    levels: list[KeyTable]
-    left: list[KeyTable]
+    levels: list[SuccessorTable]
 
-    def nodes(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level after the first and one more, the context node and the key of every token (-1: none).
+    def steps(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level after the first, the context node of every token (-1: none), and the shares found there.
 
-        ``words`` are the tokens' numbers in ``self.words``.
+        ``words`` are the tokens' numbers in ``self.words``. One more item has the contexts after the last level.
         """
         first = np.zeros(len(words), bool)
         first[np.cumsum(lengths)[:-1]] = True
@@ -107,10 +128,11 @@ class NgramModel:
         for level in [*self.levels, None]:
             context = np.concatenate([[-1], node[:-1]])
             context[first] = -1
-            key = np.where((context >= 0) & (words >= 0), context * len(self.words) + words, -1)
-            yield context, key
-            if level is not None:
-                node = numbers(level, key)
+            if level is None:
+                yield context, None, None
+            else:
+                node, own, left = level.look_up(context, words)
+                yield context, np.where(own >= 0, share(own), 0.0), share(left)
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and the log10 probability by word counts alone and by the whole model, of each text."""
@@ -119,53 +141,104 @@ class NgramModel:
         words = numbers(self.words, hashes)
         count = self.words.values(words, "<i8", 0)
         base = chance = (count + ADDED) / (self.tokens + ADDED * (len(self.words) + 1))
-        for level, left, (context, key) in zip(self.levels, self.left, self.nodes(words, lengths)):
-            chance = chance * shares(left, context, absent=1.0) + shares(level, key, absent=0.0)
+        for _, (_, own, left) in zip(self.levels, self.steps(words, lengths)):
+            chance = chance * left + own
         total = lambda x: np.bincount(text, x, len(texts))
         return {"n_tokens": lengths, "n_known": total(count > 0).astype(np.int64), "base_score": total(np.log10(base)), "score": total(np.log10(np.minimum(chance, 1.0)))}
 
 
-def counted(docs: DataFrame, keys: Callable[[list[str]], np.ndarray]) -> DataFrame:
-    """How often each key that ``keys`` gives for the texts occurs."""
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    for b in batches:
+        yield from chunks((t or "" for t in b.column(0).to_pylist()), 8_000_000)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word's hash occurs."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for texts in chunks((t or "" for t in b.column(0).to_pylist()), 8_000_000):
-                key, count = np.unique(keys(texts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["key", "count"])
+        for texts in text_chunks(batches):
+            key, count = np.unique(token_hashes(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["key", "count"])
 
     return docs.select("text").mapInArrow(found, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def train(docs: DataFrame, order: int = 2) -> NgramModel:
-    """Count the n-grams of all texts of ``docs`` up to ``order`` words and write the model to the shared folder."""
-    folder = new_folder(docs.sparkSession, "ngrams")
-    fs, root = FileSystem.from_uri(folder)
-    fs.create_dir(root, recursive=True)
-    found = store(counted(docs, lambda texts: token_hashes(texts)[0]))
-    words = write_table(found, folder, lambda keys, counts: counts)
-    model, contexts = NgramModel(words, found.agg(F.sum("count")).first()[0] or 0, [], []), words
-    for _ in range(order - 1):
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then the next ones, so that the shuffle's compression finds the zeros."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
-        def keys(texts: list[str], model: NgramModel = model) -> np.ndarray:
-            hashes, lengths = token_hashes(texts)
-            *_, (_, key) = model.nodes(numbers(model.words, hashes), lengths)
-            return key[key >= 0]
 
-        size = max(1, len(words))
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, rising, with the sum of their counts."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[start], np.add.reduceat(counts, start)
 
-        def own(key: np.ndarray, count: np.ndarray, contexts: KeyTable = contexts) -> np.ndarray:
-            return rounded((count - DISCOUNT) / contexts.values(key // size, "<i8", 1))
 
-        def rest(context: np.ndarray, taken: np.ndarray, contexts: KeyTable = contexts) -> np.ndarray:
-            return rounded(1 - taken / contexts.values(context, "<i8", 1))
+def write_level(docs: DataFrame, model: NgramModel, run: np.ndarray, folder: str) -> tuple[SuccessorTable, np.ndarray]:
+    """Count the words after every node of the model's last level, whose runs of nodes start at ``run``."""
+    bits = max(1, len(model.words).bit_length())
+    if int(np.diff(run).max()).bit_length() + bits > 63:
+        raise OverflowError("too many different words to number the successors of a run of contexts")
 
-        kept = store(counted(docs, keys))
-        taken = kept.groupBy(F.expr(f"key div {size}").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("count"))
-        left = write_table(taken, folder, rest)
-        level = write_table(kept, folder, own)
-        contexts = write_table(kept, folder, lambda keys, counts: counts) if len(model.levels) < order - 2 else level
-        model = NgramModel(words, model.tokens, [*model.levels, level], [*model.left, left])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_chunks(batches):
+            hashes, lengths = token_hashes(texts)
+            words = numbers(model.words, hashes)
+            *_, (context, _, _) = model.steps(words, lengths)
+            context, words = context[context >= 0], words[context >= 0]
+            number = np.searchsorted(run, context, "right") - 1
+            key = context - run[number] << bits | words
+            order = np.argsort(number.astype(np.uint16) if len(run) < 1 << 16 else number, kind="stable")
+            ends = np.cumsum(np.bincount(number, minlength=len(run)))
+            rows = []
+            for i in np.unique(number):
+                distinct, count = np.unique(key[order[ends[i - 1] if i else 0 : ends[i]]], return_counts=True)
+                rows.append((i, to_bytes(np.diff(distinct, prepend=0)), to_bytes(count)))
+            if rows:
+                at, keys, counts = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["run", "keys", "counts"])
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, waiting = None, [], 0
+        for b in batches:
+            for i, keys, counts in zip(*(c.to_pylist() for c in b.columns)):
+                number = i
+                held.append((np.cumsum(from_bytes(keys)), from_bytes(counts)))
+                waiting += len(held[-1][0])
+                if waiting > max(RUN_TOKENS, len(held[0][0])):
+                    held, waiting = [summed(held)], 0
+        if number is None:
+            return
+        keys, counts = summed(held)
+        first, end = int(run[number]), int(run[number + 1])
+        context = keys >> bits
+        total = np.bincount(context, counts, end - first)
+        left = np.where(total > 0, DISCOUNT * np.bincount(context, minlength=end - first) / np.maximum(total, 1), 1)
+        steps = rounded(np.concatenate([(counts - DISCOUNT) / total[context], left])).astype("<u2")
+        yield filed(KeyFile.write_offsets(folder, uuid.uuid4().hex, first, end - 1, keys.view(np.uint64), bits, steps), counts)
+
+    counted = docs.select("text").mapInArrow(found, "run int, keys binary, counts binary")
+    return opened(SuccessorTable, folder, counted.repartitionById(len(run) - 1, "run").mapInArrow(written, FILES))
+
+
+def train(docs: DataFrame, order: int = 2) -> NgramModel:
+    """Count the n-grams of all texts of ``docs`` up to ``order`` words and write the model to the shared folder."""
+    folder = new_folder(docs.sparkSession, "ngrams")
+    fs, root = FileSystem.from_uri(folder)
+    fs.create_dir(root, recursive=True)
+    found = store(count_words(docs))
+    words, run = write_words(found, folder)
+    model = NgramModel(words, found.agg(F.sum("count")).first()[0] or 0, [])
+    while len(model.levels) < order - 1 and len(run) > 1:
+        level, run = write_level(docs, model, run, folder)
+        model = NgramModel(words, model.tokens, [*model.levels, level])
     return model
 
 
