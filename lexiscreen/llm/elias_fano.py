@@ -143,7 +143,7 @@ class OpenKeys:
 def open_keys(folder: str, path: str, *shape: int) -> OpenKeys:
     fs, root = FileSystem.from_uri(folder)
     if isinstance(fs, LocalFileSystem):
-        words = np.memmap(f"{root}/{path}", "<u8", "r")
+        words = np.asarray(np.memmap(f"{root}/{path}", "<u8", "r"))
     else:
         with fs.open_input_file(f"{root}/{path}") as f:
             words = np.frombuffer(f.read(), "<u8")
@@ -208,7 +208,9 @@ class SuccessorTable(KeyTable):
             known = words[rows] >= 0
             rows = rows[known]
             which, distinct = pd.factorize(context[known] << f.file.low_bits | words[rows])
-            place = f.place(distinct.view(np.uint64))
+            order = np.argsort(distinct)  # neighbours lie in the same pages
+            place = np.empty(len(distinct), np.int64)
+            place[order] = f.place(distinct[order].view(np.uint64))
             number[rows] = np.where(place >= 0, place + self.starts[i], -1)[which]
             own[rows] = np.where(place >= 0, values[place], -1)[which]
         return number, own, left

@@ -65,8 +65,8 @@ def rounded(share: np.ndarray) -> np.ndarray:
     return np.round(-STEPS * np.log10(np.clip(share, 1e-12, 1))).astype(np.int64)
 
 
-def share(steps: np.ndarray) -> np.ndarray:
-    return 10.0 ** (-steps / STEPS)
+#: The share for each number of steps that two bytes hold, and none for -1, the last one.
+SHARES = np.append(10.0 ** (-np.arange(1 << 16) / STEPS), 0.0)
 
 
 def numbers(table: KeyTable, keys: np.ndarray) -> np.ndarray:
@@ -132,7 +132,7 @@ class NgramModel:
                 yield context, None, None
             else:
                 node, own, left = level.look_up(context, words)
-                yield context, np.where(own >= 0, share(own), 0.0), share(left)
+                yield context, SHARES[own], SHARES[left]
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and the log10 probability by word counts alone and by the whole model, of each text."""
