@@ -7,7 +7,7 @@ shared letter runs and names that contain them are found by equal keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
@@ -123,6 +123,51 @@ def term_removal_impact(records: DataFrame, consensus: DataFrame, terms: DataFra
     return terms.select("term").distinct().join(counts, "term", "left").fillna(0, ["n_lines", "n_acceptable", "n_offensive"])
 
 
+# --- Ranking terms by what they add -------------------------------------------
+
+
+def caught_together(fields: DataFrame, hits: DataFrame) -> DataFrame:
+    """(terms, n): the sets of terms that catch a line between them, and how many distinct lines each set has.
+
+    ``fields`` has one row for each name field; ``hits`` has ``norm`` and ``term``.
+    Lines are grouped among those with a hit only, and a value's terms travel as one row.
+    """
+    by_value = D.sized_broadcast(D.materialize(hits.groupBy("norm").agg(F.collect_set("term").alias("terms"))))
+    caught = fields.select("src_file", "line_no", "norm").join(by_value, "norm")
+    lines = caught.groupBy("src_file", "line_no").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("terms")))).alias("terms"))
+    return lines.groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
+
+
+def rank_by_added_lines(sets: DataFrame) -> DataFrame:
+    """Terms in the order in which each adds most lines to those before it, ties by the smaller term.
+
+    ``sets`` is a :func:`caught_together` table. A term that catches more of
+    the lines left than every term it shares lines with comes before all of
+    those, whatever happens elsewhere in the list. So all such terms are taken
+    at once and their lines leave; a list needs few passes, not one for each
+    term. The last step orders one row for each term.
+    """
+    left, taken = D.materialize(sets), None
+    while not left.isEmpty():
+        counts = left.select(F.explode("terms").alias("term"), "n").groupBy("term").agg(F.sum("n").alias("n_added"))
+        counts = D.materialize(counts)
+        rows = D.materialize(left.withColumn("id", F.monotonically_increasing_id()))
+        members = D.materialize(rows.select("id", F.explode("terms").alias("term")).join(D.sized_broadcast(counts), "term"))
+        order = F.struct((-F.col("n_added")).alias("less"), "term")
+        # A term that another one beats in any of its sets has to wait.
+        best = members.groupBy("id").agg(F.min(order).alias("best"))
+        beaten = members.join(best, "id").filter(order != F.col("best")).select("term").distinct()
+        first = D.materialize(counts.join(beaten, "term", "left_anti"))
+        gone = members.join(D.sized_broadcast(first.select("term")), "term", "left_semi").select("id").distinct()
+        left = D.materialize(rows.join(gone, "id", "left_anti").drop("id"))
+        taken = first if taken is None else taken.unionByName(first)
+    if taken is None:
+        taken = sets.select(F.lit("").alias("term"), F.col("n").alias("n_added"))
+    by_rank = Window.orderBy(F.desc("n_added"), "term")
+    ranked = taken.select(F.row_number().over(by_rank).alias("rank"), "term", "n_added", F.sum("n_added").over(by_rank).alias("n_covered"))
+    return ranked.withColumn("share", F.col("n_covered") / F.max("n_covered").over(Window.partitionBy()))
+
+
 # --- Editing the rules ------------------------------------------------------
 
 

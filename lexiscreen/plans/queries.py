@@ -364,6 +364,12 @@ def term_removal_impact(spark: SparkSession, d: str, version: str = V) -> DataFr
     )
 
 
+def rank_terms_by_added_lines(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    """How short a list would still do: each term with the further lines it catches after the terms ranked before it."""
+    hits = D.term_hits(_field_values(spark, d), C.term_matcher(spark, d, version))
+    return TU.rank_by_added_lines(TU.caught_together(_fields(spark, d), hits))
+
+
 def compare_rule_settings(
     spark: SparkSession, d: str, version: str = V, old: RuleSettings = DEFAULT_RULES, new: RuleSettings = FEWER_CONTEXT_WORDS
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tuning jobs against direct readings: every pair of words, the list without a term, every piece of every name."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
@@ -12,6 +13,7 @@ from lexiscreen.functions.rules import DEFAULT_RULES
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.operators import tuning as TU
+from lexiscreen.plans import context as C
 from lexiscreen.plans import queries as Q
 from lexiscreen.sources import lexicon as LX
 
@@ -89,6 +91,45 @@ def test_unused_terms_have_no_lines(spark, sf01):
     assert impact.join(Q.unused_terms(spark, sf01), "term").filter("n_lines > 0").count() == 0
 
 
+def one_by_one(sets):
+    """The ranking by its definition: take the best term, remove its lines, and start again."""
+    out, left = [], dict(sets)
+    while left:
+        counts = Counter()
+        for terms, n in left.items():
+            counts.update({t: n for t in terms})
+        term = min(counts, key=lambda t: (-counts[t], t))
+        out.append((len(out) + 1, term, counts[term], counts[term] + (out[-1][3] if out else 0)))
+        left = {terms: n for terms, n in left.items() if term not in terms}
+    return out
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ranking_equals_taking_the_best_term_one_by_one(spark, seed):
+    draw = random.Random(seed)
+    sets = {tuple(sorted(draw.sample("abcdefghijklé", draw.choice([1, 2, 2, 3, 5])))): draw.randint(1, 6) for _ in range(25)}
+    found = TU.rank_by_added_lines(spark.createDataFrame([(list(k), n) for k, n in sets.items()], "terms array<string>, n long")).collect()
+    assert sorted(tuple(r)[:4] for r in found) == one_by_one(sets)
+
+
+def test_ranking_of_nothing(spark):
+    assert TU.rank_by_added_lines(spark.createDataFrame([], "terms array<string>, n long")).count() == 0
+
+
+def test_ranked_terms_of_a_delivery(spark, sf01):
+    m = C.term_matcher(spark, sf01, "2025-04")
+    terms = defaultdict(set)
+    for r in D.term_hits(Q._field_values(spark, sf01), m).collect():
+        terms[r.norm].add(r.term)
+    lines = {(r.src_file, r.line_no): set() for r in Q.read_records(spark, sf01).collect()}
+    for r in Q.prepare_fields(spark, sf01).select("src_file", "line_no", "norm").collect():
+        lines[r.src_file, r.line_no] |= terms[r.norm]
+    expected = one_by_one(Counter(tuple(sorted(s)) for s in lines.values() if s))
+    found = sorted(Q.rank_terms_by_added_lines(spark, sf01).collect())
+    assert [tuple(r)[:4] for r in found] == expected and found[-1].share == 1
+    assert found[0].n_added == max(r.n_lines for r in Q.term_hit_counts(spark, sf01).collect())
+
+
 @pytest.mark.parametrize("edit, name, old, new", [
     ({"gate_max_len": 2}, "stpid", None, "REGEXP"),
     ({"context_words": ("mister",)}, "holy stpid", "REGEXP", None),
