@@ -116,11 +116,10 @@ def name_history_intervals(changes: DataFrame, bucket: str = "hour") -> DataFram
     )
 
 
-def change_summary(start: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Per key: latest delete order and latest set (order, value) per field.
+def summary_rows(start: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Each change as the (rec_key, d_at, first, last) row that ``summarize`` folds.
 
-    ``start`` rows (rec_key, first_name, last_name) count as sets older than
-    any event. Columns: rec_key, d_at, first_at, first_value, last_at, last_value.
+    ``start`` rows (rec_key, first_name, last_name) count as sets older than any event.
     """
     ev = changes.select(
         "rec_key",
@@ -137,7 +136,15 @@ def change_summary(start: DataFrame | None, changes: DataFrame) -> DataFrame:
             F.struct(origin.alias("at"), F.col("last_name").alias("v")).alias("last"),
         )
         ev = st.unionByName(ev)
-    return summarize(ev)
+    return ev
+
+
+def change_summary(start: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Per key: latest delete order and latest set (order, value) per field.
+
+    Columns: rec_key, d_at, first_at, first_value, last_at, last_value.
+    """
+    return summarize(summary_rows(start, changes))
 
 
 def summarize(ev: DataFrame) -> DataFrame:
@@ -149,8 +156,13 @@ def summarize(ev: DataFrame) -> DataFrame:
     agg = ev.groupBy("rec_key").agg(
         F.max("d_at").alias("d_at"), F.max("first").alias("first"), F.max("last").alias("last")
     )
-    return agg.select(
-        "rec_key", "d_at",
+    return flat_summary(agg, ["rec_key"])
+
+
+def flat_summary(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Folded rows with the time and value of each field's latest set in columns of their own."""
+    return rows.select(
+        *keep, "d_at",
         F.col("first.at").alias("first_at"), F.col("first.v").alias("first_value"),
         F.col("last.at").alias("last_at"), F.col("last.v").alias("last_value"),
     )

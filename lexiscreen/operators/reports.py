@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
@@ -42,12 +42,13 @@ def top_flagged_values(screened: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "value", "reason", "n")
 
 
+def delivery_of(src_file: Column) -> Column:
+    """The text between the first and second '/'; without a second '/', the rest after the first."""
+    return F.when(src_file.contains("/"), F.regexp_extract(src_file, r"\A[^/]*/([^/]*)", 1))
+
+
 def flag_rate_by_delivery(screened: DataFrame) -> DataFrame:
-    delivery = F.regexp_extract(F.col("src_file"), r"\A[^/]*/([^/]*)", 1)
-    has_two = F.col("src_file").rlike(r"\A[^/]*/[^/]*/")
-    # The text between the first and second '/'; without a second '/', the rest after the first.
-    d = F.when(has_two | F.col("src_file").contains("/"), delivery)
-    agg = screened.groupBy(d.alias("delivery")).agg(
+    agg = screened.groupBy(delivery_of(F.col("src_file")).alias("delivery")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("flag").cast("bigint").alias("flagged")
     )
     return agg.withColumn("rate", F.col("flagged") / F.col("lines"))

@@ -52,6 +52,11 @@ def classified_terms(spark: SparkSession, data_dir: str, version: str = DEFAULT_
     return _LEXICONS[key]
 
 
+def list_versions(spark: SparkSession, data_dir: str) -> list[str]:
+    """The term-list versions there are now."""
+    return sorted(r.list_version for r in table(spark, data_dir, "term_lines").select("list_version").distinct().collect())
+
+
 def stored_expansion(
     spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, rules: RuleSettings = DEFAULT_RULES
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def screen_lines(lines: DataFrame, m: D.Matcher, keep: list[str] | None = None)
     return screen_records(R.read_records(lines, keep=keep), m)
 
 
-def details(screened: DataFrame) -> DataFrame:
-    """One explanation per flagged row."""
-    keep = [c for c in ("src_file", "line_no", "rec_key") if c in screened.columns]
+def details(screened: DataFrame, keep: Sequence[str] = ("src_file", "line_no", "rec_key")) -> DataFrame:
+    """One explanation per flagged row, after the columns to ``keep`` where there are such."""
+    keep = [c for c in keep if c in screened.columns]
     return screened.filter(F.col("flag") == 1).select(
         *keep, "field", "value", "reason", "pattern",
         D.message(F.col("value"), F.col("reason"), F.col("pattern")).alias("message"),

@@ -18,11 +18,14 @@ from lexiscreen.operators import changes as CH
 from lexiscreen.operators import detect as D
 from lexiscreen.operators import expand as X
 from lexiscreen.operators import families as FAM
+from lexiscreen.operators import history as HI
 from lexiscreen.operators import reports as RP
 from lexiscreen.operators import reviews as RV
 from lexiscreen.operators import tuning as TU
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
+from lexiscreen.plans import purge as PU
+from lexiscreen.plans import weekly as WK
 from lexiscreen.plans.verdict_table import VerdictTable
 from lexiscreen.sources import lexicon as LX
 from lexiscreen.sources import records as R
@@ -214,6 +217,12 @@ def resume_screening_after_stop(spark: SparkSession, d: str, version: str = V) -
     return DL.resumable_screen(spark, _lines(spark, d), C.term_matcher(spark, d, version), out, version)
 
 
+def publish_weekly_updates(spark: SparkSession, d: str, version: str = V) -> DataFrame:
+    """Which deliveries each week's late lines had published anew, and what they held then."""
+    path = C.data_output_path(spark, d, "weekly", f"list_version={version}", content_tag(_lines(spark, d), _terms(spark, d, version)))
+    return WK.publish_weeks(spark, _lines(spark, d), C.term_matcher(spark, d, version), path).drop("folder")
+
+
 def screen_all_fields(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     return DL.screen_all_fields(_lines(spark, d), C.term_matcher(spark, d, version))
 
@@ -394,14 +403,6 @@ def read_tagged(spark: SparkSession, d: str) -> DataFrame:
     return _tagged(spark, d)
 
 
-def _next_row(tagged: DataFrame) -> DataFrame:
-    """The row at each position, once, keyed to look up from the position before it."""
-    return tagged.dropDuplicates(["src_file", "line_no"]).select(
-        "src_file", (F.col("line_no") - 1).alias("line_no"),
-        F.col("tag").alias("next_tag"), F.col("payload").alias("next_payload"), F.col("code").alias("next_code"),
-    )
-
-
 def attach_keys_to_details(spark: SparkSession, d: str) -> DataFrame:
     tagged = _tagged(spark, d)
     det = tagged.filter(F.col("tag") == "detail")
@@ -420,7 +421,7 @@ def attach_keys_to_details(spark: SparkSession, d: str) -> DataFrame:
         F.when(parsed, value).alias("value"), F.when(parsed, reason).alias("reason"),
         F.when(parsed, pattern).alias("pattern"), F.coalesce(parsed, F.lit(False)).alias("parsed"),
     )
-    nxt = _next_row(tagged)
+    nxt = TG.next_rows(tagged)
     joined = out.join(nxt, ["src_file", "line_no"], "left")
     return joined.select(
         "src_file", "line_no", "value", "reason", "pattern", "parsed",
@@ -434,7 +435,7 @@ def tagged_reason_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def tagged_consistency_check(spark: SparkSession, d: str) -> DataFrame:
     tagged = _tagged(spark, d)
-    nxt = _next_row(tagged)
+    nxt = TG.next_rows(tagged)
     j = tagged.join(nxt, ["src_file", "line_no"], "left")
     is_detail = F.col("tag") == "detail"
     ok_next = (F.col("next_tag") == "output") & (F.col("next_code") == "1")
@@ -503,6 +504,19 @@ def merge_name_changes(spark: SparkSession, d: str, version: str = V) -> DataFra
     return table.read()
 
 
+def verdict_history(spark: SparkSession, d: str) -> DataFrame:
+    """From when to when each record was flagged and why, through name changes and all versions of the term list."""
+    matchers = {v: C.term_matcher(spark, d, v) for v in C.list_versions(spark, d)}
+    return HI.verdict_history(CH.start_state(_lines(spark, d)), _changes(spark, d), matchers)
+
+
+def purge_deleted_records(spark: SparkSession, d: str) -> DataFrame:
+    """The deliveries and the earlier run's output without the persons whose record was deleted, written anew."""
+    keyed = {name: PU.with_line_key(C.table(spark, d, name)) for name in ("person_lines", "earlier_person_lines")}
+    keyed["tagged_lines"] = PU.with_tagged_key(C.table(spark, d, "tagged_lines"))
+    return PU.purge(keyed, _changes(spark, d), C.data_output_path(spark, d, "purged"))[0]
+
+
 # --- Reviews ------------------------------------------------------------------------------
 
 
@@ -563,6 +577,16 @@ def stream_screen_lines(spark: SparkSession, d: str, version: str = V) -> DataFr
     return S.read_screened_table(spark, _screened_stream_table(spark, d, version))
 
 
+def stream_screen_with_list_updates(spark: SparkSession, d: str) -> DataFrame:
+    """Each line's verdict by the term list in force when it landed."""
+    base = _stream_dir(spark, d, "screen_with_list_updates")
+    S.screen_with_list_updates_stream(
+        spark, _table_glob(d, "person_lines"), lambda: C.list_versions(spark, d), lambda v: C.term_matcher(spark, d, v),
+        f"{base}/table", f"{base}/checkpoint",
+    )
+    return spark.read.parquet(f"{base}/table").select(*DL.SCREEN_COLUMNS, "list_version")
+
+
 def stream_reason_counts(spark: SparkSession, d: str, version: str = V) -> DataFrame:
     table = _screened_stream_table(spark, d, version)
     base = _stream_dir(spark, d, "reason_counts", version)

@@ -7,7 +7,7 @@ and is lower-cased; nothing is trimmed, so a leading space is part of a term.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscreen.functions import text as T
@@ -17,6 +17,20 @@ class LexiconError(ValueError):
     """Raised when a term-list version is missing or holds no usable term."""
 
 
+def in_force_from(version: str) -> Column:
+    """The first instant (UTC) of the month that names a version."""
+    return F.lit(f"{version}-01T00:00:00Z").cast("timestamp")
+
+
+def version_in_force(at: Column, versions: list[str]) -> Column:
+    """The version that holds at a time: the last one in force by then, or the first one before that."""
+    first, *later = sorted(versions)
+    version = F.lit(first)
+    for v in later:
+        version = F.when(at >= in_force_from(v), F.lit(v)).otherwise(version)
+    return version
+
+
 def load_term_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the term-list table from Parquet."""
     return spark.read.parquet(path)

@@ -38,6 +38,14 @@ def read_tagged(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     return lines.select(*keep, *parse_tagged(F.col(line_col)))
 
 
+def next_rows(tagged: DataFrame) -> DataFrame:
+    """The row at each position, once, keyed to look up from the position before it."""
+    return tagged.dropDuplicates(["src_file", "line_no"]).select(
+        "src_file", (F.col("line_no") - 1).alias("line_no"),
+        F.col("tag").alias("next_tag"), F.col("payload").alias("next_payload"), F.col("code").alias("next_code"),
+    )
+
+
 def read_tagged_text(spark: SparkSession, path: str) -> DataFrame:
     """All part files of a tagged text dataset (compressed or not)."""
     return read_tagged(

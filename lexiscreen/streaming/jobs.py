@@ -19,6 +19,7 @@ left off.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from lexiscreen.operators import detect as D
 from lexiscreen.plans import delivery as DL
 from lexiscreen.plans.verdict_table import VerdictTable
+from lexiscreen.sources import lexicon as LX
 
 LINE_SCHEMA = "src_file string, line_no bigint, landed_at timestamp, line string"
 CHANGE_SCHEMA = (
@@ -69,6 +71,28 @@ def screen_lines_stream(
     return _run(writer, available_now)
 
 
+def screen_with_list_updates_stream(
+    spark: SparkSession, source: str, versions: Callable[[], list[str]], matcher: Callable[[str], D.Matcher], table: str,
+    checkpoint: str, available_now: bool = True, max_files: int | None = None,
+):
+    """Screen each arriving line with the term list that was in force when it landed.
+
+    ``versions`` is asked anew for every batch, so a list that is added while
+    the stream runs is taken up without a restart. A list must be there before it comes into force.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        known = sorted(versions())
+        dated = batch.withColumn("list_version", LX.version_in_force(F.col("landed_at"), known))
+        used = [r.list_version for r in dated.select("list_version").distinct().collect()] or known[:1]
+        keep = ["src_file", "line_no", "landed_at", "list_version"]
+        parts = [DL.screen_lines(dated.filter(F.col("list_version") == v), matcher(v), keep=keep) for v in used]
+        _write_batch(reduce(DataFrame.unionByName, parts), table, batch_id)
+
+    lines = _source(spark, source, LINE_SCHEMA, max_files)
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
 def read_screened_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*DL.SCREEN_COLUMNS)
 
