@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from lexiscreen.storage import sized_broadcast, store
 
+#: Lines whose field values are counted together in one task.
+PROFILED_LINES = 25_000
+
 KEY_FIELD = 0
 FIRST_FIELD = 5
 LAST_FIELD = 7
@@ -58,9 +61,12 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     Equal values of a field are counted together first, in every task. So a
     value that fills a whole column costs no more than a rare one, and the
-    number of different values is exact.
+    number of different values is exact. A task gets about ``PROFILED_LINES``
+    lines, so the values that it holds do not grow with the delivery.
     """
-    fields = distinct_lines(lines).select("src_file", F.posexplode(split_line(F.col("line"))).alias("field_index", "value"))
+    position = ["src_file", "line_no"]
+    dealt = lines.select(*position, "line").repartition(lines.count() // PROFILED_LINES + 1, *position)
+    fields = dealt.dropDuplicates(position).select("src_file", F.posexplode(split_line(F.col("line"))).alias("field_index", "value"))
     values = fields.groupBy("src_file", "field_index", "value").agg(F.count(F.lit(1)).alias("n"))
 
     def lines_where(condition: Column) -> Column:

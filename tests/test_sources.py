@@ -40,3 +40,12 @@ def test_tagged_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     flags = {r.rec_key: r.flag for r in TG.split_verdicts(back).collect()}
     assert flags == {"007": 1, "008": 0}
+
+
+def test_profile_deals_lines_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(R, "PROFILED_LINES", 2, raising=False)
+    rows = [("f", i, f"{i},x") for i in range(9)]
+    lines = spark.createDataFrame([*rows, rows[0]], "src_file string, line_no long, line string")
+    profile = R.profile_fields(lines)
+    assert "hashpartitioning(src_file#" in (plan := profile._jdf.queryExecution().executedPlan().toString()) and ", 6), REPARTITION_BY_NUM" in plan
+    assert [(r.field_index, r.n_lines, r.n_distinct) for r in profile.sort("field_index").collect()] == [(0, 9, 9), (1, 9, 1)]
