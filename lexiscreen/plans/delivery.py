@@ -70,7 +70,18 @@ def screen_delivery_job(
     out_dir: str,
     version: str,
 ) -> DataFrame:
-    """Screen a delivery and publish verdicts, details, rule counts and a run report.
+    """Screen a delivery's lines and publish what :func:`screen_records_job` does."""
+    return screen_records_job(spark, lambda: R.read_records(lines), load_terms, out_dir, version)
+
+
+def screen_records_job(
+    spark: SparkSession,
+    load_records: Callable[[], DataFrame],
+    load_terms: Callable[[], D.Matcher],
+    out_dir: str,
+    version: str,
+) -> DataFrame:
+    """Screen read records and publish verdicts, details, rule counts and a run report.
 
     ``load_terms`` gives the expanded term list; as the first step of the run,
     its failure is reported like any other.
@@ -91,7 +102,7 @@ def screen_delivery_job(
         report["steps"].append(step)
 
         step = "screen"
-        screened = screen_lines(lines, m)
+        screened = screen_records(load_records(), m)
         table_path = f"{run}/screened"
         screened.write.parquet(table_path)
         report["steps"].append(step)
@@ -252,12 +263,12 @@ def screen_all_fields(lines: DataFrame, m: D.Matcher) -> DataFrame:
 
 
 def screen_part_files(spark: SparkSession, delivery: str, term_list: str, out_dir: str, version: str) -> DataFrame:
-    """:func:`screen_delivery_job` on text part files, plain or gzip, and a text term list."""
+    """:func:`screen_records_job` on text part files, plain or gzip, and a text term list."""
 
     def load_terms() -> D.Matcher:
         return D.build_matcher(LX.read_term_list(LX.read_lexicon_text(spark, term_list, version), version))
 
-    return screen_delivery_job(spark, R.read_record_text(spark, delivery), load_terms, out_dir, version)
+    return screen_records_job(spark, lambda: R.read_text_records(spark, delivery), load_terms, out_dir, version)
 
 
 def redact_names(lines: DataFrame, m: D.Matcher) -> DataFrame:

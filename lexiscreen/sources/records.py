@@ -97,21 +97,35 @@ def read_record_text(spark: SparkSession, path: str) -> DataFrame:
     file's lines from 1. Large files are read in several blocks; a block's
     lines are numbered on from the lines of the blocks before it.
     """
+    return _numbered(_text_lines(spark, path))
+
+
+def read_text_records(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_records` on the lines of text part files; only these fields are stored, not the whole lines."""
+    return _numbered(read_records(_text_lines(spark, path), keep=["src_file", "path", "block", "id"]))
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     name = F.col("src_file").cast("string") if "src_file" in text.columns else F.col("_metadata.file_path")
-    lines = store(
-        text.select(
-            name.alias("src_file"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        )
+    return text.select(
+        name.alias("src_file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
     )
-    blocks = lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``line_no`` in place of the path, block and id of each row; the rows are stored, so that ids stay fixed."""
+    rows = store(rows)
+    blocks = rows.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return lines.join(blocks, ["path", "block"]).select("src_file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    blocks = sized_broadcast(store(blocks.select("path", "block", shift.alias("shift"))))
+    others = [c for c in rows.columns if c not in ("src_file", "path", "block", "id")]
+    return rows.join(blocks, ["path", "block"]).select("src_file", (F.col("id") + F.col("shift")).alias("line_no"), *others)
 
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:

@@ -66,6 +66,16 @@ def test_part_files_keep_line_numbers_over_blocks(spark, scratch):
     assert got == {("feed/a", i + 1): t for i, t in enumerate(a)} | {("feed/b", i + 1): t for i, t in enumerate(b)}
 
 
+def test_records_of_part_files_are_stored_without_their_lines(spark, scratch, monkeypatch):
+    with open(f"{scratch}/part", "w") as f:
+        f.write("1,,,,,ann,,lee,more\n\n2,,,,,bo")
+    stored, store = [], R.store
+    monkeypatch.setattr(R, "store", lambda df: stored.append(df.columns) or store(df))
+    got = R.read_text_records(spark, scratch)
+    assert [tuple(r)[1:] for r in got.sort("line_no").collect()] == [(1, "1", "ann", "lee", 9), (2, "", "", "", 1), (3, "2", "bo", "", 6)]
+    assert not any("line" in columns for columns in stored)
+
+
 def test_redacted_lines(spark, sf001, scratch):
     lines, m = C.table(spark, sf001, "person_lines"), C.term_matcher(spark, sf001)
     redacted = DL.redact_delivery(lines, m, f"{scratch}/redacted")
