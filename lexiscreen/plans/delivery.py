@@ -238,17 +238,16 @@ def screen_all_fields(lines: DataFrame, m: D.Matcher) -> DataFrame:
     are looked up in the term list, and only their hits are grouped, by line
     position (rows sharing a position are equal), and joined back.
     """
-    parts = R.split_line(F.col("line"))
-    symbols = F.array_position(F.transform(parts, lambda value: T.symbols_only(T.lower(value))), True).cast("int")
-    open_fields = F.slice(parts, 1, F.when(symbols > 0, symbols - 1).otherwise(F.size(parts)))
-    fields = lines.select("src_file", "line_no", F.posexplode(open_fields).alias("idx", "value")).filter("value != ''")
+    before = T.before_symbols_only(F.col("line"), m.rules.symbols_only_min_len)
+    fields = lines.select("src_file", "line_no", F.posexplode(R.split_line(before)).alias("idx", "value")).filter("value != ''")
     values = fields.select(F.lower("value").alias("norm")).distinct()
     hits = D.sized_broadcast(D.materialize(D.screen_values(values, m).select("norm", "reason", "pattern")))
     hit_fields = fields.join(hits, F.lower(F.col("value")) == F.col("norm"))
     winners = hit_fields.groupBy("src_file", "line_no").agg(F.min(F.struct("idx", "reason", "pattern")).alias("w"))
     winners = D.sized_broadcast(D.materialize(winners))
-    base = lines.select("src_file", "line_no", R.field_at(parts, R.KEY_FIELD).alias("rec_key"), symbols.alias("symbols"))
-    only_symbols = F.when(F.col("symbols") > 0, F.struct((F.col("symbols") - 1).alias("idx"), F.lit(T.ONLY_SYMBOLS).alias("reason"), F.lit(None).cast("string").alias("pattern")))
+    base = lines.select("src_file", "line_no", F.substring_index("line", ",", 1).alias("rec_key"), "line", before.alias("before"))
+    symbols = F.struct((F.size(R.split_line(F.col("before"))) - 1).alias("idx"), F.lit(T.ONLY_SYMBOLS).alias("reason"), F.lit(None).cast("string").alias("pattern"))
+    only_symbols = F.when(F.octet_length("before") < F.octet_length("line"), symbols)
     out = base.join(winners, ["src_file", "line_no"], "left").withColumn("w", F.coalesce("w", only_symbols))
     return out.select(
         "src_file", "line_no", "rec_key",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from bruteforce import Screener
 from golden import GOLDEN_TERMS
+from lexiscreen.functions import text as T
+from lexiscreen.functions.rules import RuleSettings
 from lexiscreen.operators import detect as D
 from lexiscreen.plans import context as C
 from lexiscreen.plans import delivery as DL
@@ -38,6 +40,23 @@ def test_every_field_equals_a_direct_reading(spark, matcher):
     assert got == {i: expected(t) for i, t in enumerate([*texts, texts[1]])}
 
 
+def test_fields_of_symbols_only_are_found_in_the_line(spark):
+    lines = ["a,12345,12-45,#####", "12345", "#$%&!", "é----,-----\r", "----,\n----,b", "", ",,", "a,-----x,😀----,c"]
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    fields = R.split_line(F.col("line"))
+    for least in (3, 5, 8):
+        first = F.array_position(F.transform(fields, lambda v: T.symbols_only(F.lower(v), least)), True)
+        expected = F.when(first > 0, F.array_join(F.concat(F.slice(fields, 1, first.cast("int") - 1), F.array(F.lit(""))), ",")).otherwise(F.col("line"))
+        rows = df.select(T.before_symbols_only(F.col("line"), least), expected).collect()
+        assert all(got == want for got, want in rows)
+
+
+def test_every_field_is_screened_with_the_edited_least_length(spark):
+    m = D.build_matcher(LX.terms_from_values(spark, GOLDEN_TERMS), RuleSettings(symbols_only_min_len=8))
+    lines = spark.createDataFrame([("f", 1, "a,-----,--------")], "src_file string, line_no long, line string")
+    assert DL.screen_all_fields(lines, m).first().field_index == 2
+
+
 def test_texts_are_screened_where_they_lie(spark, matcher):
     texts = ["An idiot, a scum", "a scum", None, "", "fine", "An idiot, a scum", "#$%&!", "i.d.i.o.t"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
