@@ -12,6 +12,7 @@ successors, and only those are searched.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -127,7 +128,9 @@ class OpenKeys:
         high, want = (offsets >> bits).astype(np.int64), offsets & ((ONE << bits) - ONE)
         there = high <= self.greatest
         high = np.where(there, high, 0)
-        start, end = self.before(high), self.before(high + 1)
+        group = np.flatnonzero(np.diff(high, prepend=-1))  # neighbours mostly share their high part
+        sizes = np.diff(group, append=len(high))
+        start, end = (np.repeat(self.before(high[group] + i), sizes) for i in (0, 1))
         stop = end.copy()
         while len(open_rows := np.flatnonzero(start < end)):
             middle = (start[open_rows] + end[open_rows]) // 2
@@ -150,6 +153,14 @@ def open_keys(folder: str, path: str, *shape: int) -> OpenKeys:
     return OpenKeys(KeyFile(path, *shape), words)
 
 
+def rows_by_file(file: np.ndarray, files: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each file number and the places where it stands, found in one sort for all files; -1 is left out."""
+    order = np.argsort(file.astype(np.int16) if files < 1 << 15 else file, kind="stable")
+    ends = np.cumsum(np.bincount(file + 1, minlength=files + 1))
+    for i in np.flatnonzero(np.diff(ends)):
+        yield int(i), order[ends[i] : ends[i + 1]]
+
+
 @dataclass
 class KeyTable:
     """Files with consecutive ranges of keys, as one table; a key's number is its place among all keys."""
@@ -172,8 +183,7 @@ class KeyTable:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, or -1."""
         out, file = np.full(len(keys), -1), np.searchsorted(self.firsts, keys, "right") - 1
-        for i in np.unique(file[file >= 0]):
-            rows = np.flatnonzero(file == i)
+        for i, rows in rows_by_file(file, len(self.files)):
             place = self._open(i).find(keys[rows])
             out[rows] = np.where(place >= 0, place + self.starts[i], -1)
         return out
@@ -181,8 +191,7 @@ class KeyTable:
     def values(self, numbers: np.ndarray, kind: str, absent: float) -> np.ndarray:
         """The values of keys by number, read as ``kind``; ``absent`` for -1."""
         out, file = np.full(len(numbers), absent, kind), np.searchsorted(self.starts, numbers, "right") - 1
-        for i in np.unique(file[numbers >= 0]):
-            rows = np.flatnonzero((file == i) & (numbers >= 0))
+        for i, rows in rows_by_file(file, len(self.files)):
             out[rows] = self._open(i).values.view(kind)[numbers[rows] - self.starts[i]]
         return out
 
@@ -198,11 +207,9 @@ class SuccessorTable(KeyTable):
         """The number of each word after its context (-1: none), the word's value (-1: none) and the context's (0: none)."""
         number, own, left = (np.full(len(contexts), absent) for absent in (-1, -1, 0))
         file = np.searchsorted(self.firsts, contexts, "right") - 1
-        for i in np.unique(file[contexts >= 0]):
-            if i < 0:
-                continue
+        for i, rows in rows_by_file(file, len(self.files)):
             f = self._open(i)
-            rows = np.flatnonzero((file == i) & (contexts <= f.file.last))
+            rows = rows[contexts[rows] <= f.file.last]
             context, values = contexts[rows] - f.file.first, f.values.view("<u2")
             left[rows] = values[f.file.rows + context]
             known = words[rows] >= 0

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexiscreen.llm.elias_fano import KeyFile, KeyTable
+from lexiscreen.llm.elias_fano import KeyFile, KeyTable, rows_by_file
 from lexiscreen.llm.ngrams import ADDED, DISCOUNT, score_texts, train
 from lexiscreen.llm.queries import document_scores
 from lexiscreen.storage import table
@@ -25,6 +25,12 @@ def test_keys_are_found_and_others_are_not(tmp_path, spread):
     assert found.values(numbers, "<i8", -7).tolist() == [2 * int(k) if int(k) in place else -7 for k in asked]
 
 
+def test_rows_are_dealt_to_files_in_one_pass():
+    file = np.array([2, -1, 0, 2, 5, 0])
+    assert [(i, rows.tolist()) for i, rows in rows_by_file(file, 6)] == [(0, [2, 5]), (2, [0, 3]), (5, [4])]
+    assert not list(rows_by_file(file[:0], 6))
+
+
 def tokens(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
