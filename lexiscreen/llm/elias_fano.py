@@ -1,9 +1,10 @@
 """Sorted 64-bit keys with values in compact files that workers map into memory.
 
 A file holds its keys by Elias and Fano's method: the low bits of each key as
-they are, the high bits as a row of ones and zeros in which the number of zeros
-before a key's one is its high part. A key is found by stepping to its high
-part's group, then searching the group's low bits. All lookups take arrays.
+they are, the high bits as a row of ones and zeros in which every high part has
+a zero, with a one for each of its keys after it. A key is found by stepping to
+its high part's zero, then searching the low bits of the keys there. All lookups
+take arrays.
 
 A level of a trie has the context as a key's high part and the word after it as
 the low part. The ones and zeros are then pointers from every context to its
@@ -21,6 +22,13 @@ import pandas as pd
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 ONE, WORD = np.uint64(1), 64
+#: A one at the start, and at the end, of each byte of a 64-bit word.
+BYTES, TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+BYTE, BYTE_BITS = np.uint64(255), np.uint64(8)
+#: The places of each byte's ones, the lowest first.
+PLACES = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
+#: The most low bits, so that each key's can be read in one go from the byte where they start.
+MOST_LOW_BITS = 56
 
 
 def pack(bits: np.ndarray) -> np.ndarray:
@@ -29,6 +37,14 @@ def pack(bits: np.ndarray) -> np.ndarray:
     return np.concatenate([packed, np.zeros(8 + -len(packed) % 8, np.uint8)]).view("<u8")
 
 
+def nth_one(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The place of the ``n``-th one, counted from 1, in each 64-bit word."""
+    sums = np.bitwise_count(words.view(np.uint8)).view("<u8") * BYTES  # ones up to the end of each byte
+    skipped = np.bitwise_count(~((sums | TOPS) - n * BYTES) & TOPS).astype(np.uint64) * BYTE_BITS
+    before = sums << BYTE_BITS >> skipped & BYTE
+    return skipped.astype(np.int64) + PLACES[words >> skipped & BYTE, n - before - ONE]
+
+
 @dataclass
 class KeyFile:
     """Where the parts of one file of keys lie; ``first`` and ``last`` are its least and greatest key, or context."""
@@ -45,15 +61,15 @@ class KeyFile:
     def write(cls, folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> KeyFile:
         """Write strictly rising int64 ``keys`` with 8-byte ``values``."""
         offsets = keys.view(np.uint64) - keys[:1].view(np.uint64)
-        low_bits = max(0, (int(offsets[-1]) // len(keys)).bit_length() - 1)
+        low_bits = min(max(0, (int(offsets[-1]) // len(keys)).bit_length() - 1), MOST_LOW_BITS)
         return cls.write_offsets(folder, name, int(keys[0]), int(keys[-1]), offsets, low_bits, values)
 
     @classmethod
     def write_offsets(cls, folder: str, name: str, first: int, last: int, offsets: np.ndarray, low_bits: int, values: np.ndarray) -> KeyFile:
         """Write strictly rising uint64 ``offsets`` split at ``low_bits``, with the bytes of ``values`` after them."""
         high = (offsets >> np.uint64(low_bits)).astype(np.int64)
-        bits = np.zeros(len(offsets) + int(high[-1]) + 1, np.uint8)
-        bits[high + np.arange(len(offsets))] = 1
+        bits = np.zeros(len(offsets) + int(high[-1]) + 2, np.uint8)
+        bits[high + np.arange(1, len(offsets) + 1)] = 1
         high_words = pack(bits)
         zeros = np.cumsum(WORD - np.bitwise_count(high_words).astype(np.int64))
         low = [np.zeros(0, np.uint8)]
@@ -87,32 +103,30 @@ class OpenKeys:
         ends = np.cumsum([f.high_words, f.high_words, f.low_words])
         self.high, self.zeros, self.low, self.values = np.split(self.words, ends)
         self.zeros = self.zeros.view(np.int64)
+        self.low = np.ndarray(self.low.nbytes - 7, "<u8", self.low, strides=(1,))  # 8 bytes from every byte on
         ones = np.flatnonzero(self.high)[-1]  # the last word with a key's one
         last_one = int(ones) * WORD + int(self.high[ones]).bit_length() - 1
-        self.greatest = last_one - (f.rows - 1)
-
-    def before(self, high: np.ndarray) -> np.ndarray:
-        """How many keys have a smaller high part than each of these."""
-        nth = np.maximum(high, 1)
-        word = np.searchsorted(self.zeros, nth)
-        left = nth - np.where(word > 0, self.zeros[word - 1], 0)  # which zero of its word
-        bits, at = ~self.high[word], np.zeros(len(high), np.int64)
-        for half in (32, 16, 8, 4, 2, 1):
-            inside = np.bitwise_count(bits & np.uint64((1 << half) - 1)).astype(np.int64)
-            beyond = left > inside
-            left -= np.where(beyond, inside, 0)
-            at += np.where(beyond, half, 0)
-            bits = np.where(beyond, bits >> np.uint64(half), bits)
-        return np.where(high > 0, word * WORD + at + 1 - high, 0)
+        self.greatest = last_one - f.rows
+
+    def zero(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each high part's zero among the bits, and the later zeros of its word as ones from bit 0 on."""
+        word = np.searchsorted(self.zeros, high, "right")
+        gaps = ~self.high[word]
+        at = nth_one(gaps, (high + 1 - self.zeros[word] + np.bitwise_count(gaps)).view(np.uint64))
+        return word * WORD + at, gaps >> at.view(np.uint64) >> ONE
+
+    def group(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the first key with each of these high parts, and of the first one after them."""
+        at, later = self.zero(high)
+        start = at - high
+        end = start + np.bitwise_count(~later & (later - ONE))  # the keys' ones reach up to the next zero
+        far = np.flatnonzero(later == 0)  # which is in another word
+        end[far] = self.zero(high[far] + 1)[0] - high[far] - 1
+        return start, end
 
     def low_part(self, i: np.ndarray) -> np.ndarray:
-        bits = self.file.low_bits
-        if not bits:
-            return np.zeros(len(i), np.uint64)
-        word, shift = np.divmod(i * bits, WORD)
-        shift = shift.astype(np.uint64)
-        over = np.where(shift > 0, self.low[word + 1] << (np.uint64(WORD) - np.maximum(shift, ONE)), np.uint64(0))
-        return (self.low[word] >> shift | over) & np.uint64((1 << bits) - 1)
+        bits = i * self.file.low_bits
+        return self.low[bits >> 3] >> (bits & 7).view(np.uint64) & np.uint64((1 << self.file.low_bits) - 1)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key in the file, or -1."""
@@ -128,18 +142,19 @@ class OpenKeys:
         high, want = (offsets >> bits).astype(np.int64), offsets & ((ONE << bits) - ONE)
         there = high <= self.greatest
         high = np.where(there, high, 0)
-        group = np.flatnonzero(np.diff(high, prepend=-1))  # neighbours mostly share their high part
-        sizes = np.diff(group, append=len(high))
-        start, end = (np.repeat(self.before(high[group] + i), sizes) for i in (0, 1))
-        stop = end.copy()
-        while len(open_rows := np.flatnonzero(start < end)):
-            middle = (start[open_rows] + end[open_rows]) // 2
-            less = self.low_part(middle) < want[open_rows]
-            start[open_rows[less]] = middle[less] + 1
-            end[open_rows[~less]] = middle[~less]
-        there &= start < stop
-        there[there] = self.low_part(start[there]) == want[there]
-        return np.where(there, start, -1)
+        first = np.flatnonzero(np.diff(high, prepend=-1))  # neighbours mostly share their high part
+        sizes = np.diff(first, append=len(high))
+        place, end = (np.repeat(x, sizes) for x in self.group(high[first]))
+        there &= place < end
+        size = end - place
+        rows = np.flatnonzero(size > 1)
+        while len(rows):  # halve what may hold the last key up to the wanted one
+            half, start = size[rows] >> 1, place[rows]
+            place[rows] = start + half * (self.low_part(start + half) <= want[rows])
+            size[rows] -= half
+            rows = rows[size[rows] > 1]
+        there[there] = self.low_part(place[there]) == want[there]
+        return np.where(there, place, -1)
 
 
 @lru_cache(maxsize=4096)

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyarrow.fs import FileSystem
@@ -41,7 +42,8 @@ DISCOUNT = 0.75
 #: Added to the count of every word, unknown ones included.
 ADDED = 0.1
 STEPS = 5000
-END = xxh64_intdigest(b"")
+#: Stands for a text's end among its words; no character has this byte in UTF-8.
+END = b"\xff"
 
 #: Occurrences of contexts whose successors are counted and filed together.
 RUN_TOKENS = 2_000_000
@@ -50,14 +52,24 @@ FILES = "path string, first long, last long, rows long, low_bits long, high_word
 
 
 def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' tokens (words with A-Z lower-cased, then an end), and each text's number of them."""
-    hashes, lengths = [], []
-    for text in texts:
-        words = text.encode().lower().split()
-        hashes += map(xxh64_intdigest, words)
-        hashes.append(END)
-        lengths.append(len(words) + 1)
-    return np.array(hashes, np.uint64).view(np.int64), np.array(lengths, np.int64)
+    """The hashes of all texts' tokens (words with A-Z lower-cased, then an end), and each text's number of them.
+
+    Words of up to 16 bytes are hashed all at once, from their length and their last and first 8 bytes.
+    """
+    data = bytes(7) + b" " + b"".join(t.encode() + b" " + END + b" " for t in texts).lower()
+    signs = np.frombuffer(data, np.uint8)
+    space = (signs == ord(" ")) | (signs - np.uint8(ord("\t")) < 5)
+    edges = np.flatnonzero(space[8:] != space[7:-1]) + 8
+    start, end = edges[::2], edges[1::2]
+    size = end - start
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the 8 bytes from each place on
+    last = eight[end - 8] >> (8 * np.maximum(8 - size, 0)).view(np.uint64)
+    hashes = hash_array(hash_array(size.view(np.uint64)) ^ last)
+    more = np.flatnonzero(size > 7)
+    hashes[more] = hash_array(hashes[more] ^ eight[start[more]])
+    long = np.flatnonzero(size > 16)
+    hashes[long] = [xxh64_intdigest(data[a:b]) for a, b in zip(start[long].tolist(), end[long].tolist())]
+    return hashes.view(np.int64), np.diff(np.flatnonzero(signs[start] == END[0]), prepend=-1)
 
 
 def rounded(share: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexiscreen.llm.elias_fano import KeyFile, KeyTable, rows_by_file
-from lexiscreen.llm.ngrams import ADDED, DISCOUNT, score_texts, train
+from lexiscreen.llm.elias_fano import KeyFile, KeyTable, OpenKeys, SuccessorTable, rows_by_file
+from lexiscreen.llm.ngrams import ADDED, DISCOUNT, score_texts, token_hashes, train
 from lexiscreen.llm.queries import document_scores
 from lexiscreen.storage import table
 
@@ -31,6 +31,25 @@ def test_rows_are_dealt_to_files_in_one_pass():
     assert not list(rows_by_file(file[:0], 6))
 
 
+def test_an_only_successor_is_read_once(tmp_path, monkeypatch):
+    read, low_part = [], OpenKeys.low_part
+    monkeypatch.setattr(OpenKeys, "low_part", lambda self, i: read.append(len(i)) or low_part(self, i))
+    contexts = np.arange(4000)
+    words = contexts % 16
+    file = KeyFile.write_offsets(str(tmp_path), "level", 0, 3999, (contexts << 4 | words).view(np.uint64), 4, np.arange(8000).astype("<u2"))
+    number, own, left = SuccessorTable(str(tmp_path), [file]).look_up(contexts, words)
+    assert number.tolist() == own.tolist() == contexts.tolist() and left.tolist() == (contexts + 4000).tolist()
+    assert sum(read) == 4000
+
+
+def test_words_alike_at_both_ends_have_hashes_of_their_own():
+    words = {a + b * n + c for a in "ab\0" for b in "ab`\0" for c in "abc\0" for n in range(40)}
+    hashes, lengths = token_hashes([" ".join(words), "", "\tAb\x0bCD ab\x85 \xff"])
+    assert lengths.tolist() == [len(words) + 1, 1, 5] and len(set(hashes[: len(words) + 1].tolist())) == len(words) + 1
+    assert hashes[len(words)] == hashes[len(words) + 1] == hashes[-1]
+    assert hashes[-5:-1].tolist() == [token_hashes([w])[0][0] for w in ("ab", "cd", "ab\x85", "\xff")]
+
+
 def tokens(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
